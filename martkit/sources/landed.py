@@ -115,7 +115,7 @@ def _convert(f: Field, t: Column) -> Column:
     raise ValueError(f.kind)
 
 
-def convert(landed: DataFrame, entity: str, now=None) -> DataFrame:
+def convert(landed: DataFrame, entity: str, now=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields plus ``_file``, ``_loaded_at`` and the rejection columns.
 
     ``_reject_field`` is NULL for accepted rows; otherwise it names the first
@@ -142,13 +142,14 @@ def convert(landed: DataFrame, entity: str, now=None) -> DataFrame:
         first_field.alias("_reject_field"),
         first_reason.alias("_reject_reason"),
         first_value.alias("_reject_value"),
+        *keep,
     )
 
 
-def accepted(converted: DataFrame, entity: str) -> DataFrame:
-    """Rows that load: the typed columns, ``_file`` and ``_loaded_at``."""
+def accepted(converted: DataFrame, entity: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that load: the typed columns, ``_file`` and ``_loaded_at`` (and ``keep``)."""
     names = [f.name for f in ENTITIES[entity]]
-    return converted.where(F.col("_reject_field").isNull()).select(*names, "_file", "_loaded_at")
+    return converted.where(F.col("_reject_field").isNull()).select(*names, "_file", "_loaded_at", *keep)
 
 
 def rejected(converted: DataFrame, entity: str) -> DataFrame:
@@ -159,10 +160,10 @@ def rejected(converted: DataFrame, entity: str) -> DataFrame:
         F.col("_reject_value").alias("value"), F.col("_file"))
 
 
-def load(landed: DataFrame, entity: str, now=None) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) rows of one landed entity."""
-    conv = convert(landed, entity, now)
-    return accepted(conv, entity), rejected(conv, entity)
+def load(landed: DataFrame, entity: str, now=None, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) rows of one landed entity; ``keep`` passes landed columns through."""
+    conv = convert(landed, entity, now, keep)
+    return accepted(conv, entity, keep), rejected(conv, entity)
 
 
 def write_load(landed: DataFrame, entity: str, raw_path: str, quarantine_path: str,
