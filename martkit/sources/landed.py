@@ -9,13 +9,11 @@ with ``_loaded_at``. Nothing is de-duplicated: repeated rows, repeated keys and
 NULL keys are all appended, exactly like a bulk copy into a raw table.
 
 The conversion is a single projection; accepted and rejected rows are two
-filters over it, so a job that writes both reads the input once when the
-projection is persisted or written once partitioned by status.
+filters over it.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -170,16 +168,12 @@ def write_load(landed: DataFrame, entity: str, raw_path: str, quarantine_path: s
                now=None) -> tuple[DataFrame, DataFrame]:
     """Append accepted rows to the raw table and rejected rows to the quarantine.
 
-    The converted rows are written once, partitioned by status, to a staging
-    folder next to the raw table; both targets are then appended from it, so
-    the landed input is read and converted exactly once however large it is.
+    Two filtered passes over the input: the conversion is a cheap projection
+    inside generated code and the Parquet scan is columnar, so reading the
+    input twice costs less than writing it to a staging table and copying it,
+    and each output is written exactly once.
     """
     spark = landed.sparkSession
-    staging = f"{raw_path}.__staging-{uuid.uuid4().hex[:12]}"
-    conv = convert(landed, entity, now).withColumn(
-        "_status", F.when(F.col("_reject_field").isNull(), "accepted").otherwise("rejected"))
-    conv.write.mode("errorifexists").partitionBy("_status").parquet(staging)
-    staged = spark.read.parquet(staging)
-    accepted(staged.where("_status = 'accepted'"), entity).write.mode("append").parquet(raw_path)
-    rejected(staged.where("_status = 'rejected'"), entity).write.mode("append").parquet(quarantine_path)
+    accepted(convert(landed, entity, now), entity).write.mode("append").parquet(raw_path)
+    rejected(convert(landed, entity), entity).write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(raw_path), spark.read.schema(REJECTED_SCHEMA).parquet(quarantine_path)
