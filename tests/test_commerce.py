@@ -198,3 +198,122 @@ def test_scd2_resume_equals_single_run(spark, case):
     resumed = jobs.scd2_customers(spark, folder)
     cols = one.columns
     assert_same_rows(resumed.select(*cols), cols, [tuple(r) for r in one.collect()])
+
+
+def test_customer_row_hashes(spark, case):
+    import hashlib
+    folder, con = case
+    rows = con.execute(f"SELECT {', '.join(C.CUSTOMER_FIELDS[:10])}, updated_at FROM acc_customers").fetchall()
+
+    def md5(s):
+        return hashlib.md5(s.encode("utf-8")).hexdigest()
+
+    expected = []
+    for r in rows:
+        ch = md5("||".join("" if v is None else str(v) for v in r[:10]))
+        ts = "_null_" if r[10] is None else r[10].strftime("%Y-%m-%d %H:%M:%S.%f")
+        key = md5(("_null_" if r[0] is None else r[0]) + "-" + ts)
+        expected.append((r[0], r[10], ch, key))
+    assert_same_rows(jobs.customer_row_hashes(spark, folder), ["customer_id", "updated_at", "change_hash", "row_key"],
+                     expected)
+
+
+def test_changed_customer_keys(spark, case):
+    folder, con = case
+    hash_cols = " || '||' || ".join(f"coalesce({c}, '')" for c in C.CUSTOMER_FIELDS[:10])
+    diff = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in C.CUSTOMER_TRACKED)
+    _check(con, jobs.changed_customer_keys(spark, folder), f"""
+        WITH a AS (SELECT * EXCLUDE (rn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, _file DESC,
+                                         {_ties("customers")}) rn
+            FROM acc_customers WHERE customer_id IS NOT NULL AND _arrived_at < TIMESTAMP '2023-07-01') WHERE rn = 1),
+        b AS (SELECT * FROM cur_customers)
+        SELECT customer_id, md5(a_h) AS old_hash, md5(b_h) AS new_hash, changed_columns FROM (
+          SELECT a.customer_id, {hash_cols.replace('coalesce(', 'coalesce(a.')} AS a_h,
+                 {hash_cols.replace('coalesce(', 'coalesce(b.')} AS b_h,
+                 concat_ws(',', {diff}) AS changed_columns
+          FROM a JOIN b USING (customer_id)) WHERE a_h <> b_h""")
+
+
+def test_scd1_merge_products(spark, case):
+    folder, con = case
+    fields = ", ".join(C.PRODUCT_FIELDS)
+
+    def latest(cond):
+        return f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+                   ORDER BY updated_at DESC NULLS LAST, _file DESC, {_ties("products")}) rn
+                   FROM acc_products WHERE product_id IS NOT NULL AND {cond}) WHERE rn = 1"""
+    sets = ", ".join(f"CASE WHEN s.product_id IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}" for c in C.PRODUCT_FIELDS[1:])
+    _check(con, jobs.scd1_merge_products(spark, folder), f"""
+        WITH t AS ({latest("_arrived_at < TIMESTAMP '2023-07-01'")}), s AS ({latest("_arrived_at >= TIMESTAMP '2023-07-01'")})
+        SELECT coalesce(t.product_id, s.product_id) AS product_id, {sets},
+          CASE WHEN t.product_id IS NOT NULL THEN TIMESTAMP '2024-01-01' ELSE TIMESTAMP '2024-02-01' END AS dw_created_at,
+          CASE WHEN s.product_id IS NOT NULL THEN TIMESTAMP '2024-02-01' ELSE TIMESTAMP '2024-01-01' END AS dw_updated_at
+        FROM t FULL OUTER JOIN s ON t.product_id = s.product_id""")
+
+
+def _open(t):
+    """The open end as NULL, since pandas cannot hold 9999-12-31."""
+    return None if t.year == 9999 else t
+
+
+def _history(folder, entity, key, tracked):
+    frame = bruteforce.accepted_frame(folder, entity)
+    return bruteforce.scd2_sequential(frame, key, tracked)
+
+
+def test_customers_as_of_and_current(spark, case):
+    import datetime as dt
+    folder, _ = case
+    h = _history(folder, "customers", "customer_id", C.CUSTOMER_TRACKED)
+    t = dt.datetime(2023, 7, 1)
+    cols = ["customer_id", *C.CUSTOMER_TRACKED, "valid_from", "valid_to"]
+    assert_same_rows(jobs.customers_as_of(spark, folder), cols,
+                     [tuple(v[c] for c in cols) for v in h if v["valid_from"] <= t < v["valid_to"]])
+    cols = ["customer_id", *C.CUSTOMER_TRACKED, "valid_from"]
+    assert_same_rows(jobs.current_customer_versions(spark, folder), cols,
+                     [tuple(v[c] for c in cols) for v in h if v["is_current"]])
+
+
+def test_order_line_price_check(spark, case):
+    folder, con = case
+    h = _history(folder, "products", "product_id", C.PRODUCT_TRACKED)
+    import pandas as pd
+    con.register("price_hist", pd.DataFrame([(v["product_id"], None if v["unit_price"] is None else str(v["unit_price"]), v["valid_from"], _open(v["valid_to"]))
+                                              for v in h], columns=["product_id", "list_price", "vf", "vt"]))
+    _check(con, jobs.order_line_price_check(spark, folder), """
+        SELECT l.order_item_id, l.product_id, l.created_at, l.unit_price, CAST(h.list_price AS DECIMAL(18,2)) AS list_price,
+               CAST(l.unit_price - CAST(h.list_price AS DECIMAL(18,2)) AS DECIMAL(19,2)) AS price_gap
+        FROM lines l LEFT JOIN price_hist h ON l.product_id = h.product_id AND h.vf <= l.created_at AND (h.vt IS NULL OR l.created_at < h.vt)""")
+
+
+def test_build_order_fact(spark, case):
+    folder, con = case
+    h = _history(folder, "customers", "customer_id", C.CUSTOMER_TRACKED)
+    import pandas as pd
+    con.register("cust_hist", pd.DataFrame([(v["customer_id"], v["valid_from"], _open(v["valid_to"])) for v in h],
+                                           columns=["customer_id", "vf", "vt"]))
+    _check(con, jobs.build_order_fact(spark, folder), """
+        SELECT l.order_item_id, l.order_id, o.customer_id, o.store_id, l.product_id, o.order_date,
+          CASE WHEN o.order_date >= DATE '2020-01-01' AND o.order_date < DATE '2030-12-31' THEN o.order_date END AS date_key,
+          h.vf AS customer_valid_from, o.order_status, l.quantity, l.line_total
+        FROM lines_all l LEFT JOIN cur_orders o ON l.order_id = o.order_id
+        LEFT JOIN cust_hist h ON o.customer_id = h.customer_id AND h.vf <= o.order_timestamp AND (h.vt IS NULL OR o.order_timestamp < h.vt)""")
+
+
+def test_ingest_status(spark, case):
+    from martkit.jobs import ingest
+    folder, _ = case
+    counts = {}
+    for e in L.ENTITIES:
+        import pyarrow.parquet as pq
+        for r in pq.read_table(f"{folder}/landed_{e}.parquet").to_pylist():
+            vals, bad = bruteforce.convert_row(e, r)
+            c = counts.setdefault(r["_file"], [e, r["_arrived_at"], 0, 0])
+            c[2 if bad is None else 3] += 1
+    import datetime as dt
+    cut = dt.datetime(2023, 7, 1)
+    expected = [(p, e, a, "loaded" if a <= cut else "pending", ok if a <= cut else 0, bad if a <= cut else 0)
+                for p, (e, a, ok, bad) in counts.items()]
+    assert_same_rows(ingest.ingest_status(spark, folder),
+                     ["path", "entity", "arrived_at", "status", "rows_loaded", "rows_rejected"], expected)
