@@ -125,3 +125,52 @@ def high_water_mark(target: DataFrame | None, column: str, floor):
         return floor
     value = target.agg(F.max(column)).first()[0]
     return floor if value is None else value
+
+
+def update_where_in(target: DataFrame, keys_df: DataFrame, keys: list[str], assignments: dict) -> DataFrame:
+    """Set columns on target rows whose key occurs in ``keys_df``; other rows are unchanged.
+
+    ``assignments`` maps a column to its new value (a Column or literal). The
+    keys are made distinct first, so the left join never multiplies rows.
+    """
+    marker = keys_df.select(*keys).distinct().withColumn("_hit", F.lit(True))
+    j = target.join(marker, keys, "left")
+    hit = F.col("_hit").isNotNull()
+    out = []
+    for c in target.columns:
+        if c in assignments:
+            v = assignments[c] if isinstance(assignments[c], Column) else F.lit(assignments[c])
+            out.append(F.when(hit, v).otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c))
+        else:
+            out.append(F.col(c))
+    return j.select(*out)
+
+
+def newer_than_target(source: DataFrame, target: DataFrame | None, column: str, floor=dt.datetime(1900, 1, 1)) -> DataFrame:
+    """Source rows strictly newer than the target's greatest ``column`` (or ``floor`` when empty)."""
+    mark = high_water_mark(target, column, floor)
+    return source.where(F.col(column) > F.lit(mark))
+
+
+def with_audit_columns(df: DataFrame, now=None, run_id: str | None = None) -> DataFrame:
+    """Add ``created_at``, ``updated_at`` (the run time) and, when given, ``run_id``."""
+    now_c = now_column(now)
+    out = df.withColumns({"created_at": now_c, "updated_at": now_c})
+    return out.withColumn("run_id", F.lit(run_id)) if run_id is not None else out
+
+
+def scd1_dimension(target: DataFrame | None, source: DataFrame, keys: list[str], columns: list[str],
+                   watermark: str = "updated_at", now=None) -> DataFrame:
+    """Type 1 dimension fed incrementally by a watermark column.
+
+    Only source rows newer than the target's greatest ``watermark`` are read
+    (the mark is a literal filter pushed to the scan); they are reduced to the
+    latest row per key and merged: matches overwrite ``columns``, new keys are
+    inserted. ``watermark`` must be one of ``columns`` so the next run can read it.
+    """
+    if watermark not in columns:
+        raise ValueError("the watermark column must be stored in the dimension")
+    fresh = newer_than_target(source, target, watermark)
+    latest = latest_per_key(fresh.select(*keys, *[c for c in columns if c not in keys]), keys, [watermark])
+    return scd1_merge(target, latest, keys, update_columns=[c for c in columns if c not in keys], now=now,
+                      created_col="dw_created_at", updated_col="dw_updated_at")

@@ -144,3 +144,19 @@ def scd2_history(versions: DataFrame, keys: list[str], tracked: list[str],
                        else (F.col("is_current") & ~closing).alias(c) if c == "is_current"
                        else F.col(c) for c in cols])
     return old.unionByName(new_rows.select(*cols))
+
+
+def changed_rows(current: DataFrame, source: DataFrame, keys: list[str], tracked: list[str]) -> DataFrame:
+    """Source rows whose key has a current row with different tracked values (inner join plus residual test)."""
+    cur = current.select(*keys, F.struct(*tracked).alias("_t"))
+    return source.join(cur, keys, "inner").where(~F.struct(*tracked).eqNullSafe(F.col("_t"))).drop("_t")
+
+
+def new_rows(current: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """Source rows whose key has no current row."""
+    return source.join(current.select(*keys), keys, "left_anti")
+
+
+def rows_with_keys(rows: DataFrame, key_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key occurs in ``key_rows`` (a semi join; duplicates in ``key_rows`` do not multiply)."""
+    return rows.join(key_rows.select(*keys), keys, "left_semi")
