@@ -28,16 +28,16 @@ class MergeConflictError(ValueError):
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple, NULL lowest.
 
-    Built on ``max_by``, which aggregates partially before the shuffle, so a
-    key holding a large share of the rows is reduced to one row per map task
-    before it reaches its reducer. Remaining ties are broken by the row itself,
-    which makes the choice deterministic.
+    A single ``max`` over ``struct(order..., row)``: it aggregates partially
+    before the shuffle, so a key holding a large share of the rows is reduced
+    to one row per map task before it reaches its reducer, and the buffer
+    holds the row once. Remaining ties go to the greatest row, which makes the
+    choice deterministic.
     """
     cols = df.columns
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order],
-                        F.struct(*[F.col(c) for c in cols]))
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), ordering)
-    return df.groupBy(*keys).agg(picked.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    ordered = F.struct(*[(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)],
+                       F.struct(*[F.col(c) for c in cols]).alias("_row"))
+    return df.groupBy(*keys).agg(F.max(ordered).alias("_m")).select(*[F.col(f"_m._row.{c}").alias(c) for c in cols])
 
 
 def duplicate_keys(source: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ Loaded entity rows are append-only version logs: an order lands again when its
 status moves on, a customer when an address changes. These plans turn the
 logs into current state (latest version per key), Type 1 and Type 2
 dimensions, an order-line fact, and the order analytics built on them.
-Latest versions are picked with a partial aggregate (``max_by``), so a key
+Latest versions are picked with a partial aggregate (``max`` of a struct), so a key
 with very many versions is reduced before the shuffle.
 """
 

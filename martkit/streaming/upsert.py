@@ -1,7 +1,7 @@
 """Streaming upsert: keep the latest version of every key.
 
-The latest version per key is kept by a streaming aggregation (``max_by``
-over the ordering columns) in Spark's state store: the state is partitioned by
+The latest version per key is kept by a streaming aggregation (``max`` of
+the ordering columns followed by the row) in Spark's state store: the state is partitioned by
 key across executors, checkpointed, and restored after a failure or restart.
 In update mode each micro-batch emits the current version of the keys it
 touched; those rows are appended to a change log partitioned by ``_batch``
@@ -23,10 +23,10 @@ from martkit.operators.tables import read_if_exists
 def latest_state(stream: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Streaming aggregate: per key, the row with the greatest ``order`` (then the whole row)."""
     cols = stream.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[F.col(o) for o in order], row)
-    return stream.groupBy(*keys).agg(F.max_by(row, ordering).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in cols])
+    ordered = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
+                       F.struct(*[F.col(c) for c in cols]).alias("_row"))
+    return stream.groupBy(*keys).agg(F.max(ordered).alias("_m")).select(
+        *[F.col(f"_m._row.{c}").alias(c) for c in cols])
 
 
 def start_upsert(stream: DataFrame, keys: list[str], order: list[str], log_path: str, checkpoint: str,
