@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from martkit.plans import conflicts, mart, reports
 from martkit.session import configure, new_work_dir
 from martkit.sources import tables
 
+log = logging.getLogger("martkit")
+
 # Clock of the two-run scenarios: the first load, and the run a month later.
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 2, 1)
@@ -71,7 +74,8 @@ def merge_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     source = mart.build_dim_store(s, p, T1)
     try:
         merged = mart.merge_dim_store(target, source, T1)
-    except MergeConflictError:
+    except MergeConflictError as refused:
+        log.warning("store dimension merge refused, dimension left unchanged: %s", refused)
         target.createOrReplaceTempView("dim_store")
         return target
     return write_table(merged, new_work_dir(spark, "dim_store"), "dim_store")
@@ -234,6 +238,12 @@ def sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_trend(s, i, reports.calendar(spark))
 
 
+def fiscal_month_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per fiscal year and month of the calendar."""
+    s, _, i = _inputs(spark, folder)
+    return reports.fiscal_month_sales(s, i, reports.calendar(spark))
+
+
 def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     s, _, i = _inputs(spark, folder)
     return reports.year_over_year(reports.sales_trend(s, i, reports.calendar(spark)))

@@ -103,6 +103,20 @@ def calendar_key(d: Column, start: dt.date = CALENDAR_START, end: dt.date = CALE
     return F.when(D.in_range(d, start, end), d)
 
 
+def join_date_key(fact: DataFrame, dim_date: DataFrame, date_col: str = "date", max_days: int = 200_000) -> DataFrame:
+    """Look up ``date_key`` in a calendar table: a left join on the date, NULL outside the calendar.
+
+    The calendar is broadcast, after checking that it is no larger than
+    ``max_days`` rows (a calendar is one row per day, so the bound is a range
+    of years, not a fraction of the data). Use ``calendar_key`` when the
+    calendar is the generated one.
+    """
+    cal = dim_date.select(F.col("date_key").alias("_dk"))
+    if cal.limit(max_days + 1).count() > max_days:
+        return fact.join(cal, fact[date_col] == cal["_dk"], "left").withColumnRenamed("_dk", "date_key")
+    return fact.join(F.broadcast(cal), fact[date_col] == cal["_dk"], "left").withColumnRenamed("_dk", "date_key")
+
+
 # ---------------------------------------------------------------- store dimension
 
 def build_dim_store(sales: DataFrame, stores: DataFrame, now=None) -> DataFrame:

@@ -103,6 +103,15 @@ def sales_trend(sales: DataFrame, indicators: DataFrame, cal: DataFrame) -> Data
         F.countDistinct("date").alias("weeks"))
 
 
+def fiscal_month_sales(sales: DataFrame, indicators: DataFrame, cal: DataFrame) -> DataFrame:
+    """Sales per fiscal year and month (the fiscal year starts in February), via the calendar."""
+    j = with_calendar(fact_sales(sales, indicators), cal)
+    total = F.sum("total_sales")
+    return j.groupBy("fiscal_year", "fiscal_month").agg(
+        total.cast(DEC).alias("total_sales"), F.sum("rows").alias("rows"),
+        F.countDistinct("date").alias("weeks"), _mean(total, F.sum("n_sales")).alias("avg_weekly_sales"))
+
+
 def year_over_year(trend: DataFrame) -> DataFrame:
     """Each month against the same month a year earlier, with the change in percent."""
     prior = trend.select((F.col("year") + 1).alias("year"), "month",

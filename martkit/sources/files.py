@@ -36,13 +36,26 @@ def relative_path(path: Column, root: str) -> Column:
     return F.substring(path, start, F.lit(1 << 20))
 
 
+def read_text_csv(spark: SparkSession, path: str, fields: list[str], header: bool = True,
+                  multi_line: bool = False) -> DataFrame:
+    """CSV files under ``path`` with the given fields, all as text, in file order.
+
+    ``"`` quotes fields and doubles inside them; unquoted empty fields read as
+    NULL; short rows are padded with NULL and extra fields are dropped
+    (permissive mode). Nothing is inferred.
+    """
+    schema = ", ".join(f"`{f}` string" for f in fields)
+    return (spark.read.schema(schema)
+            .option("header", header).option("quote", '"').option("escape", '"')
+            .option("mode", "PERMISSIVE").option("multiLine", multi_line)
+            .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+            .csv(path))
+
+
 def read_csv_files(spark: SparkSession, root: str, entity: str, multi_line: bool = False) -> DataFrame:
     """Every CSV file of an entity as text fields plus ``_file``."""
-    df = (spark.read.schema(text_schema(entity))
-          .option("header", True).option("quote", '"').option("escape", '"')
-          .option("mode", "PERMISSIVE").option("multiLine", multi_line)
-          .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-          .csv(entity_folder(root, entity)))
+    df = read_text_csv(spark, entity_folder(root, entity), [f.name for f in ENTITIES[entity]],
+                       multi_line=multi_line)
     return df.select("*", relative_path(F.col("_metadata.file_path"), root).alias("_file"))
 
 
