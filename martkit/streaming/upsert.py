@@ -29,10 +29,21 @@ def latest_state(stream: DataFrame, keys: list[str], order: list[str]) -> DataFr
         *[F.col(f"_m._row.{c}").alias(c) for c in cols])
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_upsert(stream: DataFrame, keys: list[str], order: list[str], log_path: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Start keeping the latest row per key of ``stream``, logging changes to ``log_path``."""
+    """Start keeping the latest row per key of ``stream``, logging changes to ``log_path``.
+
+    When the session names no state store provider, the RocksDB provider is
+    used: the state (one row per key) then lives off the JVM heap on executor
+    disks and is checkpointed incrementally, so it can hold far more keys than
+    executor memory.
+    """
     spark = stream.sparkSession
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def log_batch(changed: DataFrame, batch_id: int) -> None:
         if read_if_exists(spark, f"{log_path}/_batch={batch_id}") is not None:
