@@ -125,10 +125,17 @@ def dim_store_daily_merges(spark: SparkSession, folder: str) -> DataFrame:
         refused.alias("refused"), F.col("duplicate_keys").cast("bigint"))
 
 
+def _write_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
+    mart.write_fact(fact, path, mode="errorifexists")
+    out = mart.read_fact(spark, path)
+    out.createOrReplaceTempView("sales_fact")
+    return out
+
+
 def build_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Full build of the weekly sales fact, written as table ``sales_fact``."""
+    """Full build of the weekly sales fact, written as table ``sales_fact`` (partitioned by year)."""
     s, _, i = _inputs(spark, folder)
-    return write_table(mart.build_sales_fact(s, i), new_work_dir(spark, "sales_fact"), "sales_fact")
+    return _write_fact(spark, mart.build_sales_fact(s, i), new_work_dir(spark, "sales_fact"))
 
 
 def load_sales_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +210,7 @@ def daily_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     stg_i = publish_view(mart.stage_indicators(i), "stg_store_indicators")
     dim_date = write_table(mart.build_dim_date(spark), f"{root}/dim_date", "dim_date")
     dim_store = write_table(mart.build_dim_store(stg_s, p), f"{root}/dim_store", "dim_store")
-    fact = write_table(mart.build_sales_fact(stg_s, stg_i), f"{root}/sales_fact", "sales_fact")
+    fact = _write_fact(spark, mart.build_sales_fact(stg_s, stg_i), f"{root}/sales_fact")
     tests = conflicts.mart_tests(s, p, i, dim_date, dim_store, fact, staged=(stg_s, stg_p, stg_i))
     write_table(quality.run_tests(tests), f"{root}/data_test_summary", "data_test_summary")
     return fact

@@ -170,23 +170,56 @@ def build_sales_fact(sales: DataFrame, indicators: DataFrame, now=None,
         D.now_column(now).alias("created_at"), *keep)
 
 
+# The stored fact is partitioned by the year of its date, so date-ranged
+# reads (the high-water mark, reports on recent years) open only those files.
+FACT_PARTITION = "_year"
+
+
+def write_fact(fact: DataFrame, path: str, mode: str = "append") -> None:
+    """Store fact rows partitioned by the year of ``date`` (NULL dates in their own partition)."""
+    (fact.withColumn(FACT_PARTITION, F.year("date")).write.mode(mode)
+     .partitionBy(FACT_PARTITION).parquet(path))
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact with its contract columns."""
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
+def fact_high_water_mark(target: DataFrame | None, partition: str = FACT_PARTITION):
+    """Greatest date of a stored fact, reading only its newest partition.
+
+    The newest partition value comes from a scan of the partition column
+    alone (file footers, no data pages); the maximum date is then read from
+    that partition only. Falls back to the whole table when it holds no date.
+    """
+    if target is None:
+        return EMPTY_FACT_MARK
+    newest = target.agg(F.max(partition)).first()[0]
+    if newest is not None:
+        value = target.where(F.col(partition) == F.lit(newest)).agg(F.max("date")).first()[0]
+        if value is not None:
+            return value
+    return high_water_mark(target, "date", EMPTY_FACT_MARK)
+
+
 def load_sales_fact_incremental(spark: SparkSession, sales: DataFrame, indicators: DataFrame,
                                 target_path: str, now=None) -> DataFrame:
     """One incremental run: append the rows dated after the fact's newest date.
 
     On the first run (no fact stored yet) the fact is created from all rows,
     NULL dates included. Later runs read the high-water mark from the stored
-    fact and append only rows with ``date > mark``; the mark becomes a literal
-    filter pushed into the sales scan. A repeated run adds nothing.
+    fact (its newest year partition only) and append only rows with
+    ``date > mark``; the mark becomes a literal filter pushed into the sales
+    scan. A repeated run adds nothing.
     """
     target = read_if_exists(spark, target_path)
     if target is None:
         rows = sales
     else:
-        mark = high_water_mark(target, "date", EMPTY_FACT_MARK)
-        rows = sales.where(F.col("date") > F.lit(mark))
-    append_table(build_sales_fact(rows, indicators, now), target_path)
-    return spark.read.parquet(target_path)
+        rows = sales.where(F.col("date") > F.lit(fact_high_water_mark(target)))
+    write_fact(build_sales_fact(rows, indicators, now), target_path)
+    return read_fact(spark, target_path)
 
 
 def full_refresh_sales_fact(spark: SparkSession, sales: DataFrame, indicators: DataFrame,
@@ -197,8 +230,8 @@ def full_refresh_sales_fact(spark: SparkSession, sales: DataFrame, indicators: D
     and corrections that incremental runs skipped are recovered and the result
     does not depend on the earlier target. The old folder is no longer used.
     """
-    build_sales_fact(sales, indicators, now).write.mode("errorifexists").parquet(new_path)
-    out = spark.read.parquet(new_path)
+    write_fact(build_sales_fact(sales, indicators, now), new_path, mode="errorifexists")
+    out = read_fact(spark, new_path)
     if name:
         out.createOrReplaceTempView(name)
     return out
@@ -246,8 +279,11 @@ def replay_sales_fact_batches(spark: SparkSession, sales: DataFrame, indicators:
     pending = sales
     prior_mark = None
     if target is not None:
+        # a batch that appends nothing leaves no partition, and rows appended
+        # later are newer than all earlier ones, so the newest stored batch
+        # holds the greatest date
         last = target.agg(F.max("_batch")).first()[0]
-        prior_mark = high_water_mark(target, "date", EMPTY_FACT_MARK)
+        prior_mark = fact_high_water_mark(target, "_batch")
         if last is not None:
             pending = pending.where(_batch_day(pending) > F.lit(last))
     if until is not None:
