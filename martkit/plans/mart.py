@@ -182,7 +182,7 @@ def write_fact(fact: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact with its contract columns."""
+    """The stored fact with its output columns."""
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
