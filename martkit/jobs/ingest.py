@@ -58,10 +58,11 @@ def load_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine of all six entity loads, written beside their raw tables."""
-    root = new_work_dir(spark, "raw")
-    parts = [load_entity(spark, folder, e, root)[1] for e in L.ENTITIES]
-    return reduce(DataFrame.unionByName, parts)
+    """The quarantine of all six entity loads, written in one job as its own table."""
+    parts = [L.rejected(L.convert(_landed(spark, folder, e), e), e) for e in L.ENTITIES]
+    path = new_work_dir(spark, "quarantine")
+    reduce(DataFrame.unionByName, parts).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(L.REJECTED_SCHEMA).parquet(path)
 
 
 def _all_landed_files(spark: SparkSession, folder: str) -> DataFrame:
