@@ -2,9 +2,10 @@
 
 Each micro-batch appends the fact rows of its sales rows dated after the
 newest date already in the fact (the first micro-batch creates the fact from
-all its rows). The mark is read from the stored fact, excluding the
-micro-batch's own partition, so a replayed micro-batch sees the same mark and
-rewrites the same rows.
+all its rows). The mark is read from the newest earlier micro-batch partition of the stored
+fact (never from the micro-batch's own partition), so its cost does not grow
+with the fact, and a replayed micro-batch sees the same mark and rewrites the
+same rows.
 """
 
 from __future__ import annotations
@@ -24,10 +25,16 @@ def start_sales_fact(sales: DataFrame, indicators: DataFrame, fact_path: str, ch
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         stored = read_if_exists(spark, fact_path)
         earlier = None if stored is None else stored.where(F.col("_batch") < batch_id)
-        if earlier is None or earlier.limit(1).count() == 0:
+        # partition values only: which earlier micro-batches appended rows
+        newest = None if earlier is None else earlier.agg(F.max("_batch")).first()[0]
+        if newest is None:
             rows = batch
         else:
-            mark = earlier.agg(F.max("date")).first()[0] or EMPTY_FACT_MARK
+            # rows appended after the first micro-batch are newer than all earlier
+            # rows, so the newest non-empty micro-batch holds the greatest date
+            mark = earlier.where(F.col("_batch") == F.lit(newest)).agg(F.max("date")).first()[0]
+            if mark is None:
+                mark = earlier.agg(F.max("date")).first()[0] or EMPTY_FACT_MARK
             rows = batch.where(F.col("date") > F.lit(mark))
         fact = build_sales_fact(rows, indicators).withColumn("_batch", F.lit(batch_id))
         (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
