@@ -99,6 +99,10 @@ def dim_store_daily_merges(spark: SparkSession, folder: str) -> DataFrame:
     later merge is refused and the stored dimension stays as it was.
     """
     s, p, _ = _inputs(spark, folder)
+    return _daily_merge_log(s, p)
+
+
+def _daily_merge_log(s: DataFrame, p: DataFrame) -> DataFrame:
     day = F.to_date("_loaded_at")
     first_seen = s.groupBy("store", "dept").agg(F.min(day).alias("first_day"))
     profiles = mart.stage_stores(p).groupBy("store").agg(F.count(F.lit(1)).alias("profiles"))
