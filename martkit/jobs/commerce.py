@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators import history
 from martkit.operators.tables import write_table
 from martkit.plans import commerce as C
 from martkit.session import configure, new_work_dir
@@ -137,13 +138,25 @@ def new_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     return C.new_keys(a, b, "customer_id")
 
 
+def merge_history_run(spark: SparkSession, root: str, rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """One run of a stored Type 2 history: merge the batches not yet merged, store, return the history.
+
+    Only the current versions are read back; closed versions stay where they
+    are, so the run costs the changed and current rows, not the whole history.
+    """
+    merged = C.type2_history(rows, key, tracked, existing=history.current_rows(spark, root))
+    history.write_run(merged, root)
+    return history.read_history(spark, root)
+
+
 def scd2_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the customer history from the early files, store it, then resume with all files."""
+    """Store the customer history from the early files, then resume with all files."""
     rows = accepted(spark, folder, "customers")
-    first = write_table(C.type2_history(_before(rows, SNAPSHOT_CUTOFF), "customer_id", C.CUSTOMER_TRACKED),
-                        new_work_dir(spark, "customer_history"))
-    resumed = C.type2_history(rows, "customer_id", C.CUSTOMER_TRACKED, existing=first)
-    return write_table(resumed, new_work_dir(spark, "customer_history"), "customer_history")
+    root = new_work_dir(spark, "customer_history")
+    merge_history_run(spark, root, _before(rows, SNAPSHOT_CUTOFF), "customer_id", C.CUSTOMER_TRACKED)
+    out = merge_history_run(spark, root, rows, "customer_id", C.CUSTOMER_TRACKED)
+    out.createOrReplaceTempView("customer_history")
+    return out
 
 
 def current_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,13 +172,19 @@ def customers_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF
 
 
 def scd2_stores(spark: SparkSession, folder: str) -> DataFrame:
-    h = C.type2_history(accepted(spark, folder, "stores"), "store_id", C.STORE_TRACKED)
-    return write_table(h, new_work_dir(spark, "store_history"), "store_history")
+    """Store the Type 2 history of store records over all daily files."""
+    out = merge_history_run(spark, new_work_dir(spark, "store_history"), accepted(spark, folder, "stores"),
+                            "store_id", C.STORE_TRACKED)
+    out.createOrReplaceTempView("store_history")
+    return out
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    h = C.type2_history(accepted(spark, folder, "products"), "product_id", C.PRODUCT_TRACKED)
-    return write_table(h, new_work_dir(spark, "product_price_history"), "product_price_history")
+    """Store the Type 2 history of product prices, cost and active flag over all daily files."""
+    out = merge_history_run(spark, new_work_dir(spark, "product_price_history"), accepted(spark, folder, "products"),
+                            "product_id", C.PRODUCT_TRACKED)
+    out.createOrReplaceTempView("product_price_history")
+    return out
 
 
 def scd1_merge_products(spark: SparkSession, folder: str) -> DataFrame:

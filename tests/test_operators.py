@@ -177,3 +177,23 @@ def test_dirty_csv_rows(spark, tmp_path):
     assert ok == [(1, "ann", Decimal("1.50")), (2, None, None), (3, 'a,"b', None), (4, "bo", None),
                   (5, "cy", Decimal("2.00"))]
     assert conv.where("bad").count() == 3
+
+
+def test_history_store_ignores_a_run_stopped_half_way(spark, tmp_path):
+    from martkit.operators import history
+    schema = "k int, v string, updated_at timestamp_ntz, _file string, _arrived_at timestamp_ntz"
+    day = dt.datetime(2023, 1, 1, 3)
+    rows = spark.createDataFrame([(1, "a", day, "f1", day), (2, "b", day, "f1", day),
+                                  (1, "c", day + dt.timedelta(1), "f2", day + dt.timedelta(1))], schema)
+    from martkit.plans.commerce import type2_history
+    root = str(tmp_path / "h")
+    first = rows.where(F.col("_file") == "f1")
+    history.write_run(type2_history(first, "k", ["v"]), root)
+    merged = type2_history(rows, "k", ["v"], existing=history.current_rows(spark, root))
+    # a run that stops after its closed rows: they must not become visible
+    merged.where("not is_current").withColumn("run", F.lit("99999999T999999999999-stopped")) \
+        .write.mode("append").partitionBy("run").parquet(f"{root}/closed")
+    assert history.read_history(spark, root).count() == 2
+    history.write_run(type2_history(rows, "k", ["v"], existing=history.current_rows(spark, root)), root)
+    out = sorted((r.k, r.v, r.is_current) for r in history.read_history(spark, root).collect())
+    assert out == [(1, "a", False), (1, "c", True), (2, "b", True)]
