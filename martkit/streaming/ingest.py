@@ -28,8 +28,12 @@ FORMATS = {"csv": "*.csv", "parquet": "*.parquet"}
 
 
 def file_stream(spark: SparkSession, root: str, entity: str, fmt: str = "csv",
-                max_files: int | None = None) -> DataFrame:
-    """A streaming DataFrame of an entity's landed files: text fields plus ``_file``."""
+                max_files: int | None = 1000) -> DataFrame:
+    """A streaming DataFrame of an entity's landed files: text fields plus ``_file``.
+
+    ``max_files`` bounds a micro-batch, so a backlog of files (a first run, a
+    restart after a long stop) is loaded in several bounded micro-batches.
+    """
     reader = spark.readStream.schema(L.text_schema(entity)).option("latestFirst", False)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
