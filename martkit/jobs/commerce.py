@@ -64,6 +64,11 @@ def order_revenue_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
     return C.order_revenue_by_store_month(_current_orders(spark, folder))
 
 
+def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per month by each order's current status."""
+    return C.order_status_by_month(_current_orders(spark, folder))
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return C.customer_lifetime_value(_current_orders(spark, folder))
 

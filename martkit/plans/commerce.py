@@ -73,6 +73,15 @@ def order_revenue_by_store_month(orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(~_void(), F.col("total_amount"))), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
 
 
+def order_status_by_month(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and average order value per month and current status (trimmed, lower case)."""
+    o = orders.where(F.col("order_date").isNotNull())
+    total = F.sum("total_amount")
+    return o.groupBy(F.trunc("order_date", "month").alias("month"), _status().alias("status")).agg(
+        F.count(F.lit(1)).alias("orders"), total.cast("decimal(28,2)").alias("revenue"),
+        F.when(F.count("total_amount") > 0, total.cast("double") / F.count("total_amount")).alias("avg_order_value"))
+
+
 def customer_lifetime_value(orders: DataFrame) -> DataFrame:
     o = orders.where(F.col("customer_id").isNotNull() & ~_void())
     total = F.sum("total_amount")

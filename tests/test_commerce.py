@@ -317,3 +317,12 @@ def test_ingest_status(spark, case):
                 for p, (e, a, ok, bad) in counts.items()]
     assert_same_rows(ingest.ingest_status(spark, folder),
                      ["path", "entity", "arrived_at", "status", "rows_loaded", "rows_rejected"], expected)
+
+
+def test_order_status_by_month(spark, case):
+    folder, con = case
+    _check(con, jobs.order_status_by_month(spark, folder), """
+        SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, lower(trim(order_status)) AS status,
+          count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue,
+          avg(total_amount::DOUBLE) AS avg_order_value
+        FROM cur_orders WHERE order_date IS NOT NULL GROUP BY 1, 2""")
