@@ -44,13 +44,25 @@ def indicator_rows_per_week(indicators: DataFrame) -> DataFrame:
             .groupBy("store", "date").agg(F.count(F.lit(1)).alias("k")))
 
 
-def fact_sales(sales: DataFrame, indicators: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def fact_sales(sales: DataFrame, indicators: DataFrame, by: tuple[str, ...] = (),
+               pre_aggregate: bool = True) -> DataFrame:
     """Sales-fact measures per (store, date, *by), weighted by indicator multiplicity.
 
     Columns: store, date, *by, rows (fact rows), n_sales (fact rows with
     non-NULL sales), total_sales (their sum, NULL when none).
+
+    ``pre_aggregate`` sums the sales to (store, date, *by) before the join,
+    which pays when ``by`` is coarse (a flag): the shuffle then carries far
+    fewer rows. At the sales grain itself (``by`` = department) it reduces
+    nothing and would add a second shuffle, so callers turn it off and
+    aggregate after the join.
     """
-    s = store_week_sales(sales, by)
+    if pre_aggregate:
+        s = store_week_sales(sales, by)
+    else:
+        y = F.col("weekly_sales")
+        s = sales.select("store", "date", *by, F.lit(1).cast("bigint").alias("n_rows"),
+                         y.isNotNull().cast("bigint").alias("n_sales"), y.alias("sum_sales"))
     w = F.coalesce(F.col("k"), F.lit(1)).cast("decimal(10,0)")
     return s.join(indicator_rows_per_week(indicators), ["store", "date"], "left").select(
         "store", "date", *by,
@@ -140,8 +152,13 @@ def weekend_vs_weekday(sales: DataFrame, indicators: DataFrame, cal: DataFrame)
 
 
 def _store_dept_sales(sales: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Fact measures per (store, dept): one row per dimension member."""
-    return fact_sales(sales, indicators, ("dept",)).groupBy("store", "dept").agg(
+    """Fact measures per (store, dept): one row per dimension member.
+
+    Sales rows are weighted at the store-week grain and then summed per
+    (store, dept) with partial aggregation, so the rows are shuffled at most
+    once (for the join) before they shrink to one row per store and department.
+    """
+    return fact_sales(sales, indicators, ("dept",), pre_aggregate=False).groupBy("store", "dept").agg(
         F.sum("rows").alias("rows"), F.sum("n_sales").alias("n_sales"),
         F.sum("total_sales").alias("total_sales"))
 
