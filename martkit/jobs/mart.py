@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.operators import quality
@@ -114,7 +115,6 @@ def _daily_merge_log(s: DataFrame, p: DataFrame) -> DataFrame:
     days = s.select(day.alias("batch_date")).distinct()
     j = days.join(per_day, days["batch_date"] == per_day["first_day"], "left").fillna(
         0, ["new_keys", "new_rows", "new_dups"])
-    from pyspark.sql import Window
     # one row per load day: the running totals need only this small table
     w = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
     j = j.select("batch_date", "new_keys",
@@ -186,7 +186,6 @@ def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_test_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Write the failing rows of each failing test to its own table; list the offending values."""
-    from functools import reduce
     s, p, i = _inputs(spark, folder)
     dim_date = mart.build_dim_date(spark)
     tests = _mart_tests(spark, s, p, i, dim_date, mart.build_dim_store(s, p), mart.build_sales_fact(s, i))
@@ -343,7 +342,6 @@ def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_four_week_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Four-week rolling sales per store and department over the latest weekly rows."""
-    from pyspark.sql import Window
     s, _, _ = _inputs(spark, folder)
     rows = latest_sales_rows(s)
     w = Window.partitionBy("store", "dept").orderBy(F.unix_date("date")).rangeBetween(-21, 0)

@@ -18,7 +18,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions import dates as D
 from martkit.functions.arithmetic import percentage, ratio
 from martkit.plans.mart import CALENDAR_END, CALENDAR_START, build_dim_date
 
