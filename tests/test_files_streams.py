@@ -78,3 +78,38 @@ def test_stream_loads_each_path_once(spark, tmp_path):
     assert run() == (["B1", "B2"], ["B3"])          # rewritten in place: not read again
     _write(root, "landing/orders/2023/01/03/orders_1_resend.csv", "\n".join([header, _order_line("B1")]) + "\n")
     assert run() == (["B1", "B1", "B2"], ["B3"])    # re-delivered under a new name: loaded
+
+
+def test_stream_upsert_independent_of_arrival_order(spark, tmp_path):
+    import datetime as dt
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from martkit.streaming import upsert
+
+    t = dt.datetime(2023, 1, 1)
+    versions = [("O1", "placed", t, "f1"), ("O1", "shipped", t + dt.timedelta(hours=1), "f2"),
+                ("O2", "placed", t, "f1"), ("O1", "delivered", t + dt.timedelta(hours=2), "f3"),
+                ("O2", "cancelled", None, "f3"), ("O3", "placed", t, "f2"), ("O3", "PLACED", t, "f3")]
+    schema = pa.schema([("order_id", pa.string()), ("order_status", pa.string()),
+                        ("updated_at", pa.timestamp("us")), ("_file", pa.string())])
+
+    def run(order, label):
+        src = tmp_path / f"src_{label}"
+        src.mkdir()
+        for i, idx in enumerate(order):
+            path = src / f"v{i:02d}.parquet"
+            pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, versions[idx]))], schema), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        stream = spark.readStream.schema("order_id string, order_status string, updated_at timestamp_ntz, "
+                                         "_file string").option("maxFilesPerTrigger", 2).parquet(str(src))
+        q = upsert.start_upsert(stream, ["order_id"], ["updated_at", "_file"], str(tmp_path / f"log_{label}"),
+                                str(tmp_path / f"chk_{label}"))
+        q.awaitTermination()
+        cols = ["order_id", "order_status", "updated_at", "_file"]
+        return sorted(tuple(r) for r in upsert.current_table(spark, str(tmp_path / f"log_{label}"),
+                                                             ["order_id"], cols).collect())
+
+    forward = run(range(len(versions)), "forward")
+    backward = run(reversed(range(len(versions))), "backward")
+    assert forward == backward
+    assert [r[1] for r in forward] == ["delivered", "placed", "PLACED"]
