@@ -151,8 +151,8 @@ def merge_history_run(spark: SparkSession, root: str, rows: DataFrame, key: str,
     are, so the run costs the changed and current rows, not the whole history.
     """
     merged = C.type2_history(rows, key, tracked, existing=history.current_rows(spark, root))
-    history.write_run(merged, root)
-    return history.read_history(spark, root)
+    run_id = history.write_run(merged, root)
+    return history.read_history(spark, root, run_id)
 
 
 def scd2_customers(spark: SparkSession, folder: str) -> DataFrame:

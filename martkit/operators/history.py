@@ -36,12 +36,17 @@ def current_rows(spark: SparkSession, root: str) -> DataFrame | None:
     return cur.where(F.col(RUN) == F.lit(latest)).drop(RUN)
 
 
-def read_history(spark: SparkSession, root: str) -> DataFrame | None:
-    """The whole history: committed closed versions plus the latest current versions."""
+def read_history(spark: SparkSession, root: str, latest: str | None = None) -> DataFrame | None:
+    """The whole history: committed closed versions plus the latest current versions.
+
+    ``latest`` is the newest committed run when the caller knows it (it just
+    wrote it); otherwise it is read from the current partitions.
+    """
     cur = read_if_exists(spark, f"{root}/current")
     if cur is None:
         return None
-    latest = cur.agg(F.max(RUN)).first()[0]
+    if latest is None:
+        latest = cur.agg(F.max(RUN)).first()[0]
     current = cur.where(F.col(RUN) == F.lit(latest)).drop(RUN)
     closed = read_if_exists(spark, f"{root}/closed")
     if closed is None:
