@@ -57,3 +57,32 @@ def test_accepted_plus_rejected_equals_rows_read(spark, rows):
     ok, bad = L.load(df, "order_items")
     assert ok.count() + bad.count() == len(rows)
     assert bad.where(F.col("reason").isin("length", "format")).count() == bad.count()
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(1, 4), st.integers(0, 6),
+                          st.one_of(st.none(), st.integers(-500, 5000))), min_size=1, max_size=30))
+def test_in_order_batches_equal_full_build(spark, rows):
+    import tempfile
+    from decimal import Decimal
+
+    from martkit.plans import mart
+    # generated weekly rows: (store, dept, week, amount); week w is loaded on day w, so nothing is late
+    base = dt.date(2021, 1, 8)
+    data = {}
+    for store, dept, week, amount in rows:
+        data[(store, dept, week)] = (store, dept, base + dt.timedelta(weeks=week),
+                                     None if amount is None else Decimal(amount).scaleb(-2), week % 2 == 0,
+                                     dt.datetime(2021, 1, 10) + dt.timedelta(weeks=week))
+    sales = spark.createDataFrame(list(data.values()), "store bigint, dept bigint, date date, "
+                                  "weekly_sales decimal(18,2), isholiday boolean, _loaded_at timestamp_ntz")
+    ind = spark.createDataFrame([(1, base, None, None, None, None, None, None, None, None, None, False)],
+                                "store bigint, date date, temperature decimal(5,2), fuel_price decimal(5,3), "
+                                "markdown1 decimal(10,2), markdown2 decimal(10,2), markdown3 decimal(10,2), "
+                                "markdown4 decimal(10,2), markdown5 decimal(10,2), cpi decimal(10,6), "
+                                "unemployment decimal(5,3), isholiday boolean")
+    replayed = mart.replay_sales_fact_batches(spark, sales, ind, tempfile.mkdtemp(prefix="replay-"))
+    cols = [c for c in mart.FACT_COLUMNS if c != "created_at"]
+    full = mart.build_sales_fact(sales, ind)
+    assert sorted(map(tuple, replayed.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, full.select(*cols).collect()), key=str)
