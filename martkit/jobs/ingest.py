@@ -81,18 +81,18 @@ def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_status(spark: SparkSession, folder: str, as_of: dt.datetime = STATUS_AS_OF) -> DataFrame:
-    """Per landed file at a cut-off: loaded or pending, with accepted and rejected rows."""
+    """Per landed file at a cut-off: loaded or pending, with accepted and rejected rows.
+
+    One pass per entity: the rows are converted and counted per file in the
+    same aggregate that reads the file's arrival time.
+    """
     parts = []
     for e in L.ENTITIES:
-        conv = L.convert(_landed(spark, folder, e).select(*[f.name for f in L.ENTITIES[e]], "_file", "_arrived_at")
-                         .withColumn("_file", F.col("_file")), e)
-        arrived = _landed(spark, folder, e)
-        # conversion keeps _file; arrival time is constant per file
-        parts.append(
-            arrived.select("_file", "_arrived_at").groupBy("_file").agg(F.min("_arrived_at").alias("arrived_at"))
-            .join(conv.groupBy("_file").agg(F.count_if(F.col("_reject_field").isNull()).alias("ok"),
-                                            F.count_if(F.col("_reject_field").isNotNull()).alias("bad")), "_file")
-            .withColumn("entity", F.lit(e)))
+        conv = L.convert(_landed(spark, folder, e), e, keep=("_arrived_at",))
+        ok = F.col("_reject_field").isNull()
+        parts.append(conv.groupBy("_file").agg(
+            F.min("_arrived_at").alias("arrived_at"), F.count_if(ok).alias("ok"),
+            F.count_if(~ok).alias("bad")).withColumn("entity", F.lit(e)))
     files = reduce(DataFrame.unionByName, parts)
     loaded = F.col("arrived_at") <= F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     return files.select(
