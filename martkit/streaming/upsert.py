@@ -56,9 +56,34 @@ def start_upsert(stream: DataFrame, keys: list[str], order: list[str], log_path:
     return writer.start()
 
 
-def current_table(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The upserted table: the last logged change of every key."""
+def current_table(spark: SparkSession, log_path: str, keys: list[str], columns: list[str],
+                  base_path: str | None = None) -> DataFrame:
+    """The upserted table: the last logged change of every key.
+
+    With ``base_path`` (a table written by ``compact``) only the micro-batches
+    after the compacted one are read from the log.
+    """
     log = read_if_exists(spark, log_path)
     if log is None:
         raise ValueError(f"no change log at {log_path}")
-    return latest_per_key(log.select(*columns, "_batch"), keys, ["_batch"]).select(*columns)
+    rows = log.select(*columns, "_batch")
+    if base_path is not None:
+        base = spark.read.parquet(base_path).select(*columns, "_batch")
+        upto = base.agg(F.max("_batch")).first()[0]
+        rows = base.unionByName(rows.where(F.col("_batch") > F.lit(upto)) if upto is not None else rows)
+    return latest_per_key(rows, keys, ["_batch"]).select(*columns)
+
+
+def compact(spark: SparkSession, log_path: str, keys: list[str], columns: list[str], out_path: str,
+            base_path: str | None = None) -> DataFrame:
+    """Write the current table, as of the newest logged micro-batch, to a new folder.
+
+    Later reads pass the result as ``base_path`` to ``current_table`` and read
+    only the log written after it. Nothing is deleted.
+    """
+    log = spark.read.parquet(log_path)
+    upto = log.agg(F.max("_batch")).first()[0]
+    rows = current_table(spark, log_path, keys, columns, base_path)
+    rows.withColumn("_batch", F.lit(upto).cast(log.schema["_batch"].dataType)) \
+        .write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -3,6 +3,8 @@
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from martkit.sources import files
 from martkit.sources import landed as L
 from martkit.streaming import ingest
@@ -112,4 +114,16 @@ def test_stream_upsert_independent_of_arrival_order(spark, tmp_path):
     forward = run(range(len(versions)), "forward")
     backward = run(reversed(range(len(versions))), "backward")
     assert forward == backward
+    cols = ["order_id", "order_status", "updated_at", "_file"]
+    log = str(tmp_path / "log_forward")
+    base = str(tmp_path / "base")
+    upsert.compact(spark, log, ["order_id"], cols, base)
+    assert sorted(tuple(r) for r in upsert.current_table(spark, log, ["order_id"], cols, base).collect()) == forward
+    # a micro-batch logged after the compaction still wins over the base
+    last = spark.read.parquet(log).agg(F.max("_batch")).first()[0]
+    later = spark.createDataFrame([("O2", "shipped", t + dt.timedelta(days=1), "f9")],
+                                  "order_id string, order_status string, updated_at timestamp_ntz, _file string")
+    later.withColumn("_batch", F.lit(last + 1)).write.mode("append").partitionBy("_batch").parquet(log)
+    after = {r.order_id: r.order_status for r in upsert.current_table(spark, log, ["order_id"], cols, base).collect()}
+    assert after == {"O1": "delivered", "O2": "shipped", "O3": "PLACED"}
     assert [r[1] for r in forward] == ["delivered", "placed", "PLACED"]
