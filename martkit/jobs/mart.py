@@ -215,7 +215,9 @@ def daily_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     dim_store = write_table(mart.build_dim_store(stg_s, p), f"{root}/dim_store", "dim_store")
     fact = _write_fact(spark, mart.build_sales_fact(stg_s, stg_i), f"{root}/sales_fact")
     tests = conflicts.mart_tests(s, p, i, dim_date, dim_store, fact, staged=(stg_s, stg_p, stg_i))
-    write_table(quality.run_tests(tests), f"{root}/data_test_summary", "data_test_summary")
+    summary = write_table(quality.run_tests(tests), f"{root}/data_test_summary", "data_test_summary")
+    for r in summary.where("failures > 0").collect():  # at most 23 rows
+        log.warning("data test %s failed on %d rows", r["test_name"], r["failures"])
     return fact
 
 
