@@ -165,6 +165,11 @@ def scd2_customers(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def customer_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each tracked customer attribute changed across the Type 2 history, and for how many customers."""
+    return C.attribute_changes(_customer_history(spark, folder), "customer_id", C.CUSTOMER_TRACKED)
+
+
 def current_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
     h = _customer_history(spark, folder)
     return h.where("is_current").select("customer_id", *C.CUSTOMER_TRACKED, "valid_from")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import parsing
@@ -239,6 +239,24 @@ def type2_history(rows: DataFrame, key: str, tracked: list[str], existing: DataF
     return scd2_history(v, [key], tracked, existing)
 
 
+def attribute_changes(history: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """Per tracked column: versions in which it changed from the key's previous version, and keys affected.
+
+    Each version is compared with the previous one of its key in a window
+    partitioned by key (a key has few versions); the counts are then summed
+    per column with one row per column.
+    """
+    w = Window.partitionBy(key).orderBy("valid_from")
+    flags = [F.when(F.lag(F.struct(*tracked)).over(w).isNotNull()
+                    & ~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(1)).otherwise(F.lit(0)).alias(c)
+             for c in tracked]
+    per_key = history.select(key, *flags).groupBy(key).agg(*[F.sum(c).alias(c) for c in tracked])
+    stacked = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in tracked])
+    rows = per_key.select(F.inline(stacked))
+    return rows.groupBy("column_name").agg(F.sum("n").cast("bigint").alias("changes"),
+                                           F.count_if(F.col("n") > 0).alias("keys_changed"))
+
+
 def scd1_merge_dimension(target: DataFrame | None, source: DataFrame, key: str, fields: list[str], now) -> DataFrame:
     """Type 1 merge in which a match takes every source column; audit columns dw_created_at/dw_updated_at."""
     return scd1_merge(target, source.select(*fields), [key], update_columns=[c for c in fields if c != key],

@@ -326,3 +326,17 @@ def test_order_status_by_month(spark, case):
           count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue,
           avg(total_amount::DOUBLE) AS avg_order_value
         FROM cur_orders WHERE order_date IS NOT NULL GROUP BY 1, 2""")
+
+
+def test_customer_attribute_changes(spark, case):
+    folder, _ = case
+    h = _history(folder, "customers", "customer_id", C.CUSTOMER_TRACKED)
+    by_key = {}
+    for v in sorted(h, key=lambda v: (v["customer_id"], v["valid_from"])):
+        by_key.setdefault(v["customer_id"], []).append(v)
+    expected = []
+    for c in C.CUSTOMER_TRACKED:
+        per_key = [sum(1 for a, b in zip(vs, vs[1:]) if a[c] != b[c]) for vs in by_key.values()]
+        expected.append((c, sum(per_key), sum(1 for n in per_key if n > 0)))
+    assert_same_rows(jobs.customer_attribute_changes(spark, folder), ["column_name", "changes", "keys_changed"],
+                     expected)
