@@ -4,8 +4,8 @@ Each micro-batch appends the fact rows of its sales rows dated after the
 newest date already in the fact (the first micro-batch creates the fact from
 all its rows). The mark is read from the newest earlier micro-batch partition of the stored
 fact (never from the micro-batch's own partition), so its cost does not grow
-with the fact, and a replayed micro-batch sees the same mark and rewrites the
-same rows.
+with the fact; a replayed micro-batch whose partition was already committed is
+skipped.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.operators.tables import read_if_exists
 from martkit.plans.mart import EMPTY_FACT_MARK, build_sales_fact
+from martkit.streaming.ingest import write_batch_once
 
 
 def start_sales_fact(sales: DataFrame, indicators: DataFrame, fact_path: str, checkpoint: str,
@@ -36,9 +37,8 @@ def start_sales_fact(sales: DataFrame, indicators: DataFrame, fact_path: str, ch
             if mark is None:
                 mark = earlier.agg(F.max("date")).first()[0] or EMPTY_FACT_MARK
             rows = batch.where(F.col("date") > F.lit(mark))
-        fact = build_sales_fact(rows, indicators).withColumn("_batch", F.lit(batch_id))
-        (fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch").parquet(fact_path))
+        write_batch_once(build_sales_fact(rows, indicators).withColumn("_batch", F.lit(batch_id)), fact_path,
+                         batch_id)
 
     writer = sales.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -8,10 +8,10 @@ Files are taken oldest first (modification time), ``max_files`` per
 micro-batch.
 
 Every micro-batch is converted once (persisted), then its accepted rows are
-appended to the raw table and its rejected rows to the quarantine. Both writes
-go to the partition ``_batch=<id>`` with dynamic partition overwrite, so a
-micro-batch replayed after a failure replaces its own output instead of
-duplicating it, and restarting on the same checkpoint loads nothing twice.
+appended to the raw table and its rejected rows to the quarantine, each as
+partition ``_batch=<id>``. A micro-batch replayed after a failure finds the
+partitions its earlier attempt committed and skips them, so restarting on the
+same checkpoint loads nothing twice and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -47,9 +47,16 @@ def file_stream(spark: SparkSession, root: str, entity: str, fmt: str = "csv",
                      relative_path(F.col("_metadata.file_path"), root).alias("_file"))
 
 
-def _overwrite_partition(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_batch").parquet(path))
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows as partition ``_batch=<id>`` unless an earlier attempt committed it.
+
+    A Spark write commits all of its files at the end of the job or none, so
+    an existing partition is a complete one, and a replayed micro-batch is
+    skipped instead of written twice. Nothing is deleted.
+    """
+    if read_if_exists(df.sparkSession, f"{path}/_batch={batch_id}") is not None:
+        return
+    df.write.mode("append").partitionBy("_batch").parquet(path)
 
 
 def start_ingest(stream: DataFrame, entity: str, raw_path: str, quarantine_path: str,
@@ -59,8 +66,9 @@ def start_ingest(stream: DataFrame, entity: str, raw_path: str, quarantine_path:
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         conv = L.convert(batch, entity).withColumn("_batch", F.lit(batch_id)).persist()
         try:
-            _overwrite_partition(L.accepted(conv, entity, keep=("_batch",)), raw_path)
-            _overwrite_partition(L.rejected(conv, entity).withColumn("_batch", F.lit(batch_id)), quarantine_path)
+            write_batch_once(L.accepted(conv, entity, keep=("_batch",)), raw_path, batch_id)
+            write_batch_once(L.rejected(conv, entity).withColumn("_batch", F.lit(batch_id)), quarantine_path,
+                             batch_id)
         finally:
             conv.unpersist()
 

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.operators.merge import latest_per_key
 from martkit.operators.tables import read_if_exists
+from martkit.streaming.ingest import write_batch_once
 
 
 def latest_state(stream: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -46,9 +47,7 @@ def start_upsert(stream: DataFrame, keys: list[str], order: list[str], log_path:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def log_batch(changed: DataFrame, batch_id: int) -> None:
-        if read_if_exists(spark, f"{log_path}/_batch={batch_id}") is not None:
-            return  # already committed by an earlier attempt of this micro-batch
-        changed.withColumn("_batch", F.lit(batch_id)).write.mode("append").partitionBy("_batch").parquet(log_path)
+        write_batch_once(changed.withColumn("_batch", F.lit(batch_id)), log_path, batch_id)
 
     writer = (latest_state(stream, keys, order).writeStream.outputMode("update")
               .foreachBatch(log_batch).option("checkpointLocation", checkpoint))
