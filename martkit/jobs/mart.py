@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -211,9 +212,13 @@ def daily_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     stg_s = publish_view(mart.stage_sales(s), "stg_dept_sales_weekly")
     stg_p = publish_view(mart.stage_stores(p), "stg_store_profiles")
     stg_i = publish_view(mart.stage_indicators(i), "stg_store_indicators")
-    dim_date = write_table(mart.build_dim_date(spark), f"{root}/dim_date", "dim_date")
-    dim_store = write_table(mart.build_dim_store(stg_s, p), f"{root}/dim_store", "dim_store")
-    fact = _write_fact(spark, mart.build_sales_fact(stg_s, stg_i), f"{root}/sales_fact")
+    # the three builds are independent: submit them together and let the
+    # scheduler overlap their stages
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        dim_date_f = pool.submit(write_table, mart.build_dim_date(spark), f"{root}/dim_date", "dim_date")
+        dim_store_f = pool.submit(write_table, mart.build_dim_store(stg_s, p), f"{root}/dim_store", "dim_store")
+        fact_f = pool.submit(_write_fact, spark, mart.build_sales_fact(stg_s, stg_i), f"{root}/sales_fact")
+        dim_date, dim_store, fact = dim_date_f.result(), dim_store_f.result(), fact_f.result()
     tests = conflicts.mart_tests(s, p, i, dim_date, dim_store, fact, staged=(stg_s, stg_p, stg_i))
     summary = write_table(quality.run_tests(tests), f"{root}/data_test_summary", "data_test_summary")
     for r in summary.where("failures > 0").collect():  # at most 23 rows
