@@ -62,6 +62,7 @@ def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_revenue_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, cancellations and revenue per store and month from current orders."""
     return C.order_revenue_by_store_month(_current_orders(spark, folder))
 
 
@@ -71,19 +72,23 @@ def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept orders, revenue, first and last order and average order value per customer."""
     return C.customer_lifetime_value(_current_orders(spark, folder))
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers and exact orders per store and month."""
     return C.approx_distinct_customers(_current_orders(spark, folder))
 
 
 def category_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and revenue per product category, subcategory and month."""
     lines = C.order_lines(accepted(spark, folder, "order_items"))
     return C.category_revenue_by_month(lines, _latest_products(spark, folder))
 
 
 def supplier_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, lines and revenue per supplier through order lines and products."""
     lines = C.order_lines(accepted(spark, folder, "order_items"))
     suppliers = C.latest_versions(accepted(spark, folder, "suppliers"), "supplier_id",
                                   [f.name for f in L.ENTITIES["suppliers"]])
@@ -91,11 +96,13 @@ def supplier_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose total disagrees with their lines, or that have no lines."""
     lines = C.order_lines(accepted(spark, folder, "order_items"), require_time=False)
     return C.order_total_reconciliation(_current_orders(spark, folder), lines)
 
 
 def order_line_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order line priced against the list price valid at its time."""
     lines = C.order_lines(accepted(spark, folder, "order_items"))
     history = C.type2_history(accepted(spark, folder, "products"), "product_id", C.PRODUCT_TRACKED)
     return C.order_line_price_check(lines, history)
@@ -109,6 +116,7 @@ def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded order lines whose order or product is unknown."""
     return C.orphan_order_items(accepted(spark, folder, "order_items"), accepted(spark, folder, "orders"),
                                 accepted(spark, folder, "products"))
 
@@ -126,6 +134,7 @@ def scd1_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_row_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change hash and row key of every loaded customer row."""
     return C.customer_row_hashes(accepted(spark, folder, "customers"))
 
 
@@ -135,11 +144,13 @@ def _snapshots(spark, folder):
 
 
 def changed_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose tracked attributes changed between two snapshots, naming the columns."""
     a, b = _snapshots(spark, folder)
     return C.changed_keys(a, b, "customer_id", C.CUSTOMER_TRACKED, C.CUSTOMER_FIELDS[:10])
 
 
 def new_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers present in the later snapshot but not the earlier one."""
     a, b = _snapshots(spark, folder)
     return C.new_keys(a, b, "customer_id")
 
@@ -171,6 +182,7 @@ def customer_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every customer from the Type 2 history."""
     h = _customer_history(spark, folder)
     return h.where("is_current").select("customer_id", *C.CUSTOMER_TRACKED, "valid_from")
 
@@ -211,4 +223,5 @@ def scd1_merge_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_profile_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores whose profile and current landed record disagree, or that one side lacks."""
     return C.store_profile_mismatches(tables.store_profiles(spark, folder), accepted(spark, folder, "stores"))

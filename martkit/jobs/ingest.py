@@ -34,26 +34,32 @@ def load_entity(spark: SparkSession, folder: str, entity: str, root: str | None
 
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load landed customers into the typed raw table; rejected rows to quarantine."""
     return load_entity(spark, folder, "customers")[0]
 
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load landed products into the typed raw table; rejected rows to quarantine."""
     return load_entity(spark, folder, "products")[0]
 
 
 def load_landed_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load landed store records into the typed raw table; rejected rows to quarantine."""
     return load_entity(spark, folder, "stores")[0]
 
 
 def load_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load landed orders into the typed raw table; rejected rows to quarantine."""
     return load_entity(spark, folder, "orders")[0]
 
 
 def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load landed order lines into the typed raw table; rejected rows to quarantine."""
     return load_entity(spark, folder, "order_items")[0]
 
 
 def load_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load landed suppliers into the typed raw table; rejected rows to quarantine."""
     return load_entity(spark, folder, "suppliers")[0]
 
 

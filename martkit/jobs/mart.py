@@ -229,16 +229,19 @@ def daily_mart_run(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- diagnostics
 
 def sales_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-department-weeks sent more than once, telling plain repeats from corrections."""
     s, _, _ = _inputs(spark, folder)
     return conflicts.sales_key_conflicts(s)
 
 
 def indicator_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-weeks with several indicator rows, and the fact rows the repeats add."""
     s, _, i = _inputs(spark, folder)
     return conflicts.indicator_key_conflicts(i, s)
 
 
 def store_week_indicator_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store, the sales weeks that have no indicator row."""
     s, _, i = _inputs(spark, folder)
     return conflicts.store_week_indicator_gaps(s, i)
 
@@ -246,11 +249,13 @@ def store_week_indicator_gaps(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def holiday_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Average and total weekly sales, and fact rows, per holiday flag."""
     s, _, i = _inputs(spark, folder)
     return reports.holiday_impact(s, i)
 
 
 def sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Total sales, fact rows and weeks per calendar month of the calendar."""
     s, _, i = _inputs(spark, folder)
     return reports.sales_trend(s, i, reports.calendar(spark))
 
@@ -262,61 +267,73 @@ def fiscal_month_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales against the same month a year earlier, with the change in percent."""
     s, _, i = _inputs(spark, folder)
     return reports.year_over_year(reports.sales_trend(s, i, reports.calendar(spark)))
 
 
 def seasonal_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Average weekly sales and share of all sales per calendar month across years."""
     s, _, i = _inputs(spark, folder)
     return reports.seasonal_trend(s, i, reports.calendar(spark))
 
 
 def weekend_vs_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales split by whether the sales date falls on a weekend."""
     s, _, i = _inputs(spark, folder)
     return reports.weekend_vs_weekday(s, i, reports.calendar(spark))
 
 
 def store_type_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores, total and average weekly sales per store type."""
     s, p, i = _inputs(spark, folder)
     return reports.store_type_performance(s, i, mart.build_dim_store(s, p))
 
 
 def size_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and sales per square foot by store size band."""
     s, p, i = _inputs(spark, folder)
     return reports.size_segmentation(s, i, mart.build_dim_store(s, p))
 
 
 def department_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores, sales and share of all sales per department."""
     s, _, i = _inputs(spark, folder)
     return reports.department_analysis(s, i)
 
 
 def top_departments_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-selling departments of each store."""
     s, _, i = _inputs(spark, folder)
     return reports.top_departments_per_store(s, i)
 
 
 def temperature_band_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales by ten-degree temperature band."""
     s, _, i = _inputs(spark, folder)
     return reports.temperature_band_sales(s, i)
 
 
 def fuel_price_band_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales by 25-cent fuel price band."""
     s, _, i = _inputs(spark, folder)
     return reports.fuel_price_band_sales(s, i)
 
 
 def markdown_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-week sales in weeks with and without promotional markdowns."""
     s, _, i = _inputs(spark, folder)
     return reports.markdown_effectiveness(s, i)
 
 
 def indicator_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of weekly sales with CPI, unemployment, fuel price and temperature."""
     s, _, i = _inputs(spark, folder)
     return reports.indicator_correlation(s, i)
 
 
 def indicator_sales_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares fit of weekly sales on the four economic indicators."""
     s, _, i = _inputs(spark, folder)
     return reports.indicator_sales_regression(spark, s, i)
 
