@@ -188,6 +188,7 @@ def current_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The customer version valid at ``as_of``: valid_from <= as_of < valid_to, at most one per customer."""
     h = _customer_history(spark, folder)
     t = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     return h.where((F.col("valid_from") <= t) & (t < F.col("valid_to"))).select(
