@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import decontaminate, language_id, mixing, quality_model, simhash
+from martkit.llm import (decontaminate, hidden_markov, html_text, language_id, mixing, ngram_ratio, quality_model, simhash,
+                         token_counts, url_rules)
 from martkit.llm.text import fold
 from martkit.sources.tables import read_table
 
+#: Hosts and path beginnings that are allowed or blocked whatever the mined rules say.
+LISTED_URLS = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
@@ -17,6 +23,18 @@ def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, model, "doc_id", "text", "held_out")
 
 
+def tokens_of_sections(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Tokens of every line of every document. Ranks are read from ``tokenizer_folder``, by default ``TOKENIZER_DIR``."""
+    with open(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as ranks:
+        encoder = token_counts.Encoder(ranks)
+    return token_counts.section_tokens(read_table(spark, folder, "documents"), encoder)
+
+
+def verdict_of_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), LISTED_URLS)
+
+
 def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How good every document is, learned from four fifths of the quality labels."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", fold(F.col("doc_id"), 5, 0).alias("held_out"))
@@ -30,6 +48,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def likelihood_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    return hidden_markov.score_texts(docs.select("doc_id", "text", fold(F.col("doc_id"), 10, 0).alias("held_out")))
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return html_text.extract(read_table(spark, folder, "pages"), "page_id", "html", "url").select("page_id", "url", "text", "n_chars")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept; documents labelled as good are the trusted ones."""
+    return ngram_ratio.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where("quality = 1"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of sources takes from every document."""
     return mixing.mix(read_table(spark, folder, "documents"))

@@ -17,8 +17,7 @@ HASH_STEPS = 1 << 30
 
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for NULL and for blank text."""
-    parts = F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " ")), " ")
-    return F.filter(parts, lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
 def fold(key: Column, folds: int, held_out: int) -> Column:
