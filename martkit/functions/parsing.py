@@ -19,11 +19,12 @@ NULL_TOKENS = ["NULL", "null", ""]
 TRUE_WORDS = ["true", "t", "yes", "y", "on", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "off", "0"]
 
-_ISO_TS = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_US_TS = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$"
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
-_INTEGER = r"^-?\d+$"
+# Patterns end in \z: a $ would also match before a final newline.
+_ISO_TS = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_US_TS = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})\z"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_US_DATE = r"^(\d{2})/(\d{2})/(\d{4})\z"
+_INTEGER = r"^-?\d+\z"
 
 
 def clean(c: Column) -> Column:
@@ -49,7 +50,7 @@ def to_date(t: Column) -> Column:
 
 def to_decimal(t: Column, precision: int = 18, scale: int = 2) -> Column:
     """Optional minus, digits, optional point with 1..scale digits; overflow gives NULL."""
-    pattern = rf"^-?\d+(\.\d{{1,{scale}}})?$" if scale > 0 else _INTEGER
+    pattern = rf"^-?\d+(\.\d{{1,{scale}}})?\z" if scale > 0 else _INTEGER
     return F.when(t.rlike(pattern), t.try_cast(f"decimal({precision},{scale})"))
 
 

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.merge import update_where_in
+from martkit.operators.tables import write_table
 from martkit.session import configure, new_work_dir
 from martkit.sources import landed as L
 from martkit.sources import tables
@@ -106,3 +108,17 @@ def ingest_status(spark: SparkSession, folder: str, as_of: dt.datetime = STATUS_
         F.when(loaded, "loaded").otherwise("pending").alias("status"),
         F.when(loaded, F.col("ok")).otherwise(0).cast("bigint").alias("rows_loaded"),
         F.when(loaded, F.col("bad")).otherwise(0).cast("bigint").alias("rows_rejected"))
+
+
+def mark_resent_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines with ``is_superseded`` set on the rows of files that were delivered again.
+
+    A file ``x.csv`` is superseded once ``x_resend.csv`` has landed, even if all rows of the
+    latter were rejected. Sums over the other rows count each delivery once.
+    """
+    lines = load_entity(spark, folder, "order_items")[0].withColumn("is_superseded", F.lit(False))
+    resent = _landed(spark, folder, "order_items").select("_file").distinct().where(F.col("_file").endswith("_resend.csv")).select(
+        F.regexp_replace("_file", r"_resend\.csv\z", ".csv").alias("_file"))
+    marked = update_where_in(lines, resent, ["_file"], {"is_superseded": True})
+    names = [f.name for f in L.ENTITIES["order_items"]]
+    return write_table(marked.select(*names, "_file", "is_superseded"), new_work_dir(spark, "raw_order_items"), "raw_order_items")

@@ -67,19 +67,20 @@ def merge_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Daily Type 1 merge of a fresh dimension build into the stored one.
 
     The stored dimension is built from the rows loaded before the cut-off; the
-    fresh build from all rows. When the fresh build repeats a ``store_key``
-    (a store with two profiles) the merge is refused and the stored dimension
-    is returned unchanged.
+    fresh build from all rows. A fresh build that repeats a ``store_key`` (a store
+    with two profiles) is refused: its repeated keys go to table ``dim_store_refused_keys``.
+    Source and target are then reduced to one row for each key, the one with the
+    greatest size and then type, and merged.
     """
     s, p, _ = _inputs(spark, folder)
     target = write_table(mart.build_dim_store(_loaded_before(s), p, T0), new_work_dir(spark, "dim_store"))
     source = mart.build_dim_store(s, p, T1)
     try:
         merged = mart.merge_dim_store(target, source, T1)
-    except MergeConflictError as refused:
-        log.warning("store dimension merge refused, dimension left unchanged: %s", refused)
-        target.createOrReplaceTempView("dim_store")
-        return target
+    except MergeConflictError as conflict:
+        write_table(conflict.refused, new_work_dir(spark, "refused_keys"), "dim_store_refused_keys")
+        log.warning("%s; merging one row for each key", conflict)
+        merged = mart.merge_dim_store(mart.one_profile_each(target), mart.one_profile_each(source), T1)
     return write_table(merged, new_work_dir(spark, "dim_store"), "dim_store")
 
 

@@ -1,23 +1,18 @@
 -- Type 1 merge of the store dimension built from all rows (at 2024-02-01) into the one built
--- from rows loaded before 2023-07-01 (at 2024-01-01); refused, leaving the target, when the
--- source repeats a key.
-WITH build AS (
-  SELECT md5(coalesce(CAST(d.store AS VARCHAR), '_null_') || '-' || coalesce(CAST(d.dept AS VARCHAR), '_null_')) AS store_key,
-         d.store AS store_id, d.dept AS dept_id, p.type AS store_type, p.size AS store_size, d.early
-  FROM (SELECT store, dept, bool_or(_loaded_at < TIMESTAMP '2023-07-01 00:00:00') AS early
-        FROM dept_sales_weekly GROUP BY store, dept) d
-  LEFT JOIN store_profiles p ON d.store = p.store
+-- from rows loaded before 2023-07-01 (at 2024-01-01). Of a key that a side repeats, the row with
+-- the greatest size, then type, counts. Both sides read the same profiles, so matched
+-- rows differ in their update time only.
+WITH pairs AS (
+  SELECT store, dept, bool_or(_loaded_at < TIMESTAMP '2023-07-01 00:00:00') AS early
+  FROM dept_sales_weekly GROUP BY store, dept
 ),
-tgt AS (SELECT store_key, store_id, dept_id, store_type, store_size FROM build WHERE early),
-src AS (SELECT store_key, store_id, dept_id, store_type, store_size FROM build),
-refused AS (SELECT count(*) > 0 AS r FROM (SELECT store_key FROM src GROUP BY store_key HAVING count(*) > 1))
-SELECT store_key, store_id, dept_id, store_type, store_size,
-       TIMESTAMP '2024-01-01 00:00:00' AS created_at, TIMESTAMP '2024-01-01 00:00:00' AS updated_at
-FROM tgt, refused WHERE r
-UNION ALL
-SELECT coalesce(t.store_key, s.store_key), coalesce(t.store_id, s.store_id), coalesce(t.dept_id, s.dept_id),
-       CASE WHEN s.store_key IS NOT NULL THEN s.store_type ELSE t.store_type END,
-       CASE WHEN s.store_key IS NOT NULL THEN s.store_size ELSE t.store_size END,
-       CASE WHEN t.store_key IS NOT NULL THEN TIMESTAMP '2024-01-01 00:00:00' ELSE TIMESTAMP '2024-02-01 00:00:00' END,
-       CASE WHEN s.store_key IS NOT NULL THEN TIMESTAMP '2024-02-01 00:00:00' ELSE TIMESTAMP '2024-01-01 00:00:00' END
-FROM tgt t FULL OUTER JOIN src s ON t.store_key = s.store_key, refused WHERE NOT r
+ranked AS (
+  SELECT d.*, p.type, p.size,
+         row_number() OVER (PARTITION BY d.store, d.dept ORDER BY p.size DESC NULLS LAST, p.type DESC NULLS LAST) AS place
+  FROM pairs d LEFT JOIN store_profiles p ON d.store = p.store
+)
+SELECT md5(coalesce(CAST(store AS VARCHAR), '_null_') || '-' || coalesce(CAST(dept AS VARCHAR), '_null_')) AS store_key,
+       store AS store_id, dept AS dept_id, type AS store_type, size AS store_size,
+       CASE WHEN early THEN TIMESTAMP '2024-01-01 00:00:00' ELSE TIMESTAMP '2024-02-01 00:00:00' END AS created_at,
+       TIMESTAMP '2024-02-01 00:00:00' AS updated_at
+FROM ranked WHERE place = 1

@@ -17,12 +17,11 @@ from martkit.functions.dates import now_column
 
 
 class MergeConflictError(ValueError):
-    """Several source rows would write one target row; the merge is refused."""
+    """Several source rows would write one target row; the merge is refused. ``refused`` has all such keys."""
 
-    def __init__(self, keys: list, sample: list):
-        self.keys = keys
-        self.sample = sample
-        super().__init__(f"merge refused: source repeats key {keys}; repeated values include {sample}")
+    def __init__(self, keys: list, refused: DataFrame):
+        self.keys, self.refused = keys, refused
+        super().__init__(f"merge refused: the source repeats values of {keys}, such as {tuple(refused.first()[:len(keys)])}")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
@@ -49,11 +48,11 @@ def duplicate_keys(source: DataFrame, keys: list[str]) -> DataFrame:
             .where(F.col("source_rows") > 1))
 
 
-def refuse_duplicate_keys(source: DataFrame, keys: list[str], sample: int = 20) -> None:
+def refuse_duplicate_keys(source: DataFrame, keys: list[str]) -> None:
     """Raise ``MergeConflictError`` when the source repeats a key."""
-    dups = duplicate_keys(source, keys).limit(sample).collect()
-    if dups:
-        raise MergeConflictError(keys, [tuple(r[k] for k in keys) for r in dups])
+    dups = duplicate_keys(source, keys)
+    if not dups.isEmpty():
+        raise MergeConflictError(keys, dups)
 
 
 def merge_upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -> DataFrame:
@@ -147,7 +146,12 @@ def update_where_in(target: DataFrame, keys_df: DataFrame, keys: list[str], assi
 
 
 def newer_than_target(source: DataFrame, target: DataFrame | None, column: str, floor=dt.datetime(1900, 1, 1)) -> DataFrame:
-    """Source rows strictly newer than the target's greatest ``column`` (or ``floor`` when empty)."""
+    """Source rows strictly newer than the target's greatest ``column`` (or ``floor`` when empty).
+
+    Without a target all rows are new, those without a value included.
+    """
+    if target is None:
+        return source
     mark = high_water_mark(target, column, floor)
     return source.where(F.col(column) > F.lit(mark))
 

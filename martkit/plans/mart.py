@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import dates as D
 from martkit.functions.keys import surrogate_key
-from martkit.operators.merge import high_water_mark, scd1_merge
+from martkit.operators.merge import high_water_mark, latest_per_key, scd1_merge
 from martkit.operators.tables import append_table, read_if_exists
 
 # Default calendar: every day from the start up to, not including, the end.
@@ -103,20 +103,6 @@ def calendar_key(d: Column, start: dt.date = CALENDAR_START, end: dt.date = CALE
     return F.when(D.in_range(d, start, end), d)
 
 
-def join_date_key(fact: DataFrame, dim_date: DataFrame, date_col: str = "date", max_days: int = 200_000) -> DataFrame:
-    """Look up ``date_key`` in a calendar table: a left join on the date, NULL outside the calendar.
-
-    The calendar is broadcast, after checking that it is no larger than
-    ``max_days`` rows (a calendar is one row per day, so the bound is a range
-    of years, not a fraction of the data). Use ``calendar_key`` when the
-    calendar is the generated one.
-    """
-    cal = dim_date.select(F.col("date_key").alias("_dk"))
-    if cal.limit(max_days + 1).count() > max_days:
-        return fact.join(cal, fact[date_col] == cal["_dk"], "left").withColumnRenamed("_dk", "date_key")
-    return fact.join(F.broadcast(cal), fact[date_col] == cal["_dk"], "left").withColumnRenamed("_dk", "date_key")
-
-
 # ---------------------------------------------------------------- store dimension
 
 def build_dim_store(sales: DataFrame, stores: DataFrame, now=None) -> DataFrame:
@@ -136,6 +122,11 @@ def build_dim_store(sales: DataFrame, stores: DataFrame, now=None) -> DataFrame:
         "store_type", "store_size", now_c.alias("created_at"), now_c.alias("updated_at"))
 
 
+def one_profile_each(dim: DataFrame) -> DataFrame:
+    """One row for each ``store_key``: the one with the greatest size, then the greatest type, NULL lowest."""
+    return latest_per_key(dim, ["store_key"], ["store_size", "store_type"])
+
+
 def merge_dim_store(target: DataFrame | None, source: DataFrame, now=None) -> DataFrame:
     """Type 1 merge of a fresh build into the dimension on ``store_key``.
 
@@ -289,17 +280,18 @@ def replay_sales_fact_batches(spark: SparkSession, sales: DataFrame, indicators:
     if until is not None:
         pending = pending.where(_batch_day(pending) <= F.lit(until))
     marks = batch_marks(pending, prior_mark, target is not None)
-    rows = pending.withColumn("_batch", _batch_day(pending)).join(marks, "_batch")
+    rows = pending.withColumn("_batch", _batch_day(pending)).join(F.broadcast(marks), "_batch")  # one row for each day
     kept = rows.where(F.col("_first") | (F.col("date") > F.coalesce(F.col("high_water"), F.lit(EMPTY_FACT_MARK))))
     fact = build_sales_fact(kept, indicators, now=F.col("_batch_time"), keep=("_batch", "_batch_time"))
-    append_table(fact.drop("_batch_time"), target_path, partition_by=["_batch"])
+    # rows of a day meet in few files; large days are split
+    append_table(fact.drop("_batch_time").hint("rebalance", "_batch"), target_path, partition_by=["_batch"])
     return spark.read.parquet(target_path)
 
 
 def late_sales_rows(sales: DataFrame) -> DataFrame:
     """Sales rows a daily incremental run skips: not newer than the mark when loaded."""
     marks = batch_marks(sales)
-    rows = sales.withColumn("_batch", _batch_day(sales)).join(marks, "_batch")
+    rows = sales.withColumn("_batch", _batch_day(sales)).join(F.broadcast(marks), "_batch")  # one row for each day
     skipped = ~F.col("_first") & (F.col("date").isNull() |
                                   (F.col("date") <= F.coalesce(F.col("high_water"), F.lit(EMPTY_FACT_MARK))))
     return rows.where(skipped).select(

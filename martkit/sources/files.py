@@ -9,14 +9,16 @@ adds ``_file`` (the path relative to ``root``) and leaves conversion to
   Short rows get NULL for their missing trailing fields and extra fields are
   dropped. Files are split by Spark like any text input; a quoted newline
   would need ``multiLine``, which makes files unsplittable, so it is opt-in.
-* JSON: one array of objects per file. A file is parsed whole (a task per
-  file); a file with invalid UTF-8 or a duplicate key inside an object is
+* JSON: one array of objects per file. One task reads a file, of up
+  to 2 GiB; a file with invalid UTF-8 or a duplicate key inside an object is
   rejected whole and reported by ``read_json_files``.
 * Parquet: files with the fields as text columns.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,17 @@ def entity_folder(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/landing/{entity}"
 
 
-def relative_path(path: Column, root: str) -> Column:
-    """The part of a file URI after ``root`` (given with or without a scheme)."""
-    base = root.rstrip("/")
-    if "://" in base:
-        base = base.split("://", 1)[1]
-    start = F.instr(path, base) + F.lit(len(base) + 1)
-    return F.substring(path, start, F.lit(1 << 20))
+def relative_path(uri: Column, root: str) -> Column:
+    """The part of a file URI after ``root`` (given with or without a scheme), decoded.
+
+    URIs write blanks and other characters as ``%20`` and the like. A file outside of
+    ``root`` fails the job.
+    """
+    base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "", root.rstrip("/"))
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    start = F.instr(path, f"{base}/")
+    return F.when(start > 0, F.substring(path, start + len(base) + 1, F.length(path))).otherwise(
+        F.raise_error(F.concat(F.lit(f"not below {base}: "), path)))
 
 
 def read_text_csv(spark: SparkSession, path: str, fields: list[str], header: bool = True,
@@ -60,21 +66,26 @@ def read_csv_files(spark: SparkSession, root: str, entity: str, multi_line: bool
 
 
 def _json_elements(files: DataFrame, entity: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of all array elements, and the files that are rejected whole.
+
+    Elements are parsed one by one, because a parsed value has a size limit that a
+    whole file may exceed.
+    """
     text = F.col("content").cast("string")
-    parsed = files.select(F.col("path"), F.is_valid_utf8(text).alias("_utf8"),
-                          F.try_variant_get(F.try_parse_json(text), "$", "array<variant>").alias("_items"))
-    ok = F.col("_utf8") & F.col("_items").isNotNull()
-    bad = parsed.where(~ok).select(relative_path(F.col("path"), root).alias("_file"))
-    elems = parsed.where(ok).select("path", F.explode("_items").alias("_e"))
+    items = files.select("_file", F.is_valid_utf8(text).alias("_utf8"), F.from_json(text, "array<string>").alias("_items"))
+    ok = F.col("_utf8") & F.col("_items").isNotNull() & F.forall(
+        "_items", lambda e: e.isNull() | F.try_parse_json(e).isNotNull())
+    judged = items.select("_file", F.coalesce(ok, F.lit(False)).alias("_ok"), "_items")
+    elems = judged.where("_ok").select("_file", F.explode("_items").alias("_e")).select("_file", F.try_parse_json("_e").alias("_e"))
     fields = [F.try_variant_get("_e", f"$.{f.name}", "string").alias(f.name) for f in ENTITIES[entity]]
-    rows = elems.select(*fields, relative_path(F.col("path"), root).alias("_file"))
-    return rows, bad
+    return elems.select(*fields, "_file"), judged.where("not _ok").select("_file")
 
 
 def read_json_files(spark: SparkSession, root: str, entity: str) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected files): every element of every JSON array file of an entity."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.json").load(entity_folder(root, entity)))
+             .option("pathGlobFilter", "*.json").load(entity_folder(root, entity))
+             .select("content", relative_path(F.col("_metadata.file_path"), root).alias("_file")))
     return _json_elements(files, entity, root)
 
 
@@ -90,5 +101,5 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """Path, size and modification time of every file under ``root/landing`` (contents are not read)."""
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
           .option("pathGlobFilter", pattern).load(f"{root.rstrip('/')}/landing"))
-    return df.select(relative_path(F.col("path"), root).alias("path"), "length",
+    return df.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "length",
                      F.col("modificationTime").alias("modified_at"))

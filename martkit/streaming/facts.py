@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.operators.tables import read_if_exists
 from martkit.plans.mart import EMPTY_FACT_MARK, build_sales_fact
-from martkit.streaming.ingest import write_batch_once
+from martkit.streaming.ingest import read_batches, write_batch_once
 
 
 def start_sales_fact(sales: DataFrame, indicators: DataFrame, fact_path: str, checkpoint: str,
@@ -24,7 +23,7 @@ def start_sales_fact(sales: DataFrame, indicators: DataFrame, fact_path: str, ch
     spark = sales.sparkSession
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = read_if_exists(spark, fact_path)
+        stored = read_batches(spark, fact_path)
         earlier = None if stored is None else stored.where(F.col("_batch") < batch_id)
         # partition values only: which earlier micro-batches appended rows
         newest = None if earlier is None else earlier.agg(F.max("_batch")).first()[0]

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.operators.merge import latest_per_key
-from martkit.operators.tables import read_if_exists
-from martkit.streaming.ingest import write_batch_once
+from martkit.streaming.ingest import read_batches, write_batch_once
 
 
 def latest_state(stream: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -62,7 +61,7 @@ def current_table(spark: SparkSession, log_path: str, keys: list[str], columns:
     With ``base_path`` (a table written by ``compact``) only the micro-batches
     after the compacted one are read from the log.
     """
-    log = read_if_exists(spark, log_path)
+    log = read_batches(spark, log_path)
     if log is None:
         raise ValueError(f"no change log at {log_path}")
     rows = log.select(*columns, "_batch")
@@ -80,7 +79,7 @@ def compact(spark: SparkSession, log_path: str, keys: list[str], columns: list[s
     Later reads pass the result as ``base_path`` to ``current_table`` and read
     only the log written after it. Nothing is deleted.
     """
-    log = spark.read.parquet(log_path)
+    log = read_batches(spark, log_path)
     upto = log.agg(F.max("_batch")).first()[0]
     rows = current_table(spark, log_path, keys, columns, base_path)
     rows.withColumn("_batch", F.lit(upto).cast(log.schema["_batch"].dataType)) \

@@ -1,7 +1,9 @@
 """Landing-file readers and the file stream on small hand-made files."""
 
+import datetime as dt
 import json
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -120,10 +122,55 @@ def test_stream_upsert_independent_of_arrival_order(spark, tmp_path):
     upsert.compact(spark, log, ["order_id"], cols, base)
     assert sorted(tuple(r) for r in upsert.current_table(spark, log, ["order_id"], cols, base).collect()) == forward
     # a micro-batch logged after the compaction still wins over the base
-    last = spark.read.parquet(log).agg(F.max("_batch")).first()[0]
+    last = ingest.read_batches(spark, log).agg(F.max("_batch")).first()[0]
     later = spark.createDataFrame([("O2", "shipped", t + dt.timedelta(days=1), "f9")],
                                   "order_id string, order_status string, updated_at timestamp_ntz, _file string")
-    later.withColumn("_batch", F.lit(last + 1)).write.mode("append").partitionBy("_batch").parquet(log)
+    ingest.write_batch_once(later, log, last + 1)
     after = {r.order_id: r.order_status for r in upsert.current_table(spark, log, ["order_id"], cols, base).collect()}
     assert after == {"O1": "delivered", "O2": "shipped", "O3": "PLACED"}
     assert [r[1] for r in forward] == ["delivered", "placed", "PLACED"]
+
+
+def _landed_store(root, day, name, store_id):
+    """A made-up CSV file of the stores entity with one row."""
+    folder = root / "landing" / "stores" / day
+    folder.mkdir(parents=True, exist_ok=True)
+    fields = [f.name for f in L.ENTITIES["stores"]]
+    (folder / name).write_text(",".join(fields) + "\n" + ",".join([store_id] + [""] * (len(fields) - 1)) + "\n")
+    return folder / name
+
+
+def test_stream_takes_late_files_and_finishes_a_half_written_batch(spark, tmp_path):
+    root = tmp_path / "with a blank"
+    _landed_store(root, "2024/03/01", "a.csv", "1")
+    late = _landed_store(root, "2024/01/01", "b.csv", "2")
+    month_ago = late.stat().st_mtime - 40 * 86400
+    os.utime(late, (month_ago, month_ago))
+
+    def run(raw, checkpoint):
+        stream = ingest.file_stream(spark, str(root), "stores", max_files=1)
+        ingest.start_ingest(stream, "stores", str(tmp_path / raw), str(tmp_path / f"bad_{raw}"), str(tmp_path / checkpoint)).awaitTermination()
+        return sorted((r.store_id, r._file) for r in ingest.raw_table(spark, str(tmp_path / raw), "stores").collect())
+
+    expected = [("1", "landing/stores/2024/03/01/a.csv"), ("2", "landing/stores/2024/01/01/b.csv")]
+    assert run("raw", "c1") == expected
+    # what an attempt leaves that died while its files were being moved into place: part of the rows, no mark
+    part = next((tmp_path / "raw" / "_batch=0").glob("*/part-*.parquet"))
+    half = tmp_path / "raw2" / "_batch=0" / "_attempt=dead"
+    half.mkdir(parents=True)
+    shutil.copy(part, half)
+    assert run("raw2", "c2") == expected
+
+
+def test_a_final_newline_does_not_pass_for_a_number(spark):
+    from martkit.functions import parsing
+    row = spark.createDataFrame([("12\n", "2024-01-01\n")], "n string, d string").select(
+        parsing.to_integer(F.col("n")), parsing.to_decimal(F.col("n")), parsing.to_date(F.col("d"))).first()
+    assert tuple(row) == (None, None, None)
+
+
+def test_a_first_watermark_run_keeps_rows_without_a_mark(spark):
+    from martkit.operators.merge import newer_than_target
+    rows = spark.createDataFrame([(1, None), (2, dt.datetime(2024, 1, 1))], "k int, updated_at timestamp_ntz")
+    assert newer_than_target(rows, None, "updated_at").count() == 2
+    assert newer_than_target(rows, rows, "updated_at").count() == 0

@@ -63,3 +63,12 @@ def test_conversion_edge_cases(spark):
     assert (conv["6"]["_reject_field"], conv["6"]["_reject_reason"]) == ("created_at", "format")
     assert (conv["7"]["_reject_field"], conv["7"]["_reject_reason"]) == ("supplier_id", "length")
     assert conv["7"]["_reject_value"] == "x" * 51
+
+
+def test_lines_of_resent_files_are_marked(spark, sf001):
+    from martkit.jobs import ingest
+    marked = ingest.mark_resent_order_lines(spark, sf001)
+    files = {r[0] for r in spark.read.parquet(f"{sf001}/landed_order_items.parquet").select("_file").distinct().collect()}
+    seen = {tuple(r) for r in marked.select("_file", "is_superseded").distinct().collect()}
+    assert seen and all(mark == (f.endswith(".csv") and f[:-4] + "_resend.csv" in files) for f, mark in seen)
+    assert any(mark for _, mark in seen) and marked.count() == ingest.load_order_items(spark, sf001).count()
