@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +59,10 @@ def read_history(spark: SparkSession, root: str, latest: str | None = None) -> D
 def write_run(history: DataFrame, root: str, run_id: str | None = None) -> str:
     """Store the result of one run: its closed rows appended, then its current rows."""
     run_id = run_id or new_run_id()
-    tagged = history.withColumn(RUN, F.lit(run_id))
-    tagged.where(~F.col("is_current")).write.mode("append").partitionBy(RUN).parquet(f"{root}/closed")
-    tagged.where(F.col("is_current")).write.mode("append").partitionBy(RUN).parquet(f"{root}/current")
+    tagged = history.withColumn(RUN, F.lit(run_id)).persist(StorageLevel.DISK_ONLY)  # both writes read one computation
+    try:
+        tagged.where(~F.col("is_current")).write.mode("append").partitionBy(RUN).parquet(f"{root}/closed")
+        tagged.where(F.col("is_current")).write.mode("append").partitionBy(RUN).parquet(f"{root}/current")
+    finally:
+        tagged.unpersist()
     return run_id

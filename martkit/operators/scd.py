@@ -102,19 +102,27 @@ def batch_versions(rows: DataFrame, keys: list[str], batch: Column, batch_time:
     return latest.join(times, "_batch")
 
 
+def merged_until(existing: DataFrame | None) -> dt.datetime | None:
+    """The latest time at which a history changed: batches up to it are merged."""
+    if existing is None:
+        return None
+    return existing.agg(F.max(F.greatest("valid_from", F.when(~F.col("is_current"), F.col("valid_to"))))).first()[0]
+
+
 def scd2_history(versions: DataFrame, keys: list[str], tracked: list[str],
-                 existing: DataFrame | None = None) -> DataFrame:
+                 existing: DataFrame | None = None, done: dt.datetime | None = None) -> DataFrame:
     """Apply ordered batches of versions to a history in one pass.
 
     ``versions`` has one row per (key, ``_batch``) with the tracked columns
     and ``_batch_time`` (see ``batch_versions``). With ``existing`` history,
     batches not later than its latest time are skipped (they are already
     merged), and its current rows are the starting point of each key, so a
-    stopped run resumes where it stopped and gives the same history.
+    stopped run resumes where it stopped and gives the same history. ``done`` is
+    ``merged_until(existing)``, for callers that have it.
     """
     v = versions.select(*keys, *tracked, F.col("_batch_time").alias("_t"), F.lit(False).alias("_old"))
     if existing is not None:
-        done = existing.agg(F.max(F.greatest("valid_from", F.when(~F.col("is_current"), F.col("valid_to"))))).first()[0]
+        done = done or merged_until(existing)
         if done is not None:
             v = v.where(F.col("_t") > F.lit(done))
         start = current_versions(existing).select(*keys, *tracked, F.col("valid_from").alias("_t"),

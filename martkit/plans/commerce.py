@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martkit.functions import parsing
 from martkit.functions.keys import change_hash, surrogate_key, timestamp_text
 from martkit.operators.merge import latest_per_key, scd1_merge
-from martkit.operators.scd import batch_versions, scd2_history
+from martkit.operators.scd import batch_versions, merged_until, scd2_history
 from martkit.plans.mart import CALENDAR_END, CALENDAR_START, calendar_key
 from martkit.sources.landed import ENTITIES
 
@@ -231,12 +231,15 @@ def type2_history(rows: DataFrame, key: str, tracked: list[str], existing: DataF
     """Type 2 history over daily batches of loaded versions (day of file arrival).
 
     Each day's versions are reduced to the latest per key; the batch time is
-    the day's latest arrival.
+    the day's latest arrival. With an ``existing`` history only files that arrived
+    since the day of its latest change are read; the filter reaches the scan.
     """
-    r = _with_key(rows, key)
+    r, done = _with_key(rows, key), merged_until(existing)
+    if done is not None:
+        r = r.where(F.col("_arrived_at") >= F.lit(f"{done:%Y-%m-%d} 00:00:00").cast(r.schema["_arrived_at"].dataType))
     v = batch_versions(r.select(key, *tracked, "updated_at", "_file", "_arrived_at"), [key],
                        F.to_date("_arrived_at"), F.col("_arrived_at"), ["updated_at", "_file"])
-    return scd2_history(v, [key], tracked, existing)
+    return scd2_history(v, [key], tracked, existing, done)
 
 
 def attribute_changes(history: DataFrame, key: str, tracked: list[str]) -> DataFrame:

@@ -36,3 +36,12 @@ def test_high_water_mark_reaches_the_scan(spark, sf0001):
 def test_reports_read_only_needed_columns(spark, sf0001):
     plan = mart.holiday_impact(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "_loaded_at" not in plan and "markdown1" not in plan
+
+
+def test_a_resumed_history_reads_new_files_only(spark, sf0001):
+    from martkit.plans import commerce as C
+    rows = commerce.accepted(spark, sf0001, "customers")
+    first = C.type2_history(rows.where(F.col("_arrived_at") < F.lit("2023-06-01").cast("timestamp")), "customer_id", C.CUSTOMER_TRACKED)
+    first = spark.createDataFrame(first.collect(), first.schema)
+    plan = C.type2_history(rows, "customer_id", C.CUSTOMER_TRACKED, first)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(_arrived_at,2023-05" in plan
