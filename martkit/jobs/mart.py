@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.keys import surrogate_key
 from martkit.operators import quality
 from martkit.operators.merge import MergeConflictError, latest_per_key
 from martkit.operators.tables import publish_view, write_table
@@ -92,43 +93,38 @@ def merge_source_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_store_daily_merges(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of the store dimension merge re-run after every daily sales batch.
-
-    Batches are calendar days of ``_loaded_at``; after day d the fresh build
-    holds every (store, dept) pair loaded up to d. One row per day: pairs in the
-    source, keys inserted, keys updated, and whether the merge was refused
-    because the source repeats a key (a store with several profiles). Profiles
-    are the same for every batch, so once a repeated key has appeared every
-    later merge is refused and the stored dimension stays as it was.
+    """Merge the store dimension again after every daily sales batch, and return the merge log.
+
+    A batch is a calendar day of ``_loaded_at``; its merge source has every (store, dept)
+    pair loaded up to that day. Each run merges into the dimension stored by the run
+    before and stores the result as its own partition. Keys that a source repeats (a
+    store with several profiles) go to table ``dim_store_repeated_keys`` and count once.
     """
     s, p, _ = _inputs(spark, folder)
-    return _daily_merge_log(s, p)
-
-
-def _daily_merge_log(s: DataFrame, p: DataFrame) -> DataFrame:
     day = F.to_date("_loaded_at")
-    first_seen = s.groupBy("store", "dept").agg(F.min(day).alias("first_day"))
-    profiles = mart.stage_stores(p).groupBy("store").agg(F.count(F.lit(1)).alias("profiles"))
-    keys = first_seen.join(profiles, "store", "left").select(
-        "first_day", F.coalesce(F.col("profiles"), F.lit(1)).alias("rows_per_key"))
-    per_day = keys.groupBy("first_day").agg(
-        F.count(F.lit(1)).alias("new_keys"), F.sum("rows_per_key").alias("new_rows"),
-        F.count_if(F.col("rows_per_key") > 1).alias("new_dups"))
-    days = s.select(day.alias("batch_date")).distinct()
-    j = days.join(per_day, days["batch_date"] == per_day["first_day"], "left").fillna(
-        0, ["new_keys", "new_rows", "new_dups"])
-    # one row per load day: the running totals need only this small table
-    w = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
-    j = j.select("batch_date", "new_keys",
-                 F.sum("new_keys").over(w).alias("keys_so_far"),
-                 F.sum("new_rows").over(w).alias("source_rows"),
-                 F.sum("new_dups").over(w).alias("duplicate_keys"))
-    refused = F.col("duplicate_keys") > 0
-    return j.select(
-        "batch_date", F.col("source_rows").cast("bigint"),
-        F.when(refused, 0).otherwise(F.col("new_keys")).cast("bigint").alias("inserted"),
-        F.when(refused, 0).otherwise(F.col("keys_so_far") - F.col("new_keys")).cast("bigint").alias("updated"),
-        refused.alias("refused"), F.col("duplicate_keys").cast("bigint"))
+    first = write_table(s.groupBy("store", "dept").agg(F.min(day).alias("first_day")), new_work_dir(spark, "store_pairs"))
+    days = [r[0] for r in s.select(day.alias("d")).distinct().where("d is not null").orderBy("d").collect()]
+    # attributes come from the same profiles in every run, so they are looked up once
+    keyed = first.select(surrogate_key("store", "dept").alias("store_key"), "first_day")
+    single = write_table(mart.one_profile_each(mart.dim_store_of(first.select("store", "dept"), p)).join(keyed, "store_key"),
+                         new_work_dir(spark, "store_rows"))
+    root, target = new_work_dir(spark, "dim_store_runs"), None
+    for d in days:
+        now = dt.datetime(d.year, d.month, d.day)
+        source = single.where(F.col("first_day") <= F.lit(d))
+        target = write_table(mart.merge_dim_store(target, source, now, check=False), f"{root}/load_day={d}", "dim_store")
+    # what each source held as built: a row counts from the day its pair first sold
+    built = first.join(mart.stage_stores(p).groupBy("store").agg(F.count("*").alias("profiles")), "store", "left").select(
+        surrogate_key("store", "dept").alias("store_key"), F.coalesce("profiles", F.lit(1)).alias("source_rows"),
+        F.explode(F.filter(F.lit(days).cast("array<date>"), lambda d: d >= F.col("first_day"))).alias("load_day"))
+    write_table(built.where("source_rows > 1"), new_work_dir(spark, "repeated_keys"), "dim_store_repeated_keys")
+    sources = built.groupBy("load_day").agg(F.sum("source_rows").alias("source_rows"), F.count_if(F.col("source_rows") > 1).alias("repeated_keys"))
+    new = F.to_date("created_at") == F.col("load_day")
+    runs = spark.read.parquet(root).withColumn("load_day", F.col("load_day").cast("date")).groupBy("load_day").agg(
+        F.count_if(new).alias("inserted"), F.count_if(~new & (F.to_date("updated_at") == F.col("load_day"))).alias("updated"),
+        F.count("*").alias("total_rows"))
+    return write_table(sources.join(runs, "load_day").select("load_day", "source_rows", "repeated_keys", "inserted", "updated", "total_rows"),
+                       new_work_dir(spark, "merge_log"), "dim_store_merge_log")
 
 
 def _write_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:

@@ -113,7 +113,11 @@ def build_dim_store(sales: DataFrame, stores: DataFrame, now=None) -> DataFrame:
     the profiles: an unknown store gets NULL attributes, a store profiled twice
     gives two rows, a profiled store without sales is absent.
     """
-    pairs = stage_sales(sales).select("store", "dept").distinct()
+    return dim_store_of(stage_sales(sales).select("store", "dept").distinct(), stores, now)
+
+
+def dim_store_of(pairs: DataFrame, stores: DataFrame, now=None) -> DataFrame:
+    """Dimension rows of distinct (store, dept) pairs."""
     joined = pairs.join(stage_stores(stores), "store", "left")
     now_c = D.now_column(now)
     return joined.select(
@@ -127,15 +131,16 @@ def one_profile_each(dim: DataFrame) -> DataFrame:
     return latest_per_key(dim, ["store_key"], ["store_size", "store_type"])
 
 
-def merge_dim_store(target: DataFrame | None, source: DataFrame, now=None) -> DataFrame:
+def merge_dim_store(target: DataFrame | None, source: DataFrame, now=None, check: bool = True) -> DataFrame:
     """Type 1 merge of a fresh build into the dimension on ``store_key``.
 
     Matches take the new type and size (even NULL), keep ``created_at`` and
     get ``updated_at = now``; new keys are inserted; nothing is deleted. A
-    source that repeats a key is refused with ``MergeConflictError``.
+    source that repeats a key is refused with ``MergeConflictError``; ``check`` may be
+    off for a source that cannot repeat one.
     """
     return scd1_merge(target, source.select(*DIM_STORE_COLUMNS), ["store_key"],
-                      update_columns=["store_type", "store_size"], now=now)
+                      update_columns=["store_type", "store_size"], now=now, check_duplicates=check)
 
 
 # ---------------------------------------------------------------- sales fact

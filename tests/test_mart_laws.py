@@ -91,28 +91,18 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
 
 
-def test_daily_merges_log_equals_day_by_day_merges(spark, sf0001):
-    from martkit.operators.merge import MergeConflictError
+def test_daily_dimension_merges_are_logged_and_stored(spark, sf0001):
     sales, stores = tables.sales(spark, sf0001), tables.store_profiles(spark, sf0001)
-    days = sorted(r[0] for r in sales.select(F.to_date("_loaded_at")).distinct().collect())[:8]
-    # a store profiled twice from the first day on, so refusals are exercised
-    twice = stores.unionByName(stores.limit(1))
-    for profiles in (stores, twice):
-        target, expected = None, []
-        for i, d in enumerate(days):
-            now = dt.datetime(2024, 1, 1) + dt.timedelta(days=i)
-            source = mart.build_dim_store(sales.where(F.to_date("_loaded_at") <= F.lit(d)), profiles, now)
-            n = source.count()
-            try:
-                merged = mart.merge_dim_store(target, source, now)
-                rows = merged.collect()
-                before = set() if target is None else {r.store_key for r in target.collect()}
-                src_keys = {r.store_key for r in source.collect()}
-                expected.append((d, n, len(src_keys - before), len(src_keys & before), False))
-                target = spark.createDataFrame(rows, merged.schema)
-            except MergeConflictError:
-                expected.append((d, n, 0, 0, True))
-        from martkit.jobs.mart import _daily_merge_log
-        log = _daily_merge_log(sales.where(F.to_date("_loaded_at") <= F.lit(days[-1])), profiles)
-        got = sorted((r.batch_date, r.source_rows, r.inserted, r.updated, r.refused) for r in log.collect())
-        assert got == expected
+    log = sorted(map(tuple, jobs.dim_store_daily_merges(spark, sf0001).collect()))
+    pairs, profiles = {}, {}
+    for store, dept, day in sales.select("store", "dept", F.to_date("_loaded_at")).distinct().collect():
+        pairs[store, dept] = min(day, pairs.get((store, dept), day))
+    for r in stores.collect():
+        profiles[r.store] = profiles.get(r.store, 0) + 1
+    days, before = sorted(r[0] for r in sales.select(F.to_date("_loaded_at")).distinct().collect()), 0
+    for d, row in zip(days, log, strict=True):
+        known = [max(1, profiles.get(store, 0)) for (store, _), first in pairs.items() if first <= d]
+        assert row == (d, sum(known), sum(n > 1 for n in known), len(known) - before, before, len(known))
+        before = len(known)
+    stored = spark.table("dim_store")
+    assert stored.count() == stored.select("store_id", "dept_id").distinct().count() == len(pairs)
