@@ -97,7 +97,7 @@ def ingest_status(spark: SparkSession, folder: str, as_of: dt.datetime = STATUS_
     parts = []
     for e in L.ENTITIES:
         conv = L.convert(_landed(spark, folder, e), e, keep=("_arrived_at",))
-        ok = F.col("_reject_field").isNull()
+        ok = F.col("_fault").isNull()
         parts.append(conv.groupBy("_file").agg(
             F.min("_arrived_at").alias("arrived_at"), F.count_if(ok).alias("ok"),
             F.count_if(~ok).alias("bad")).withColumn("entity", F.lit(e)))

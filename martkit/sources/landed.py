@@ -8,8 +8,8 @@ file order and the reason (``length`` or ``format``). Accepted rows are stamped
 with ``_loaded_at``. Nothing is de-duplicated: repeated rows, repeated keys and
 NULL keys are all appended, exactly like a bulk copy into a raw table.
 
-The conversion is a single projection; accepted and rejected rows are two
-filters over it.
+Fields are cleaned, converted and judged in three projections, one after the other;
+accepted and rejected rows are two selections from the last.
 """
 
 from __future__ import annotations
@@ -113,67 +113,65 @@ def _convert(f: Field, t: Column) -> Column:
     raise ValueError(f.kind)
 
 
-def convert(landed: DataFrame, entity: str, now=None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed fields plus ``_file``, ``_loaded_at`` and the rejection columns.
+def convert(landed: DataFrame, entity: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``_file``, the typed fields in ``_row``, and ``_fault``.
 
-    ``_reject_field`` is NULL for accepted rows; otherwise it names the first
-    failing field and ``_reject_reason``/``_reject_value`` say why and what.
+    ``_fault`` is NULL for accepted rows; otherwise it names the first failing field, the
+    reason and the text that failed.
     """
     fields = ENTITIES[entity]
-    cleaned = {f.name: parsing.clean(F.col(f.name).cast("string")) for f in fields}
-    typed = {f.name: _convert(f, cleaned[f.name]) for f in fields}
-    reasons = []
-    for f in fields:
-        c, v = cleaned[f.name], typed[f.name]
-        too_long = F.char_length(c) > f.limit if f.limit is not None else F.lit(False)
-        bad = c.isNotNull() & v.isNull() if f.kind != "text" else F.lit(False)
-        reasons.append((f, F.when(too_long, F.lit("length")).when(bad, F.lit("format"))))
-    first_field = F.coalesce(*[F.when(r.isNotNull(), F.lit(f.name)) for f, r in reasons])
-    first_reason = F.coalesce(*[r for _, r in reasons])
-    first_value = F.coalesce(*[F.when(r.isNotNull(), F.trim(F.col(f.name).cast("string")))
-                               for f, r in reasons])
-    return landed.select(
-        *[typed[f.name].cast(f.spark_type).alias(f.name) for f in fields],
-        F.col("_file"),
-        now_column(now).alias("_loaded_at"),
-        cleaned[fields[0].name].alias("_record_id"),
-        first_field.alias("_reject_field"),
-        first_reason.alias("_reject_reason"),
-        first_value.alias("_reject_value"),
-        *keep,
-    )
-
-
-def accepted(converted: DataFrame, entity: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rows that load: the typed columns, ``_file`` and ``_loaded_at`` (and ``keep``)."""
-    names = [f.name for f in ENTITIES[entity]]
-    return converted.where(F.col("_reject_field").isNull()).select(*names, "_file", "_loaded_at", *keep)
+    carried = ["_file", *keep]
+    # each step reads the columns of the one before, so a field is cleaned and converted once
+    cleaned = landed.select(*carried, *[parsing.clean(F.col(f.name).cast("string")).alias(f"_{f.name}") for f in fields])
+    typed = cleaned.select("*", *[_convert(f, F.col(f"_{f.name}")).cast(f.spark_type).alias(f.name) for f in fields])
+    fault = F.coalesce(*[_fault(f) for f in fields])
+    return typed.select(*carried, F.struct(*[f.name for f in fields]).alias("_row"), fault.alias("_fault"),
+                        F.col(f"_{fields[0].name}").alias("_record_id"))
+
+
+def _fault(f: Field) -> Column:
+    """What is wrong with a converted field: its name, the reason and the text; NULL if nothing is."""
+    text = F.col(f"_{f.name}")
+    reason = F.when(text.isNotNull() & F.col(f.name).isNull(), "format") if f.kind != "text" else F.lit(None).cast("string")
+    if f.limit is not None:
+        reason = F.when(F.char_length(text) > f.limit, "length").otherwise(reason)
+    return F.when(reason.isNotNull(), F.struct(F.lit(f.name).alias("field"), reason.alias("reason"), text.alias("value")))
+
+
+def accepted(converted: DataFrame, entity: str, now=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that load: the typed columns, ``_file`` and ``_loaded_at`` (and ``keep``).
+
+    A generator leaves out the rejected rows: the optimizer would move a filter below the
+    conversion and convert every field a second time.
+    """
+    row = F.when(F.col("_fault").isNull(), F.array("_row"))
+    return converted.select("_file", *keep, F.inline(row)).select(
+        *[f.name for f in ENTITIES[entity]], "_file", now_column(now).alias("_loaded_at"), *keep)
 
 
 def rejected(converted: DataFrame, entity: str) -> DataFrame:
     """Quarantine rows: entity, record id, first failing field, reason, value, file."""
-    return converted.where(F.col("_reject_field").isNotNull()).select(
-        F.lit(entity).alias("entity"), F.col("_record_id").alias("record_id"),
-        F.col("_reject_field").alias("field"), F.col("_reject_reason").alias("reason"),
-        F.col("_reject_value").alias("value"), F.col("_file"))
+    fault = F.when(F.col("_fault").isNotNull(), F.array("_fault"))
+    return converted.select("_record_id", "_file", F.inline(fault)).select(
+        F.lit(entity).alias("entity"), F.col("_record_id").alias("record_id"), "field", "reason", "value", "_file")
 
 
 def load(landed: DataFrame, entity: str, now=None, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) rows of one landed entity; ``keep`` passes landed columns through."""
-    conv = convert(landed, entity, now, keep)
-    return accepted(conv, entity, keep), rejected(conv, entity)
+    conv = convert(landed, entity, keep)
+    return accepted(conv, entity, now, keep), rejected(conv, entity)
 
 
 def write_load(landed: DataFrame, entity: str, raw_path: str, quarantine_path: str,
                now=None) -> tuple[DataFrame, DataFrame]:
     """Append accepted rows to the raw table and rejected rows to the quarantine.
 
-    Two filtered passes over the input: the conversion is a cheap projection
-    inside generated code and the Parquet scan is columnar, so reading the
-    input twice costs less than writing it to a staging table and copying it,
-    and each output is written exactly once.
+    Two passes over the input: the conversion runs inside generated code and the
+    Parquet scan is columnar, so reading the input twice costs less than writing it to a
+    staging table and copying it, and each output is written exactly once.
     """
     spark = landed.sparkSession
-    accepted(convert(landed, entity, now), entity).write.mode("append").parquet(raw_path)
-    rejected(convert(landed, entity), entity).write.mode("append").parquet(quarantine_path)
+    loaded, refused = load(landed, entity, now)
+    loaded.write.mode("append").parquet(raw_path)
+    refused.write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(raw_path), spark.read.schema(REJECTED_SCHEMA).parquet(quarantine_path)

@@ -52,17 +52,17 @@ def test_conversion_edge_cases(spark):
         if f.name not in df.columns:
             df = df.withColumn(f.name, F.lit(None).cast("string"))
     df = df.withColumn("_file", F.lit("f.csv"))
-    conv = {r["product_id"]: r for r in L.convert(df, "products").collect()}
-    assert conv["1"]["_reject_field"] is None and conv["1"]["is_active"] is True
-    assert str(conv["1"]["unit_price"]) == "1.50" and conv["1"]["supplier_id"] is None
-    assert conv["2"]["_reject_field"] is None and conv["2"]["is_active"] is False
-    assert conv["2"]["created_at"].microsecond == 123000
-    assert (conv["3"]["_reject_field"], conv["3"]["_reject_reason"]) == ("unit_price", "format")
-    assert (conv["4"]["_reject_field"], conv["4"]["_reject_reason"]) == ("unit_price", "format")
-    assert (conv["5"]["_reject_field"], conv["5"]["_reject_reason"]) == ("created_at", "format")
-    assert (conv["6"]["_reject_field"], conv["6"]["_reject_reason"]) == ("created_at", "format")
-    assert (conv["7"]["_reject_field"], conv["7"]["_reject_reason"]) == ("supplier_id", "length")
-    assert conv["7"]["_reject_value"] == "x" * 51
+    conv = {r["_record_id"]: r for r in L.convert(df, "products").collect()}
+    assert conv["1"]["_fault"] is None and conv["1"]["_row"]["is_active"] is True
+    assert str(conv["1"]["_row"]["unit_price"]) == "1.50" and conv["1"]["_row"]["supplier_id"] is None
+    assert conv["2"]["_fault"] is None and conv["2"]["_row"]["is_active"] is False
+    assert conv["2"]["_row"]["created_at"].microsecond == 123000
+    assert conv["3"]["_fault"][:2] == ("unit_price", "format")
+    assert conv["4"]["_fault"][:2] == ("unit_price", "format")
+    assert conv["5"]["_fault"][:2] == ("created_at", "format")
+    assert conv["6"]["_fault"][:2] == ("created_at", "format")
+    assert conv["7"]["_fault"][:2] == ("supplier_id", "length")
+    assert conv["7"]["_fault"]["value"] == "x" * 51
 
 
 def test_lines_of_resent_files_are_marked(spark, sf001):
