@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.functions.dates import ts_literal
-from martkit.operators import history
-from martkit.operators.tables import write_table
+from martkit.jobs.ingest import load_entity
+from martkit.operators import history, partitions, quality
+from martkit.operators.tables import read_if_exists, write_table
 from martkit.plans import commerce as C
 from martkit.session import configure, new_work_dir
 from martkit.sources import landed as L
@@ -47,18 +50,46 @@ def _customer_history(spark, folder) -> DataFrame:
 
 # ---------------------------------------------------------------- orders
 
-def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge loaded order versions into the orders table, created on the first run.
+def merge_orders_run(spark: SparkSession, root: str, versions: DataFrame) -> DataFrame:
+    """One run: merge order versions into the orders table below ``root``, stored by order month.
+
+    Only the months in which an order is added, changed or moved are written again.
+    ``month_rewritten`` marks their rows; the first run creates the table and marks none.
+    """
+    schema = T.StructType([*L.typed_schema("orders").fields, T.StructField("_file", T.StringType()),
+                           T.StructField("order_month", T.DateType())])
+    if read_if_exists(spark, f"{root}/replaced") is None:
+        rows = write_table(C.upsert_orders(None, versions).withColumn("order_month", C.order_month()), new_work_dir(spark, "orders"))
+        months = [r[0] for r in rows.select("order_month").distinct().collect()]
+        partitions.replace_partitions(rows, "order_month", months, root)
+        run = None
+    else:
+        stored = partitions.read_partitions(spark, root, "order_month", schema).drop("run")
+        changed = write_table(C.changed_orders(stored, versions), new_work_dir(spark, "changed_orders"))
+        months = [r[0] for r in changed.select("order_month").union(changed.where("was_stored").select("old_month")).distinct().collect()]
+        kept = stored.where(partitions.is_one_of(F.col("order_month"), months)).join(changed.select("order_id"), "order_id", "left_anti")
+        run = partitions.replace_partitions(kept.unionByName(changed.select(*schema.names)), "order_month", months, root)
+    merged = partitions.read_partitions(spark, root, "order_month", schema)
+    return merged.withColumn("month_rewritten", F.col("run").eqNullSafe(F.lit(run).cast("string"))).select(
+        *C.ORDER_FIELDS, "order_month", "month_rewritten")
+
+
+def orders_by_touched_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge loaded order versions into the orders table, rewriting only the months they touch.
 
     The first run merges the files that arrived before the cut-off, the second
     all later files into the stored table.
     """
-    rows = accepted(spark, folder, "orders")
-    first = write_table(C.upsert_orders(None, _before(rows, SNAPSHOT_CUTOFF)), new_work_dir(spark, "orders"))
-    later = rows.where((F.col("_arrived_at") >= F.lit(
-        SNAPSHOT_CUTOFF.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")))
-    merged = write_table(C.upsert_orders(first, later), new_work_dir(spark, "orders"), "orders")
-    return merged.select(*C.ORDER_FIELDS)
+    rows, root = accepted(spark, folder, "orders"), new_work_dir(spark, "orders")
+    merge_orders_run(spark, root, _before(rows, SNAPSHOT_CUTOFF))
+    out = merge_orders_run(spark, root, rows.where(F.col("_arrived_at") >= ts_literal(SNAPSHOT_CUTOFF)))
+    out.select(*C.ORDER_FIELDS).createOrReplaceTempView("orders")
+    return out
+
+
+def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge loaded order versions into the orders table in two runs: each order's latest state."""
+    return orders_by_touched_month(spark, folder).select(*C.ORDER_FIELDS)
 
 
 def order_revenue_by_store_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,14 +135,15 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def order_line_price_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line priced against the list price valid at its time."""
     lines = C.order_lines(accepted(spark, folder, "order_items"))
-    history = C.type2_history(accepted(spark, folder, "products"), "product_id", C.PRODUCT_TRACKED)
-    return C.order_line_price_check(lines, history)
+    prices = C.type2_history(accepted(spark, folder, "products"), "product_id", C.PRODUCT_TRACKED)
+    return C.order_line_price_check(lines, write_table(prices, new_work_dir(spark, "price_history")))
 
 
 def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the order-line fact with each line's customer version at order time."""
     lines = C.order_lines(accepted(spark, folder, "order_items"), require_time=False)
-    fact = C.build_order_fact(lines, _current_orders(spark, folder), _customer_history(spark, folder))
+    versions = write_table(_customer_history(spark, folder), new_work_dir(spark, "customer_history"))
+    fact = C.build_order_fact(lines, _current_orders(spark, folder), versions)
     return write_table(fact, new_work_dir(spark, "order_fact"), "order_fact")
 
 
@@ -226,3 +258,32 @@ def scd1_merge_products(spark: SparkSession, folder: str) -> DataFrame:
 def store_profile_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Stores whose profile and current landed record disagree, or that one side lacks."""
     return C.store_profile_mismatches(tables.store_profiles(spark, folder), accepted(spark, folder, "stores"))
+
+
+# The id of each table that the order run writes, and the ids that must occur in another table.
+TABLE_IDS = {"raw_customers": "customer_id", "raw_products": "product_id", "raw_stores": "store_id", "raw_orders": "order_id",
+             "raw_order_items": "order_item_id", "raw_suppliers": "supplier_id", "customer_history": "customer_id",
+             "store_history": "store_id", "product_history": "product_id", "orders": "order_id", "order_fact": "order_item_id"}
+TABLE_PARENTS = [("orders", "customer_id", "customer_history"), ("orders", "store_id", "store_history"),
+                 ("order_fact", "order_id", "orders"), ("order_fact", "product_id", "product_history"),
+                 ("raw_products", "supplier_id", "raw_suppliers")]
+
+
+def order_mart_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole order side on empty targets; returns the report on its tables' keys.
+
+    Loads the six landed entities (rejected rows go to quarantine), stores the three histories,
+    the orders and the order-line fact, then counts rows, missing and repeated ids, and ids
+    without a parent. Failed checks are reported, not raised.
+    """
+    raw = new_work_dir(spark, "raw")
+    made = {f"raw_{e}": load_entity(spark, folder, e, raw)[0] for e in L.ENTITIES}
+    made |= {"customer_history": scd2_customers(spark, folder), "store_history": scd2_stores(spark, folder),
+             "product_history": product_price_history(spark, folder), "orders": upsert_orders(spark, folder)}
+    lines = C.order_lines(made["raw_order_items"], require_time=False)
+    made["order_fact"] = write_table(C.build_order_fact(lines, made["orders"], made["customer_history"]), new_work_dir(spark, "order_fact"))
+    for name, rows in made.items():
+        rows.createOrReplaceTempView(name)
+    report = [quality.key_counts(made[t], t, key, F.col("is_current") if t.endswith("_history") else None) for t, key in TABLE_IDS.items()]
+    report += [quality.orphan_count(made[t], t, key, made[parent]) for t, key, parent in TABLE_PARENTS]
+    return write_table(reduce(DataFrame.unionByName, report), new_work_dir(spark, "key_report"), "order_mart_report")

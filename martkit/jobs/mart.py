@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.dates import ts_literal
 from martkit.functions.keys import surrogate_key
 from martkit.operators import quality
 from martkit.operators.merge import MergeConflictError, latest_per_key
@@ -75,14 +76,16 @@ def merge_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """
     s, p, _ = _inputs(spark, folder)
     target = write_table(mart.build_dim_store(_loaded_before(s), p, T0), new_work_dir(spark, "dim_store"))
-    source = mart.build_dim_store(s, p, T1)
+    return write_table(_merged_dim_store(target, mart.build_dim_store(s, p, T1), T1), new_work_dir(spark, "dim_store"), "dim_store")
+
+
+def _merged_dim_store(target: DataFrame, source: DataFrame, now: dt.datetime) -> DataFrame:
     try:
-        merged = mart.merge_dim_store(target, source, T1)
+        return mart.merge_dim_store(target, source, now)
     except MergeConflictError as conflict:
-        write_table(conflict.refused, new_work_dir(spark, "refused_keys"), "dim_store_refused_keys")
+        write_table(conflict.refused, new_work_dir(source.sparkSession, "refused_keys"), "dim_store_refused_keys")
         log.warning("%s; merging one row for each key", conflict)
-        merged = mart.merge_dim_store(mart.one_profile_each(target), mart.one_profile_each(source), T1)
-    return write_table(merged, new_work_dir(spark, "dim_store"), "dim_store")
+        return mart.merge_dim_store(mart.one_profile_each(target), mart.one_profile_each(source), now)
 
 
 def merge_source_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,6 +226,62 @@ def daily_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     return fact
 
 
+def _daily_run(spark: SparkSession, root: str, inputs: tuple, run_id: str, now: dt.datetime, dim_store: DataFrame | None):
+    """One daily run over the tables stored below ``root``; returns its report and the new store dimension."""
+    s, p, i = inputs
+    stg_s = publish_view(mart.stage_sales(s), "stg_dept_sales_weekly")
+    stg_p = publish_view(mart.stage_stores(p), "stg_store_profiles")
+    stg_i = publish_view(mart.stage_indicators(i), "stg_store_indicators")
+    dim_date = write_table(mart.build_dim_date(spark, now=now), f"{root}/{run_id}/dim_date", "dim_date")
+    source = mart.build_dim_store(stg_s, p, now)
+    merged = source.withColumn("run_id", F.lit(run_id)) if dim_store is None else _merged_dim_store(dim_store, source, now)
+    written = F.col("updated_at") == ts_literal(now)
+    merged = write_table(merged.withColumn("run_id", F.when(written, run_id).otherwise(F.col("run_id"))),
+                         f"{root}/{run_id}/dim_store", "dim_store")
+    fact = mart.load_sales_fact_incremental(spark, stg_s, stg_i, f"{root}/sales_fact", now, run_id)
+    fact.createOrReplaceTempView("sales_fact")
+    new = F.col("created_at") == ts_literal(now)
+    counts = [rows.select(F.lit(name).alias("name"), new.alias("new"), (changed & ~new).alias("changed")).groupBy("name").agg(
+        F.count_if("new").alias("inserted"), F.count_if("changed").alias("updated"), F.count("*").alias("total"))
+        for name, rows, changed in (("dim_store", merged, written), ("sales_fact", fact, F.lit(False)))]
+    sizes = spark.createDataFrame([("dim_store",), ("sales_fact",)], "name string").join(
+        reduce(DataFrame.unionByName, counts), "name", "left").na.fill(0).unpivot("name", ["inserted", "updated", "total"], "measure", "rows")
+    tests = quality.run_tests(conflicts.mart_tests(s, p, i, dim_date, merged, fact, staged=(stg_s, stg_p, stg_i)))
+    report = sizes.unionByName(tests.select(F.col("test_name").alias("name"), F.lit("failures").alias("measure"), F.col("failures").alias("rows")))
+    return write_table(report.select(F.lit(run_id).alias("run_id"), "name", "measure", F.col("rows").cast("bigint").alias("rows")),
+                       f"{root}/{run_id}/report"), merged
+
+
+def daily_mart_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Two daily runs over stored tables, and what each inserted, updated and found failing.
+
+    The first run creates the tables from the sales loaded before the cut-off. The second sees all
+    sales: it merges the store dimension and appends the weeks newer than the stored fact. Rows
+    carry the time and the id of the run that wrote them. Failing tests are reported, not raised.
+    """
+    s, p, i = _inputs(spark, folder)
+    root = new_work_dir(spark, "daily_runs")
+    first, dim_store = _daily_run(spark, root, (_loaded_before(s), p, i), "run-1", T0, None)
+    second, _ = _daily_run(spark, root, (s, p, i), "run-2", T1, dim_store)
+    return first.unionByName(second)
+
+
+def repair_late_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring late rows and corrections into the sales fact by rebuilding only the weeks they belong to.
+
+    The fact is first built from the sales loaded before the cut-off. A week is rebuilt if any of
+    its rows was loaded since.
+    """
+    s, _, i = _inputs(spark, folder)
+    root = new_work_dir(spark, "sales_fact_weeks")
+
+    def weeks(rows):
+        return [r[0] for r in rows.select("date").distinct().collect()]
+
+    mart.rebuild_weeks(spark, _loaded_before(s), i, weeks(_loaded_before(s)), root, T0)
+    return mart.rebuild_weeks(spark, s, i, weeks(s.where(F.col("_loaded_at") >= ts_literal(CUTOFF))), root, T1)
+
+
 # ---------------------------------------------------------------- diagnostics
 
 def sales_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "test_name string, kind string, table_name string, column_name string, failures bigint"
@@ -107,3 +107,24 @@ def failing_rows(t: DataTest) -> DataFrame:
         dup = unique_failures(t.table, t.column_name).select(t.column_name)
         return t.table.join(dup, t.column_name, "left_semi")
     return relationship_failures(t.table, t.column_name, t.parent, t.parent_column)
+
+
+def key_counts(rows: DataFrame, table: str, key: str, among: Column | None = None) -> DataFrame:
+    """Rows, NULL keys and repeated keys of a table, one line for each measure.
+
+    Only rows that satisfy ``among`` can repeat a key. Rows are counted per key first, so a
+    hot key costs no more than any other.
+    """
+    per_key = rows.groupBy(key).agg(F.count("*").alias("n"), (F.count("*") if among is None else F.count_if(among)).alias("held"))
+    counts = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+                         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("null"),
+                         F.count_if(F.col(key).isNotNull() & (F.col("held") > 1)).alias("repeated"))
+    return counts.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*").unpivot(
+        ["table_name", "column_name"], ["total", "null", "repeated"], "measure", "rows")
+
+
+def orphan_count(rows: DataFrame, table: str, key: str, parent: DataFrame) -> DataFrame:
+    """Rows whose non-NULL ``key`` does not occur in ``parent``, as one line like those of ``key_counts``."""
+    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    return per_key.join(parent.select(key), key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).select(
+        F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit("orphans").alias("measure"), "rows")

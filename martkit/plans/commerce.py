@@ -58,6 +58,28 @@ def upsert_orders(target: DataFrame | None, versions: DataFrame) -> DataFrame:
     return latest_versions(rows, "order_id", ORDER_FIELDS)
 
 
+def order_month() -> Column:
+    """First day of the order's month; NULL without an order date."""
+    return F.trunc("order_date", "month").alias("order_month")
+
+
+def changed_orders(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Orders that new versions add or change, as they are afterwards.
+
+    ``old_month`` is the month that holds the order so far, and ``was_stored`` tells whether any
+    does. Versions that lose to the stored one, or equal it in all fields, change nothing.
+    """
+    def ranked(rows, name):
+        return rows.select(F.col("order_id").alias(f"{name}_id"), F.struct("updated_at", "_file", F.struct(*ORDER_FIELDS).alias("row")).alias(name))
+
+    fresh = latest_versions(versions, "order_id", ORDER_FIELDS)
+    both = ranked(fresh, "new").join(ranked(stored, "old"), F.col("new_id") == F.col("old_id"), "left").withColumn(
+        "last", F.greatest("new", "old"))
+    changed = both.where(F.col("old").isNull() | ~F.col("last.row").eqNullSafe(F.col("old.row")))
+    return changed.select("last.row.*", "last._file", F.col("old").isNotNull().alias("was_stored"),
+                          F.trunc("old.row.order_date", "month").alias("old_month")).withColumn("order_month", order_month())
+
+
 def _status() -> Column:
     return F.lower(F.trim(F.col("order_status")))
 
@@ -160,12 +182,15 @@ def valid_version(rows: DataFrame, key: str, at: str, history: DataFrame, take:
     """Each row with the ``take`` columns of the history version valid at ``rows[at]``.
 
     An equi-join on the key with the interval test ``valid_from <= at <
-    valid_to`` as a join condition: a key has few versions, so the join stays
-    an equi-join and adaptive execution splits a hot key on the row side.
+    valid_to`` as a join condition; a key has few versions. Adaptive execution splits a hot
+    key on the row side if ``history`` is a stored table, whose rows are shuffled for this join
+    alone. Rows without a key match nothing and are spread over all tasks.
     """
     h = history.select(F.col(key).alias("_hk"), F.col("valid_from").alias("_vf"),
                        F.col("valid_to").alias("_vt"), *[F.col(c).alias(f"_h_{c}") for c in take])
-    cond = (F.col(key) == F.col("_hk")) & (F.col("_vf") <= F.col(at)) & (F.col(at) < F.col("_vt"))
+    spread = F.coalesce(F.col(key), F.concat(F.lit("no key "), F.xxhash64(*rows.columns).cast("string")))
+    cond = ((spread == F.col("_hk")) & F.col(key).isNotNull()
+            & (F.col("_vf") <= F.col(at)) & (F.col(at) < F.col("_vt")))
     j = rows.join(h, cond, "left")
     return j.select(*rows.columns, *[F.col(f"_h_{c}").alias(c) for c in take])
 

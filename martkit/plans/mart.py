@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from martkit.functions import dates as D
 from martkit.functions.keys import surrogate_key
 from martkit.operators.merge import high_water_mark, latest_per_key, scd1_merge
+from martkit.operators.partitions import is_one_of, read_partitions, replace_partitions
 from martkit.operators.tables import append_table, read_if_exists
 
 # Default calendar: every day from the start up to, not including, the end.
@@ -200,24 +201,36 @@ def fact_high_water_mark(target: DataFrame | None, partition: str = FACT_PARTITI
 
 
 def load_sales_fact_incremental(spark: SparkSession, sales: DataFrame, indicators: DataFrame,
-                                target_path: str, now=None) -> DataFrame:
+                                target_path: str, now=None, run_id: str | None = None) -> DataFrame:
     """One incremental run: append the rows dated after the fact's newest date.
 
     On the first run (no fact stored yet) the fact is created from all rows,
     NULL dates included. Later runs read the high-water mark from the stored
     fact (its newest year partition only) and append only rows with
     ``date > mark``; the mark becomes a literal filter pushed into the sales
-    scan. A repeated run adds nothing.
+    scan. A repeated run adds nothing. ``run_id``, if given, is stored with the rows.
     """
     target = read_if_exists(spark, target_path)
     if target is None:
         rows = sales
     else:
         rows = sales.where(F.col("date") > F.lit(fact_high_water_mark(target)))
-    write_fact(build_sales_fact(rows, indicators, now), target_path)
+    fact = build_sales_fact(rows, indicators, now)
+    write_fact(fact if run_id is None else fact.withColumn("run_id", F.lit(run_id)), target_path)
     return read_fact(spark, target_path)
 
 
+def rebuild_weeks(spark: SparkSession, sales: DataFrame, indicators: DataFrame, weeks: list, root: str, now=None) -> DataFrame:
+    """Rebuild some weeks of a fact stored by week below ``root``, and return the whole fact.
+
+    ``weeks`` are values of ``date``, None included. Other weeks keep their files, and their
+    sales are not read.
+    """
+    fact = build_sales_fact(sales.where(is_one_of(F.col("date"), weeks)), indicators, now)
+    replace_partitions(fact, "date", weeks, root)
+    return read_partitions(spark, root, "date", fact.schema).select(*FACT_COLUMNS)
+
+
 def full_refresh_sales_fact(spark: SparkSession, sales: DataFrame, indicators: DataFrame,
                             new_path: str, now=None, name: str | None = "sales_fact") -> DataFrame:
     """Rebuild the fact from all sales rows into a new folder and point ``name`` at it.
