@@ -10,6 +10,7 @@ comments are recognised by their tag, role, class or id and never count.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -49,6 +50,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("#page", None, False)
         self.nodes, self.blocks, self.parts, self.link, self.linked = [self.root], [], [], 0, 0
+        self.open = Counter()  # how many elements of each kind are open
         self.feed(html)
         self.close()
         self.end_block()
@@ -69,9 +71,9 @@ class PageTree(HTMLParser):
             return
         self.end_block()
         if self.at.tag == "p":
-            self.at = self.at.parent
+            self.leave()
         while self.at.tag in ENDS_OPEN.get(tag, ()):
-            self.at = self.at.parent
+            self.leave()
         if tag in VOID:
             return
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
@@ -80,6 +82,11 @@ class PageTree(HTMLParser):
                or tag not in ("html", "body", "article", "main") and any(ASIDE_NAME.search(named.get(k, "")) for k in ("class", "id")))
         self.at = Node(tag, self.at, off)
         self.nodes.append(self.at)
+        self.open[tag] += 1
+
+    def leave(self):
+        self.open[self.at.tag] -= 1
+        self.at = self.at.parent
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
@@ -90,11 +97,11 @@ class PageTree(HTMLParser):
         if tag not in BLOCKS:
             return
         self.end_block()
-        node = self.at
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:  # an end tag without a start is ignored
-            self.at = node.parent
+        if not self.open[tag]:  # an end tag without a start is ignored
+            return
+        while self.at.tag != tag:
+            self.leave()
+        self.leave()
 
     def handle_data(self, data):
         self.parts.append(data)
@@ -110,8 +117,9 @@ def main_text(html: str) -> str:
         up.points += prose
         if up.parent:
             up.parent.points += prose / 2
-        while node:
-            node.size, node.links, node = node.size + len(text), node.links + linked, node.parent
+        node.size, node.links = node.size + len(text), node.links + linked
+    for node in reversed(page.nodes[1:]):  # children come after their parents
+        node.parent.size, node.parent.links = node.parent.size + node.size, node.parent.links + node.links
     scored = [n for n in page.nodes if n.size and not n.dropped]
     if not scored:
         return ""
@@ -127,14 +135,10 @@ def main_text(html: str) -> str:
             if prose or n.tag == best.tag and value(n) >= max(10.0, value(best) / 5):
                 chosen.add(id(n))
 
-    def inside(n):
-        while n:
-            if id(n) in chosen:
-                return True
-            n = n.parent
-        return False
-
-    return "\n\n".join(text for node, text, _ in page.blocks if inside(node))
+    for n in page.nodes[1:]:
+        if id(n.parent) in chosen:
+            chosen.add(id(n))
+    return "\n\n".join(text for node, text, _ in page.blocks if id(node) in chosen)
 
 
 def extract(pages: DataFrame, key: str = "page_id", html: str = "html", *carried: str) -> DataFrame:

@@ -174,3 +174,9 @@ def test_section_tokens_add_up_to_the_whole(spark, encoder, odd_rows):
 def test_crossing_tokens_go_where_most_of_them_lies():
     tokens, shared = token_counts.share_out(np.array([0, 2, 6]), np.array([2, 6, 8]), np.array([0, 3, 5, 5, 8]))
     assert tokens.tolist() == [1, 1, 0, 1] and shared.tolist() == [0, 1, 0, 0]
+
+
+def test_deeply_nested_pages_are_read_in_full():
+    # a made-up page whose blocks are never closed
+    page = "<article><p>First words, and more.</p>" + "<div></i></section>" * 30_000 + "<p>Last words, and more.</p>"
+    assert html_text.main_text(page).startswith("First words, and more.")
