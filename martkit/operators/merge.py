@@ -55,16 +55,6 @@ def refuse_duplicate_keys(source: DataFrame, keys: list[str]) -> None:
         raise MergeConflictError(keys, dups)
 
 
-def merge_upsert(target: DataFrame | None, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows whose key is not in the source, plus every source row.
-
-    The first run (no target) creates the table from the source.
-    """
-    if target is None:
-        return source
-    return target.join(source.select(*keys), keys, "left_anti").unionByName(source)
-
-
 def scd1_merge(target: DataFrame | None, source: DataFrame, keys: list[str],
                update_columns: list[str], insert_columns: list[str] | None = None,
                now: dt.datetime | Column | None = None,
