@@ -98,7 +98,10 @@ def read_parquet_files(spark: SparkSession, root: str, entity: str) -> DataFrame
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Path, size and modification time of every file under ``root/landing`` (contents are not read)."""
+    """Path, size and modification time of every file under ``root/landing`` (contents are not read).
+
+    Empty files are left out, as Spark's readers skip them.
+    """
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
           .option("pathGlobFilter", pattern).load(f"{root.rstrip('/')}/landing"))
     return df.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "length",

@@ -174,3 +174,13 @@ def test_a_first_watermark_run_keeps_rows_without_a_mark(spark):
     rows = spark.createDataFrame([(1, None), (2, dt.datetime(2024, 1, 1))], "k int, updated_at timestamp_ntz")
     assert newer_than_target(rows, None, "updated_at").count() == 2
     assert newer_than_target(rows, rows, "updated_at").count() == 0
+
+
+def test_landed_files_are_listed(spark, tmp_path):
+    root = tmp_path / "a b"
+    for name, text in (("landing/orders/2023/01/01/x.csv", "id\n1\n"), ("landing/orders/y.txt", "note"), ("landing/orders/empty.csv", "")):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text)
+    assert {(r["path"], r["length"]) for r in files.list_files(spark, str(root)).collect()} == {
+        ("landing/orders/2023/01/01/x.csv", 5), ("landing/orders/y.txt", 4)}
+    assert files.list_files(spark, str(root), "*.csv").count() == 1
