@@ -7,11 +7,14 @@ then moves on or stays, as a random bit for that step and character says. Two te
 that differ by few edits soon walk in step again, so most of their notes agree.
 
 * A walk starts at every word of every document and of every item. Each of several
-  hash tables compares a random sample of the notes (bit sampling), so a window
-  with few edits meets its item in at least one table. Indexing all words of an item means
-  that any stretch of it with few edits is enough.
-* A match only names a candidate: where in the document the whole item would lie.
-  The exact edit distance of the item to the best fitting passage there decides.
+  hash tables has walks of its own and compares a random sample of their notes (bit
+  sampling), so a few words that survive the edits are enough to meet.
+* How many tables an item needs is measured, not assumed: made-up copies with as many
+  edits as still count are looked up until ``recall`` of them are found. Short items
+  that too few words survive in are also searched from every character.
+* A meeting names a place. One machine word of bits per place compares 64 bytes around
+  it, and where these are near enough, the exact edit distance of the whole item decides.
+* Items of fewer than ``min_chars`` characters are found by exact search between word boundaries.
 * Letter case and kinds of white space are ignored.
 
 Items are broadcast to tasks in blocks of ``items_per_block``, so what is sent stays
@@ -20,6 +23,7 @@ bounded however many items there are.
 
 from __future__ import annotations
 
+import random
 from functools import reduce
 
 import numpy as np
@@ -30,50 +34,41 @@ from pyspark.sql import functions as F
 
 from martkit.llm.text import in_pieces, keep_rows
 
-STEPS = 64
+STEPS = 24
 SAMPLED = 12
-#: Notes in which a window and the place in an item that it met may differ.
-MOST_APART = 32
-TABLES = 4
-#: Items of fewer bytes than a walk has steps have a table of their own, which looks at early steps only.
-SHORT_STEPS = 24
+MOST_TABLES = 32
+#: Bytes that are compared around a meeting, and how far apart such pieces of an item begin.
+PIECE, PIECE_STEP = 64, 32
+#: Edited copies looked up to measure how many tables items of one length need.
+COPIES = 400
 _random = np.random.default_rng(7)
-CODES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) | (_random.integers(0, 2, 256, dtype=np.uint64) << np.uint64(63))
-#: Which steps each table samples; the last table is the one for short items.
-SAMPLES = [sorted(_random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(TABLES)] + [
-    sorted(_random.choice(SHORT_STEPS, SAMPLED, replace=False).tolist())]
+#: For each table the random code of each byte, and which steps it samples.
+CODES = _random.integers(0, 1 << 64, (MOST_TABLES, 256), dtype=np.uint64)
+SAMPLES = [sorted(_random.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(MOST_TABLES)]
 MIX = np.uint64(0x9E3779B97F4A7C15)
+UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
 BITS = 20
 
 
-def walk(code: np.ndarray, starts: np.ndarray, steps: int = STEPS):
-    """Step number, position and note of the walks from all starts.
+def walk_hashes(code: np.ndarray, starts: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the table's sampled notes of the walk from each start, and where the walk ended.
 
-    ``code`` holds the random code of each byte, with at least ``STEPS`` codes after the last start.
+    ``code`` holds the table's code of each byte, with at least ``STEPS`` codes after the last start.
     """
-    at = starts.copy()
-    for step in range(steps):
-        note = code[at]
-        yield step, at, note
-        at += ((note >> np.uint64(step)) & np.uint64(1)).view(np.int64)
+    at, hashes, note = starts.copy(), np.zeros(len(starts), np.uint64), np.empty(len(starts), np.uint64)
+    for step in range(SAMPLES[table][-1] + 1):
+        code.take(at, out=note, mode="clip")
+        if step in SAMPLES[table]:
+            hashes ^= note
+            hashes *= MIX
+        note >>= np.uint64(step)
+        note &= np.uint64(1)
+        at += note.view(np.int64)
+    return hashes, at
 
 
-def walk_hashes(code: np.ndarray, starts: np.ndarray, tables: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each table, the hash of the sampled notes of the walk from each start, and how far it read."""
-    hashes, reach = {t: np.zeros(len(starts), np.uint64) for t in tables}, {}
-    for step, at, note in walk(code, starts, max((SAMPLES[t][-1] + 1 for t in tables), default=0)):
-        for t in tables:
-            if step in SAMPLES[t]:
-                hashes[t] ^= note
-                hashes[t] *= MIX
-                if step == SAMPLES[t][-1]:
-                    reach[t] = at - starts
-    return [(hashes[t], reach[t]) for t in tables]
-
-
-def notes(code: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """All notes of the walk from each start, one row each."""
-    return np.stack([note.astype(np.uint32) for _, _, note in walk(code, starts)], axis=1)
+def _codes(data: np.ndarray, table: int) -> np.ndarray:
+    return CODES[table][np.concatenate([data, np.zeros(STEPS + 1, np.uint8)])]
 
 
 def _plain(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,15 +79,52 @@ def _plain(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where((data >= 9) & (data <= 13), np.uint8(32), data), ends - ends[0]
 
 
-def _word_starts(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Positions after a blank, and of each text's first byte."""
+def _starts(data: np.ndarray, begins: np.ndarray, every: bool) -> np.ndarray:
+    """Where walks start: at each word, or at ``every`` character that is not a blank."""
     word = data != 32
+    if every:
+        return np.flatnonzero(word & (data & 0xC0 != 0x80))
     after = np.ones(len(data), bool)
     after[1:] = ~word[:-1]
     after[begins[begins < len(data)]] = True
     return np.flatnonzero(word & after)
 
 
+def _own_walks(data: np.ndarray, begins: np.ndarray, every: bool, table: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, start and hash of the walks that end inside the text they started in."""
+    starts = _starts(data, begins, every)
+    text = np.searchsorted(begins, starts, "right") - 1
+    hashes, end = walk_hashes(_codes(data, table), starts, table)
+    own = end < begins[text + 1]
+    return text[own], starts[own], hashes[own]
+
+
+def _edited(text: str, edits: int, rng: random.Random) -> str:
+    chars = list(text)
+    for at in sorted(rng.sample(range(len(chars)), edits), reverse=True):
+        chars[at:at + 1] = rng.choice([[], [rng.choice(text)], [chars[at], rng.choice(text)]])
+    return "".join(chars)
+
+
+def tables_needed(texts: list[str], max_edits: float, recall: float) -> tuple[int, bool]:
+    """How many tables find ``recall`` of the texts' copies with ``max_edits`` edits a character.
+
+    Also whether walks must start at every character for that, not only at words.
+    """
+    rng = random.Random(7)
+    chosen = [texts[i % len(texts)] for i in range(COPIES)]
+    sides = [_plain(pa.array(x)) for x in (chosen, [_edited(t, int(len(t) * max_edits), rng) for t in chosen])]
+    for every in (False, True):
+        found = np.zeros(COPIES, bool)
+        for table in range(MOST_TABLES):
+            (a, _, x), (b, _, y) = (_own_walks(*side, every, table) for side in sides)
+            met = set(zip(a.tolist(), x.tolist())) & set(zip(b.tolist(), y.tolist()))
+            found[[i for i, _ in met]] = True
+            if found.mean() >= recall:
+                return table + 1, every
+    return MOST_TABLES, True
+
+
 def edits_to_best_passage(item: str, text: str, most: int) -> tuple[int, int]:
     """The fewest edits between the item and any passage of the text, and where that passage ends.
 
@@ -118,48 +150,148 @@ def edits_to_best_passage(item: str, text: str, most: int) -> tuple[int, int]:
     return best, end
 
 
+def _in_word(before: str, after: str) -> bool:
+    """Whether two neighbouring characters belong to one word."""
+    return before.isalnum() and after.isalnum()
+
+
+class _ExactIndex:
+    """Short items by length and hash, found where they stand between word boundaries."""
+
+    def __init__(self, texts: list[str], chosen: np.ndarray):
+        self.by_size: dict[int, dict[int, list[tuple[int, bytes]]]] = {}
+        for i in chosen.tolist():
+            if own := texts[i].encode():
+                sums = self._sums(np.frombuffer(own, np.uint8))[0]
+                self.by_size.setdefault(len(own), {}).setdefault(int(sums[-1]), []).append((i, own))
+
+    @staticmethod
+    def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sums of byte codes times powers up to each place, and the inverse powers: any stretch's hash follows from two sums."""
+        powers, back = (np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(len(data), x, np.uint64)])) for x in (MIX, UNMIX))
+        return np.concatenate([[np.uint64(0)], np.cumsum(CODES[0][data] * powers[:-1], dtype=np.uint64)]), back
+
+    def found(self, data: np.ndarray, begins: np.ndarray) -> set[tuple[int, int]]:
+        """``(text number, item number)`` for every short item that a text contains."""
+        out: set[tuple[int, int]] = set()
+        if not self.by_size or not len(data):
+            return out
+        sums, back = self._sums(data)
+        letter = np.zeros(len(data) + 1, bool)
+        letter[:-1] = (data >= 97) & (data <= 122) | (data >= 48) & (data <= 57)
+        free = np.ones(len(data) + 1, bool)  # not between two ASCII letters or digits
+        free[1:-1] = ~(letter[1:-1] & letter[:-2])
+        free[begins] = True
+        for size, items in self.by_size.items():
+            at = np.flatnonzero(free[:-size] & free[size:]) if size <= len(data) else np.zeros(0, np.int64)
+            hashes = (sums[at + size] - sums[at]) * back[at]
+            for i in np.flatnonzero(np.isin(hashes, np.array([*items], np.uint64))).tolist():
+                a, b = int(at[i]), int(at[i]) + size
+                doc = int(np.searchsorted(begins, a, "right")) - 1
+                if b > begins[doc + 1]:
+                    continue
+                before = data[max(begins[doc], a - 4):a].tobytes().decode(errors="ignore")[-1:]
+                after = data[b:min(begins[doc + 1], b + 4)].tobytes().decode(errors="ignore")[:1]
+                for item, own in items[int(hashes[i])]:
+                    text = own.decode()
+                    if (doc, item) not in out and data[a:b].tobytes() == own and not _in_word(before, text[0]) and not _in_word(text[-1], after):
+                        out.add((doc, item))
+        return out
+
+
 class ItemIndex:
     """The walk hashes of a block of items, for lookups from tasks."""
 
-    def __init__(self, items: list[tuple], max_edits: float):
+    def __init__(self, items: list[tuple], max_edits: float, recall: float = 0.98, min_chars: int = 24):
         self.keys = [k for k, _ in items]
         self.max_edits = max_edits
-        data, begins = _plain(pa.array([t for _, t in items], pa.string()))
+        data, begins = _plain(pa.array([t.strip() for _, t in items], pa.string()))
         self.texts = [data[a:b].tobytes().decode() for a, b in zip(begins[:-1], begins[1:])]
         self.sizes = np.diff(begins)
-        code = CODES[np.concatenate([data, np.zeros(STEPS + 1, np.uint8)])]
-        starts = _word_starts(data, begins[:-1])
-        item = np.searchsorted(begins, starts, "right") - 1
-        self.notes, self.item, self.offset, self.tables = notes(code, starts), item, starts - begins[item], {}
-        for t, (hashes, reach) in enumerate(walk_hashes(code, starts, list(range(len(SAMPLES))))):
-            # what follows the item must not be part of the hash
-            own = (starts + reach < begins[item + 1]) & ((self.sizes[item] < STEPS) == (t == TABLES))
-            if own.any():
-                entry = np.flatnonzero(own)[np.argsort(hashes[own], kind="stable")]
+        self._cut_pieces(data, begins)
+        chars = np.array([len(t) for t in self.texts])
+        self.exact = _ExactIndex(self.texts, np.flatnonzero(chars < min_chars))
+        # items whose lengths have equally many binary digits share a number of tables, measured on the shortest
+        digits, needs = np.frexp(chars)[1], {}
+        for d in np.unique(digits[chars >= min_chars]).tolist():
+            alike = sorted((self.texts[i] for i in np.flatnonzero((digits == d) & (chars >= min_chars))), key=len)
+            needs[d] = tables_needed(alike[:max(20, len(alike) // 10)], max_edits, recall)
+        self.tables = {}
+        for every in (False, True):
+            for t in range(max((n for n, e in needs.values() if e == every), default=0)):
+                uses = np.isin(digits, [d for d, (n, e) in needs.items() if e == every and n > t]) & (chars >= min_chars)
+                item, starts, hashes = _own_walks(data, begins, every, t)
+                own = uses[item]
+                item, starts, hashes = item[own], starts[own], hashes[own]
+                order = np.argsort(hashes, kind="stable")
                 marked = np.zeros(1 << BITS, bool)
-                marked[hashes[own] >> np.uint64(64 - BITS)] = True
-                self.tables[t] = hashes[entry], entry, marked
+                marked[hashes >> np.uint64(64 - BITS)] = True
+                self.tables[every, t] = hashes[order], item[order], (starts - begins[item])[order], marked
+
+    def _cut_pieces(self, data: np.ndarray, begins: np.ndarray):
+        """For each piece of each item and each kind of byte, the places of that byte as bits.
+
+        Bytes count as equal if their last five bits are: that can only bring texts nearer.
+        """
+        per_item = np.maximum(0, -(-(self.sizes - PIECE) // PIECE_STEP)) + 1
+        self.first_piece = np.cumsum(per_item) - per_item
+        item = np.repeat(np.arange(len(self.sizes)), per_item)
+        nth = np.arange(len(item)) - self.first_piece[item]
+        self.piece_at = np.maximum(0, np.minimum(nth * PIECE_STEP, self.sizes[item] - PIECE))
+        self.piece_size = np.minimum(PIECE, self.sizes[item])
+        width = self.sizes[item] / np.maximum(1, [len(self.texts[i]) for i in item])
+        # three standard deviations above what random edits at the highest rate leave in a piece
+        rate = self.max_edits
+        self.piece_edits = np.ceil(self.piece_size * rate + 3 * np.sqrt(self.piece_size * width * rate * (1 - rate))).astype(np.int64)
+        self.places = np.zeros((len(item), 32), np.uint64)
+        padded = np.concatenate([data, np.zeros(PIECE, np.uint8)])
+        for i in range(PIECE):
+            rows = np.flatnonzero(self.piece_size > i)
+            self.places[rows, padded[begins[item[rows]] + self.piece_at[rows] + i] & 31] |= np.uint64(1 << i)
+
+    def _near(self, kinds: np.ndarray, where: np.ndarray, item: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        """Whether the item's piece around ``offset`` is near the text around ``where``: edit distance, one bit for each byte."""
+        last = np.append(self.first_piece[1:], len(self.piece_at))[item] - 1
+        piece = np.minimum(self.first_piece[item] + offset // PIECE_STEP, last)
+        most, size, one = self.piece_edits[piece], self.piece_size[piece], np.uint64(1)
+        at = where - offset + self.piece_at[piece] - most
+        row, top = piece * 32, (size - 1).astype(np.uint64)
+        places, up, down = self.places.ravel(), np.full(len(where), 0xFFFFFFFFFFFFFFFF, np.uint64), np.zeros(len(where), np.uint64)
+        score, best = size.copy(), size.copy()
+        for _ in range(int((size + 2 * most).max(initial=0))):
+            eq = places.take(row + kinds.take(at, mode="clip"), mode="clip")
+            x = eq | down
+            level = (((eq & up) + up) ^ up) | x
+            plus, minus = down | ~(level | up), up & level
+            score += ((plus >> top) & one).view(np.int64)
+            score -= ((minus >> top) & one).view(np.int64)
+            np.minimum(best, score, out=best)
+            plus <<= one
+            minus <<= one
+            up, down = minus | ~(x | plus), plus & x
+            at += 1
+        return best <= most
 
     def candidates(self, data: np.ndarray, begins: np.ndarray, block: int = 1 << 15):
         """Distinct ``(text number, item number, where the item would begin)`` named by any table."""
-        starts = _word_starts(data, begins[:-1])
-        code = CODES[np.concatenate([data, np.zeros(STEPS + 1, np.uint8)])]
-        found = []
-        for i in range(0, len(starts), block):
-            at = starts[i:i + block]
-            for (hashes, _), (t, (keys, entries, marked)) in zip(walk_hashes(code, at, [*self.tables]), self.tables.items()):
+        found, kinds = [np.zeros((3, 0), np.int64)], (data & 31).astype(np.int64)
+        starts = {every: _starts(data, begins, every) for every in {e for e, _ in self.tables}}
+        for (every, t), (keys, items, offsets, marked) in self.tables.items():
+            code = _codes(data, t)
+            for i in range(0, len(starts[every]), block):
+                at = starts[every][i:i + block]
+                hashes, _ = walk_hashes(code, at, t)
                 near = np.flatnonzero(marked[hashes >> np.uint64(64 - BITS)])
                 first, last = (np.searchsorted(keys, hashes[near], side) for side in ("left", "right"))
-                size = last - first
-                if size.any():
-                    entry = entries[np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())]
-                    where = np.repeat(at[near], size)
-                    if t < TABLES:
-                        close = (notes(code, where) != self.notes[entry]).sum(1) <= MOST_APART
-                        entry, where = entry[close], where[close]
-                    found.append(np.stack([np.searchsorted(begins, where, "right") - 1, self.item[entry],
-                                           where - self.offset[entry]]))
-        return np.unique(np.concatenate(found, axis=1), axis=1).T if found else np.zeros((0, 3), np.int64)
+                total = np.cumsum(last - first)
+                for a in range(0, int(total[-1]) if len(total) else 0, block):
+                    nth = np.arange(a, min(a + block, total[-1]))
+                    start = np.searchsorted(total, nth, "right")
+                    entry = last[start] - total[start] + nth
+                    where, item, offset = at[near[start]], items[entry], offsets[entry]
+                    close = self._near(kinds, where, item, offset)
+                    found.append(np.stack([np.searchsorted(begins, where[close], "right") - 1, item[close], (where - offset)[close]]))
+        return np.unique(np.concatenate(found, axis=1), axis=1).T
 
     def matches(self, column: pa.Array) -> list[tuple[int, int, int, int]]:
         """``(text number, item number, edits, length of the item)`` for every item that a text contains."""
@@ -177,26 +309,30 @@ class ItemIndex:
             edits, _ = edits_to_best_passage(text, data[a:b].tobytes().decode(errors="ignore"), most)
             if edits <= most:
                 best[doc, item] = min(edits, best.get((doc, item), edits))
+        best |= {pair: 0 for pair in self.exact.found(data, begins)}
         return [(*k, v, len(self.texts[k[1]])) for k, v in sorted(best.items())]
 
 
-def _indexes(items: DataFrame, key: str, text: str, max_edits: float, items_per_block: int, min_chars: int) -> list[ItemIndex]:
+def _indexes(items: DataFrame, key: str, text: str, max_edits: float, items_per_block: int, min_chars: int,
+             recall: float) -> list[ItemIndex]:
     """One index for each block of items; blocks are dealt by the hash of the key."""
-    usable = items.select(key, text).where(F.length(F.trim(text)) >= min_chars)
+    usable = items.select(key, text).where(F.col(text).rlike(r"\S"))
     blocks = -(-usable.count() // items_per_block)
     number = F.pmod(F.xxhash64(key, text), F.lit(max(1, blocks)))
     parts = (usable.where(number == i).orderBy(key, text).collect() for i in range(blocks))
-    return [ItemIndex([tuple(r) for r in part], max_edits) for part in parts if part]
+    return [ItemIndex([tuple(r) for r in part], max_edits, recall, min_chars) for part in parts if part]
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                        item_text: str = "text", max_edits: float = 0.2, items_per_block: int = 20_000,
-                       min_chars: int = 24) -> DataFrame:
+                       min_chars: int = 24, recall: float = 0.98) -> DataFrame:
     """``(key, item_key, edits, item_chars)`` for each document and each benchmark item that it contains.
 
     An item is contained if some passage of the document is within ``max_edits`` edits per
-    character of it. Items shorter than ``min_chars``, or NULL, name no passage of their own
-    and are skipped. NULL and empty documents contain nothing; repeated documents and items
+    character of it; ``recall`` is the share of items with that many random edits that the
+    search must find, those with fewer edits are found more often. Items shorter than
+    ``min_chars`` are contained if they occur unchanged between word boundaries. NULL and
+    blank items are skipped. NULL and empty documents contain nothing; repeated documents and items
     repeat their results. Without items the result is empty.
     """
     kinds = {k: d.schema[k].dataType.simpleString() for d, k in ((docs, key), (items, item_key))}
@@ -213,12 +349,12 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
                                                       size.cast(pa.int32())], [key, item_key, "edits", "item_chars"])
         return docs.select(key, text).mapInArrow(run, schema)
 
-    found = [search(x) for x in _indexes(items, item_key, item_text, max_edits, items_per_block, min_chars)]
+    found = [search(x) for x in _indexes(items, item_key, item_text, max_edits, items_per_block, min_chars, recall)]
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def without_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
-                     max_edits: float = 0.2, items_per_block: int = 20_000, min_chars: int = 24) -> DataFrame:
+                     max_edits: float = 0.2, items_per_block: int = 20_000, min_chars: int = 24, recall: float = 0.98) -> DataFrame:
     """The documents that contain none of the items, with all their columns and without a shuffle."""
     def clean(index):
         def mask(batch):
@@ -227,6 +363,6 @@ def without_passages(docs: DataFrame, items: DataFrame, text: str = "text", item
             return out
         return mask
 
-    for index in _indexes(items, item_key, item_text, max_edits, items_per_block, min_chars):
+    for index in _indexes(items, item_key, item_text, max_edits, items_per_block, min_chars, recall):
         docs = keep_rows(docs, clean(index), text)
     return docs

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,32 @@ def test_benchmark_passages_with_and_without_edits(spark, odd_rows):
     assert decontaminate.benchmark_passages(frame, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("words, rate", [(5, 0.2), (9, 0.2), (15, 0.1), (15, 0.15), (15, 0.2), (40, 0.2)])
+def test_edited_passages_are_found_as_often_as_promised(words, rate):
+    rng = random.Random(words)
+    items = [(i, " ".join(invented("en", 50 * i + rng.randint(0, 49), 60).split()[i % 20:][:words]) + f" {rng.randint(1000, 9999)} word{i}") for i in range(60)]
+    def edited(text):
+        chars = list(text)
+        for at in rng.sample(range(len(chars)), int(len(chars) * rate)):
+            chars[at] = rng.choice(["", chars[at] + rng.choice("aeiou"), rng.choice("bcdfg")])
+        return "".join(chars)
+    texts = [f"{invented('de', i)} {edited(t)} {invented('fr', i)}" for i, t in items]
+    def contained(doc, item):
+        plain = items[item][1].lower()
+        return decontaminate.edits_to_best_passage(plain, texts[doc].lower(), 0)[0] <= int(len(plain) * 0.2)
+    assert all(contained(i, i) for i in range(60))
+    found = {(d, i) for d, i, *_ in decontaminate.ItemIndex(items, 0.2).matches(pa.array(texts))}
+    assert all(contained(*pair) for pair in found) and len(found & {(i, i) for i in range(60)}) >= 57
+
+
+def test_short_items_are_found_between_word_boundaries(spark):
+    items = spark.createDataFrame([(1, "What is pi?"), (2, " Élan vital "), (3, "cat"), (4, " "), (5, None)], "item_id long, text string")
+    texts = ["So: what is PI? Ask.", "what is pi", "«élan\tvital»", "élan vitalé", "concatenate, cats", "a cat", "cat", "", None, "ca", "t"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.benchmark_passages(docs, items).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0, 11), (2, 2, 0, 10), (5, 3, 0, 3), (6, 3, 0, 3)]
+
+
 def test_rule_counts_equal_a_plain_count_and_junk_is_rejected(spark, odd_rows):
     rng = random.Random(6)
     good = [(i, "\n".join(" ".join(rng.choice("abcdefgh") + rng.choice("xyz") * rng.randint(1, 3) for _ in range(30)) for _ in range(3))) for i in range(60)]
