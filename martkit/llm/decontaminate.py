@@ -6,7 +6,8 @@ reads a text from a start position; at each step it notes the character under it
 then moves on or stays, as a random bit for that step and character says. Two texts
 that differ by few edits soon walk in step again, so most of their notes agree.
 
-* A walk starts at every word of every document and of every item. Each of several
+* A walk starts at every word of every document and of every item, and at every character
+  of scripts that are written without blanks, such as Chinese or Thai. Each of several
   hash tables has walks of its own and compares a random sample of their notes (bit
   sampling), so a few words that survive the edits are enough to meet.
 * How many tables an item needs is measured, not assumed: made-up copies with as many
@@ -48,6 +49,9 @@ SAMPLES = [sorted(_random.choice(STEPS, SAMPLED, replace=False).tolist()) for _
 MIX = np.uint64(0x9E3779B97F4A7C15)
 UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
 BITS = 20
+#: Code points of scripts written without blanks between words: first one, first one after.
+UNSPACED = [(0x0E00, 0x10A0), (0x1780, 0x1800), (0x1950, 0x1A00), (0x1A20, 0x1AB0), (0x1B00, 0x1B80), (0x2E80, 0xA4D0), (0xA980, 0xAA00),
+            (0xAA60, 0xAAE0), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x1B000, 0x1B170), (0x20000, 0x40000)]
 
 
 def walk_hashes(code: np.ndarray, starts: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,14 +83,25 @@ def _plain(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where((data >= 9) & (data <= 13), np.uint8(32), data), ends - ends[0]
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts written without blanks begin."""
+    at = np.flatnonzero(data >= 0xE0)
+    if not len(at):
+        return at
+    a, b, c, d = (data.take(at + i, mode="clip").astype(np.int64) & 63 for i in range(4))
+    point = np.where(data[at] < 0xF0, (a & 15) << 12 | b << 6 | c, (a & 7) << 18 | b << 12 | c << 6 | d)
+    return at[np.searchsorted(np.ravel(UNSPACED), point, "right") % 2 == 1]
+
+
 def _starts(data: np.ndarray, begins: np.ndarray, every: bool) -> np.ndarray:
-    """Where walks start: at each word, or at ``every`` character that is not a blank."""
+    """Where walks start: at each word and unspaced character, or at ``every`` character that is not a blank."""
     word = data != 32
     if every:
         return np.flatnonzero(word & (data & 0xC0 != 0x80))
     after = np.ones(len(data), bool)
     after[1:] = ~word[:-1]
     after[begins[begins < len(data)]] = True
+    after[_unspaced(data)] = True
     return np.flatnonzero(word & after)
 
 
@@ -152,7 +167,7 @@ def edits_to_best_passage(item: str, text: str, most: int) -> tuple[int, int]:
 
 def _in_word(before: str, after: str) -> bool:
     """Whether two neighbouring characters belong to one word."""
-    return before.isalnum() and after.isalnum()
+    return before.isalnum() and after.isalnum() and not any(len(_unspaced(np.frombuffer(c.encode(), np.uint8))) for c in (before, after))
 
 
 class _ExactIndex:

@@ -129,6 +129,17 @@ def test_short_items_are_found_between_word_boundaries(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 0, 11), (2, 2, 0, 10), (5, 3, 0, 3), (6, 3, 0, 3)]
 
 
+@pytest.mark.parametrize("first, last", [(0x4E00, 0x9FFF), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x20000, 0x2A6DF)])
+def test_passages_in_scripts_without_blanks_are_found(first, last):
+    rng = random.Random(first)
+    # made-up characters in a row, not real sentences
+    text = lambda n: "".join(chr(rng.randint(first, last)) for _ in range(n))
+    items = [(i, text(n)) for i, n in enumerate([8, 15, 30, 60, 150] * 6)]
+    docs = pa.array([text(100) + t + text(100) for _, t in items] + [text(300)])
+    found = decontaminate.ItemIndex(items, 0.2).matches(docs)
+    assert [x[:3] for x in found] == [(i, i, 0) for i in range(30)]
+
+
 def test_rule_counts_equal_a_plain_count_and_junk_is_rejected(spark, odd_rows):
     rng = random.Random(6)
     good = [(i, "\n".join(" ".join(rng.choice("abcdefgh") + rng.choice("xyz") * rng.randint(1, 3) for _ in range(30)) for _ in range(3))) for i in range(60)]
