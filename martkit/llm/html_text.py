@@ -2,8 +2,8 @@
 
 Each block of text passes points for its length and its commas to its parent and, halved,
 to its grandparent; the share of the text that is link text discounts them. The
-container with the most points is kept, along with siblings that score well or that are
-mostly prose. Menus, headers, footers, sidebars, notices, adverts, forms and reader
+container with the most points shows where the text is; what encloses it, an article,
+the main part or else the whole page, is kept in full, whatever sections it is split into. Menus, headers, footers, sidebars, notices, adverts, forms and reader
 comments are recognised by their tag, role, class or id and never count.
 """
 
@@ -32,6 +32,8 @@ ASIDE_NAME = re.compile(
     r"|sponsor\w*|subscribe|toolbar|widgets?)($|[\s_-])", re.I)
 ASIDE_ROLE = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search"}
 BONUS = {"article": 25.0, "main": 25.0}
+#: Kept when they stand beside an article, such as a headline above it.
+PROSE = {"p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Node:
@@ -128,16 +130,23 @@ def main_text(html: str) -> str:
         return n.points * (1 - n.links / n.size)
 
     best = max(scored, key=lambda n: (value(n), n.depth))
-    chosen = {id(best)}
-    for n in scored:
-        if n.parent is best.parent and n is not best:
-            prose = n.tag in ("p", "blockquote", "pre", "h1", "h2") and n.links < n.size / 4
-            if prose or n.tag == best.tag and value(n) >= max(10.0, value(best) / 5):
-                chosen.add(id(n))
-
+    way = [best]
+    while way[-1].parent:
+        way.append(way[-1].parent)
+    whole, partly = {id(best)}, {id(n) for n in way}  # of the latter, branches that are lists of links are left out
+    if any(n.tag in BONUS for n in way):
+        whole, partly = set(), set()
+        for n in page.nodes[1:]:
+            if not n.dropped and (n.tag in BONUS or id(n.parent) in whole):
+                whole.add(id(n))
+        around = {id(n.parent) for n in page.nodes[1:] if id(n) in whole and id(n.parent) not in whole}
+        whole |= {id(n) for n in scored if n.tag in PROSE and id(n.parent) in around and n.links < n.size / 4}
     for n in page.nodes[1:]:
-        if id(n.parent) in chosen:
-            chosen.add(id(n))
+        if id(n.parent) in whole:
+            whole.add(id(n))
+        elif id(n.parent) in partly and (n.tag in PROSE or n.links <= n.size / 2):
+            partly.add(id(n))
+    chosen = whole | partly
     return "\n\n".join(text for node, text, _ in page.blocks if id(node) in chosen)
 
 

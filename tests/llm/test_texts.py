@@ -147,6 +147,20 @@ def test_main_text_of_a_page():
     assert html_text.main_text("just text") == "just text"
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>", "<div><div>{}</div></div>", "{}"])
+def test_all_sections_of_a_text_are_kept(around):
+    # made-up prose
+    long, short = invented("en", 1, 40).replace(" ", ", ", 3), invented("en", 2, 15)
+    sections = ["<p>" + long + "</p>"] * 10, ["<h3>Heading</h3>", f"<p>{short}</p>"], ["<ul><li>one</li><li>two</li></ul>"], ["<table><tr><td>cell</td></tr></table>"]
+    body = "".join(f"<section>{''.join(x)}</section>" for x in sections) + "<h3>End</h3><ol><li>three</li></ol>"
+    page = f"<body><nav>Menu</nav><div><a href=/a>first link</a> <a href=/b>second link</a></div>{around.format(body)}<footer>us</footer></body>"
+    assert html_text.main_text(page).split("\n\n") == [long] * 10 + ["Heading", short, "one", "two", "cell", "End", "three"]
+
+
+def test_a_headline_above_the_article_is_kept():
+    assert html_text.main_text("<div><h1>Head</h1><article><p>Some text, here.</p></article></div>") == "Head\n\nSome text, here."
+
+
 def test_extraction_of_odd_pages(spark, odd_rows):
     found = html_text.extract(spark.createDataFrame(odd_rows, "page_id long, html string")).collect()
     assert len(found) == len(odd_rows) and all(r.n_chars == len(r.text) for r in found)
