@@ -26,10 +26,14 @@ BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details",
           "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | DROPPED
 #: A start tag ends open elements of these kinds, up to the nearest other block.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: A class or id that names an element as an aside: ``cookie-notice`` and ``comments-area`` do, ``has-sidebar`` does not.
 ASIDE_NAME = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|disclaimer|footer|header|masthead|menu|modal"
-    r"|nav(bar|igation)?|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|side-?bar|signup|social"
-    r"|sponsor\w*|subscribe|toolbar|widgets?)($|[\s_-])", re.I)
+    r"(?!(?:has|have|no|not|with|without|hide|show|category|tag)[_-])(?:[^\W_]+[_-]+)*"
+    r"(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|commentlist|cookies?|consent|disqus|disclaimer|footer|header|masthead|menu|modal"
+    r"|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|promo[^\W_]*|related|replies|respond|share|sharing|sidebar|side-bar|signup|social"
+    r"|sponsor[^\W_]*|subscribe|toolbar|widgets?)"
+    r"(?:[_-]+(?:area|articles?|bars?|blocks?|body|bottom|box|btns?|buttons?|container|content|form|icons?|inner|items?|left|links?|lists?|posts?"
+    r"|primary|right|secondary|section|slot|text|thread|top|unit|wrap|wrapper|[^\W_]*\d[^\W_]*))*", re.I)
 ASIDE_ROLE = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search"}
 BONUS = {"article": 25.0, "main": 25.0}
 #: Kept when they stand beside an article, such as a headline above it.
@@ -37,10 +41,10 @@ PROSE = {"p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "depth", "dropped", "points", "size", "links")
+    __slots__ = ("tag", "parent", "depth", "dropped", "aside", "points", "size", "links")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, aside: bool = False):
+        self.tag, self.parent, self.dropped, self.aside = tag, parent, dropped, aside
         self.points, self.size, self.links = BONUS.get(tag, 0.0), 0, 0
         self.depth = parent.depth + 1 if parent else 0
 
@@ -56,6 +60,27 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_asides()
+
+    def drop_asides(self):
+        """Drop what its class or id calls an aside, unless it holds the main part, the longest article or, without these, most prose."""
+        prose = {id(n): 0 for n in self.nodes}
+        for node, text, linked in self.blocks:
+            prose[id(node)] += len(text) - linked
+        for n in reversed(self.nodes[1:]):
+            prose[id(n.parent)] += prose[id(n)]
+        shown = [n for n in self.nodes if not n.dropped and not n.aside]
+        main = [n for n in shown if n.tag == "main"]
+        main += sorted((n for n in shown if n.tag == "article"), key=lambda n: -prose[id(n)])[:1]
+        holding = set()
+        for n in main:
+            while n and id(n) not in holding:
+                holding.add(id(n))
+                n = n.parent
+        for n in self.nodes[1:]:
+            held = id(n) in holding if main else 2 * prose[id(n)] > prose[id(self.root)]
+            n.dropped = n.dropped or n.parent.dropped or n.aside and n.tag != "article" and not held
+        self.blocks = [x for x in self.blocks if not x[0].dropped]
 
     def end_block(self):
         if self.parts:
@@ -80,9 +105,9 @@ class PageTree(HTMLParser):
             return
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
         off = (self.at.dropped or tag in DROPPED or "hidden" in named or named.get("aria-hidden") == "true"
-               or named.get("role", "").lower() in ASIDE_ROLE
-               or tag not in ("html", "body", "article", "main") and any(ASIDE_NAME.search(named.get(k, "")) for k in ("class", "id")))
-        self.at = Node(tag, self.at, off)
+               or named.get("role", "").lower() in ASIDE_ROLE)
+        aside = tag not in ("html", "body", "main") and any(ASIDE_NAME.fullmatch(x) for k in ("class", "id") for x in named.get(k, "").split())
+        self.at = Node(tag, self.at, off, aside)
         self.nodes.append(self.at)
         self.open[tag] += 1
 

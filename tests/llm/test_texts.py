@@ -161,6 +161,14 @@ def test_a_headline_above_the_article_is_kept():
     assert html_text.main_text("<div><h1>Head</h1><article><p>Some text, here.</p></article></div>") == "Head\n\nSome text, here."
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar wide", "with-comments", "page has_banner", "sidebar-right", "widget-content"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_layout_names_do_not_drop_the_text(name, tag):
+    page = f"""<div class="{name}"><{tag}><p>A longer text, with some words in it.</p></{tag}><div class="left-sidebar">Aside</div>
+        <div id="comments-area"><article class="comment-body">Made-up comment</article></div></div><div class="ad-300x250">Buy</div>"""
+    assert html_text.main_text(page) == "A longer text, with some words in it."
+
+
 def test_extraction_of_odd_pages(spark, odd_rows):
     found = html_text.extract(spark.createDataFrame(odd_rows, "page_id long, html string")).collect()
     assert len(found) == len(odd_rows) and all(r.n_chars == len(r.text) for r in found)
