@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_groups
@@ -64,14 +64,14 @@ def fingerprints_of(column: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def fingerprint(docs: DataFrame, key: str, text: str, shingle_words: int) -> DataFrame:
-    """``(key, fp)`` for every row: its fingerprint as a signed 64-bit number."""
+    """``(key, fp, text_hash)`` for every row: its fingerprint as a signed 64-bit number, and a hash of the exact text."""
     def run(batches):
         for batch in in_pieces(batches, text):
             fps = fingerprints_of(batch.column(text), shingle_words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(fps)], [key, "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(fps), batch.column("text_hash")], [key, "fp", "text_hash"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, fp bigint")
+    return docs.select(key, text, F.xxhash64(text).alias("text_hash")).mapInArrow(run, f"`{key}` {kind}, fp bigint, text_hash bigint")
 
 
 def gray_rank(x: np.ndarray) -> np.ndarray:
@@ -196,6 +196,20 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(_links(max_bits), "a bigint, b bigint"))
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, max_bits: int, order: Column) -> tuple[DataFrame, DataFrame]:
+    """The stored fingerprints of all rows, and ``(fp, root, least)``: each one's group and its rows' smallest ``order``."""
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "simhash")
+    fingerprint(docs, key, text, shingle_words).write.parquet(f"{folder}/fingerprints")
+    marked = spark.read.parquet(f"{folder}/fingerprints")
+    distinct = marked.groupBy("fp").agg(F.min(order).alias("least"))
+    linked_fingerprints(distinct.select("fp"), max_bits).distinct().write.parquet(f"{folder}/links")
+    groups = connected_groups(spark.read.parquet(f"{folder}/links"), f"{folder}/groups")
+    # only linked fingerprints are looked up: all others are groups of their own
+    return marked, distinct.join(groups, distinct["fp"] == groups["node"], "left").select(
+        "fp", "least", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
                     max_bits: int = 3) -> DataFrame:
     """``(key, fp, component_id)`` for every row: its fingerprint and the smallest key its links reach.
@@ -206,16 +220,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     executor costs no second pass over the texts. Memory of a task is bounded by the
     number of different fingerprints that share a block of ``64 / (max_bits + 1)`` bits.
     """
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "simhash")
-    fingerprint(docs, key, text, shingle_words).write.parquet(f"{folder}/fingerprints")
-    marked = spark.read.parquet(f"{folder}/fingerprints")
-    distinct = marked.groupBy("fp").agg(F.min(key).alias("least"))
-    linked_fingerprints(distinct.select("fp"), max_bits).distinct().write.parquet(f"{folder}/links")
-    groups = connected_groups(spark.read.parquet(f"{folder}/links"), f"{folder}/groups")
-    # only linked fingerprints are looked up: all others are groups of their own
-    rooted = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(
-        "fp", "least", F.coalesce("root", "fp").alias("root"))
+    marked, rooted = _grouped(docs, key, text, shingle_words, max_bits, F.col(key))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(least, "root").select("fp", "component_id")
     return marked.join(named, "fp").select(key, "fp", "component_id")
@@ -223,13 +228,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
                      max_bits: int = 3) -> DataFrame:
-    """The row with the smallest key of each near-duplicate group, with all its columns.
+    """One row of each near-duplicate group, with all its columns: the one with the smallest key.
 
-    Rows that repeat a key count as copies: one of them stays. Rows without a key are
-    copies of one another in the same sense.
+    Only texts decide what is a copy. Rows without a key, or with a key that others have
+    too, stay if their text is the first of its group. A missing key comes after all others.
     """
-    found = near_duplicates(docs, key, text, shingle_words, max_bits)
-    chosen = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("_kept")).distinct()
-    kept = docs.join(chosen, docs[key].eqNullSafe(chosen["_kept"]), "left_semi")
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
-    return kept.withColumn("_place", place).where("_place = 1").drop("_place")
+    order = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("text_hash"))
+    _, rooted = _grouped(docs, key, text, shingle_words, max_bits, order)
+    chosen = rooted.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.key").alias("_kept"), F.col("least.text_hash").alias("_kept_hash"))
+    hashed = docs.withColumn("_hash", F.xxhash64(text))
+    kept = hashed.join(chosen, hashed[key].eqNullSafe(chosen["_kept"]) & (hashed["_hash"] == chosen["_kept_hash"]), "left_semi")
+    # equal texts under one key are left; they are thinned out before the shuffle
+    return kept.dropDuplicates([key, "_hash"]).drop("_hash")

@@ -68,6 +68,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_keys_do_not_decide_what_is_a_copy(spark):
+    texts = [invented(lang, i, 60) for i, lang in enumerate(["en", "de", "fr", "en", "de"])]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[2]), (5, texts[3]), (5, texts[4]), (5, texts[4])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (5, texts[3]), (5, texts[4])]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_long_chains_are_one_group(spark, tmp_path):
     links = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)]
     found = dict(map(tuple, components.connected_groups(spark.createDataFrame(links, "a long, b long"), str(tmp_path / "g")).collect()))
