@@ -2,9 +2,10 @@
 
 A listed rule names a host and the beginning of a path; it covers the host's subdomains,
 and the longest fitting rule decides. Frequent-pattern growth then learns which
-combinations of URL tokens (host endings, path parts) come with blocked URLs. Rules with
-little support or confidence are dropped, and so are those that a shorter rule already
-implies. What is left is looked up through an inverted index: each mined rule is filed under its
+combinations of URL tokens (host endings, path parts) come with blocked URLs, among those
+that a listed rule decides. Rules with little support or confidence are dropped, and so are
+those that would block more open URLs than the blocked ones they were learned from, such as a
+bare host ending, and those that a shorter rule already implies. What is left is looked up through an inverted index: each mined rule is filed under its
 rarest token, so a URL is compared only with rules that can match it.
 """
 
@@ -47,21 +48,26 @@ def url_tokens(host: Column, path: Column) -> Column:
 def mine_rules(urls: DataFrame, min_support: float, min_confidence: float, most_tokens: int) -> list[list[str]]:
     """Token combinations of ``urls(tokens, blocked)`` that come with blocked URLs, none implied by a shorter one.
 
-    Support bounds their number: URLs have few tokens, so few combinations can be in a
+    URLs whose ``blocked`` is NULL are open: they teach nothing, but no rule may match more of
+    them than of the blocked ones. Support bounds their number: URLs have few tokens, so few combinations can be in a
     given share of all URLs.
     """
-    items = urls.select(F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens")).alias("items"))
+    items = urls.where("blocked is not null").select(F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     found = model.associationRules.where((F.element_at("consequent", 1) == BLOCKED) & (F.size("antecedent") <= most_tokens))
+    rules = sorted((sorted(r.antecedent) for r in found.select("antecedent").collect()), key=lambda r: (len(r), r))
+    matches = urls.select(F.explode(matched_rules(F.col("tokens"), rules)).alias("rule"), "blocked").groupBy("rule").agg(
+        F.count_if(F.col("blocked").isNull()).alias("open"), F.count_if("blocked").alias("known"))
+    narrow = {tuple(r.rule) for r in matches.where("open <= known").select("rule").collect()}
     kept: list[list[str]] = []
-    for rule in sorted((sorted(r.antecedent) for r in found.select("antecedent").collect()), key=lambda r: (len(r), r)):
+    for rule in (r for r in rules if tuple(r) in narrow):
         if not any(set(shorter) <= set(rule) for shorter in kept):
             kept.append(rule)
     return kept
 
 
-def matched_rule(tokens: Column, rules: list[list[str]]) -> Column:
-    """The tokens of a mined rule that a URL contains in full, or NULL.
+def matched_rules(tokens: Column, rules: list[list[str]]) -> Column:
+    """The mined rules whose tokens a URL contains in full.
 
     The index maps each rule's rarest token to the rules filed under it.
     """
@@ -70,19 +76,24 @@ def matched_rule(tokens: Column, rules: list[list[str]]) -> Column:
     for rule in rules:
         index.setdefault(min(rule, key=lambda t: (common[t], t)), []).append(rule)
     if not index:
-        return F.lit(None).cast("array<string>")
+        return F.array().cast("array<array<string>>")
     filed = F.create_map(*(x for token, own in sorted(index.items()) for x in (
         F.lit(token), F.array(*[F.array(*map(F.lit, rule)) for rule in own]))))
     near = F.flatten(F.transform(F.filter(tokens, lambda t: F.map_contains_key(filed, t)), lambda t: F.element_at(filed, t)))
-    return F.get(F.filter(near, lambda rule: F.size(F.array_except(rule, tokens)) == 0), 0)
+    return F.filter(near, lambda rule: F.size(F.array_except(rule, tokens)) == 0)
+
+
+def matched_rule(tokens: Column, rules: list[list[str]]) -> Column:
+    """The tokens of a mined rule that a URL contains in full, or NULL."""
+    return F.get(matched_rules(tokens, rules), 0)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url", min_support: float = 0.002,
                min_confidence: float = 0.9, most_tokens: int = 3) -> DataFrame:
     """``(key, host, path, rule, verdict, mined)`` for every row.
 
-    ``rule`` is the listed rule that decides, else NULL. URLs that a listed rule blocks are the
-    labels to learn from, all others count as not blocked. Where no listed rule fits, a
+    ``rule`` is the listed rule that decides, else NULL. The verdicts of listed rules
+    are the labels to learn from. Where no listed rule fits, a
     URL is blocked if it contains a mined combination (``mined``) and allowed if not. NULL URLs
     and those without ``://`` have no tokens and are allowed. Repeated rows repeat their results.
     """
@@ -90,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
     parted = pages.select(key, host.alias("host"), path.alias("path"))
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     judged = parted.select("*", rule.alias("rule"), verdict.alias("listed"), url_tokens(F.col("host"), F.col("path")).alias("tokens"))
-    learn = judged.select("tokens", F.coalesce(F.col("listed") == "block", F.lit(False)).alias("blocked"))
+    learn = judged.select("tokens", (F.col("listed") == "block").alias("blocked"))
     mined = matched_rule(F.col("tokens"), mine_rules(learn, min_support, min_confidence, most_tokens))
     return judged.select(key, "host", "path", "rule", "listed", mined.alias("mined")).select(
         key, "host", "path", "rule", F.coalesce("listed", F.when(F.col("mined").isNotNull(), "block").otherwise("allow")).alias("verdict"), "mined")

@@ -175,6 +175,16 @@ def test_urls_by_listed_and_mined_rules(spark):
     assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_open_urls_do_not_speak_against_a_rule_but_bound_it(spark):
+    rules = {"com/": "allow", "com/casino/": "block", "net/es/": "block"}
+    urls = [f"http://h{i}.com/casino/{i}" for i in range(40)] + [f"http://h{i}.com/news/{i}" for i in range(40)]
+    urls += [f"http://h{i}.org/casino/{i}" for i in range(20)] + [f"http://h{i}.net/es/{i}" for i in range(20)] + [f"http://h{i}.net/de/{i}" for i in range(60)]
+    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, min_support=0.05).collect()
+    verdicts = {r.page_id: r.verdict for r in found}
+    assert all(verdicts[i] == "block" for i in range(80, 100))  # 20 open URLs, 40 blocked ones with the same part
+    assert all(verdicts[i] == "allow" for i in range(120, 180))  # the bare ending would match 60 open URLs
+
+
 def test_mined_rules_match_as_subsets(spark):
     rules = [["host:a", "path:x"], ["path:y"]]
     rows = [(["host:a", "path:x", "top:com"],), (["host:a"],), (["path:y"],), ([],)]
