@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import (decontaminate, hidden_markov, html_text, language_id, mixing, ngram_ratio, quality_model, simhash,
-                         token_counts, url_rules)
+                         token_counts, url_rules, whitening)
 from martkit.llm.text import fold
 from martkit.sources.tables import read_table
 
@@ -73,3 +73,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, most: int = 32) -> DataFrame:
+    """Up to ``most`` whitened components of every embedding, in units of 1/64, with how much each explains.
+
+    ``deviation`` is exact: the squared distance from the mean, times the squared number of vectors.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = whitening.usable(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding").select(
+        "vec_id", steps.alias("x"))
+    model = whitening.fit(rows, "x", most)
+    done = whitening.whiten(rows, model, "x")
+    n, sums = model.rows, F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<bigint>")
+    square = F.zip_with("x", sums, lambda x, s: ((n * x - s) * (n * x - s)).cast("bigint"))
+    return done.select("vec_id", F.aggregate(square, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("deviation"),
+                       F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(F.lit([float(v) / model.total for v in model.values]).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(done, model)).alias("identity_error"))
