@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from martkit.functions.dates import ts_literal
 from martkit.jobs.ingest import load_entity
 from martkit.operators import history, partitions, quality
-from martkit.operators.tables import read_if_exists, write_table
+from martkit.operators.tables import append_table, read_if_exists, write_table
 from martkit.plans import commerce as C
 from martkit.session import configure, new_work_dir
 from martkit.sources import landed as L
@@ -65,7 +65,13 @@ def merge_orders_run(spark: SparkSession, root: str, versions: DataFrame) -> Dat
         run = None
     else:
         stored = partitions.read_partitions(spark, root, "order_month", schema).drop("run")
-        changed = write_table(C.changed_orders(stored, versions), new_work_dir(spark, "changed_orders"))
+        repeats = read_if_exists(spark, f"{root}/repeats")
+        # stored first, so that its size is known when the joins with the stored orders are planned
+        fresh = write_table(C.latest_versions(versions, "order_id", C.ORDER_FIELDS), new_work_dir(spark, "new_orders"))
+        changed, repeated = C.changed_orders(stored if repeats is None else C.with_later_files(stored, repeats), fresh)
+        changed, repeated = write_table(changed, new_work_dir(spark, "changed_orders")), write_table(repeated, new_work_dir(spark, "repeated_orders"))
+        if not repeated.isEmpty():
+            append_table(repeated, f"{root}/repeats")
         months = [r[0] for r in changed.select("order_month").union(changed.where("was_stored").select("old_month")).distinct().collect()]
         kept = stored.where(partitions.is_one_of(F.col("order_month"), months)).join(changed.select("order_id"), "order_id", "left_anti")
         run = partitions.replace_partitions(kept.unionByName(changed.select(*schema.names)), "order_month", months, root)
@@ -147,6 +153,57 @@ def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(fact, new_work_dir(spark, "order_fact"), "order_fact")
 
 
+def order_fact_run(spark: SparkSession, root: str, items: DataFrame, orders: DataFrame, customer_history: DataFrame) -> DataFrame:
+    """Bring the order-line fact below ``root`` up to date with all rows given, and return it.
+
+    Only lines that newly arrived rows can change are worked out again: those with new versions, and
+    those of orders that have new versions or are dated after the last loaded day. The fact
+    is stored by the month that added a line; months without changes keep their files. The last loaded day is
+    noted at the end, so a stopped run is simply repeated.
+    """
+    arrived = reduce(DataFrame.unionByName, [rows.select(F.to_date("_arrived_at").alias("day")) for rows in (items, orders)])
+    newest, loaded = arrived.agg(F.max("day")).first()[0], read_if_exists(spark, f"{root}/loaded_days")
+    done = None if loaded is None else loaded.agg(F.max("day")).first()[0]
+    stored = None
+    if done is not None:
+        fact_schema = T.StructType.fromDDL(C.ORDER_FACT_SCHEMA)
+        stored = partitions.read_partitions(spark, root, "inserted_month", fact_schema).drop("run")
+        after = F.lit(done + dt.timedelta(days=1)).cast("timestamp_ntz")
+        moved = orders.where((F.col("_arrived_at") >= after) | (F.col("order_timestamp") >= after)).select("order_id")
+        lines = items.where(F.col("_arrived_at") >= after).select("order_item_id").union(
+            items.join(moved, "order_id", "left_semi").select("order_item_id")).distinct()
+        items = write_table(items.join(write_table(lines, new_work_dir(spark, "touched_lines")), "order_item_id", "left_semi"),
+                            new_work_dir(spark, "touched_items"))
+        orders = orders.join(items.select("order_id"), "order_id", "left_semi")
+    rows = C.order_fact_by_day(items, orders, customer_history).withColumn("inserted_month", F.trunc("inserted_on", "month"))
+    if done is not None:
+        rows = rows.where(F.col("changed_on") > F.lit(done))
+    changed = write_table(rows, new_work_dir(spark, "changed_lines"))
+    months = [r[0] for r in changed.select("inserted_month").distinct().collect()]
+    if stored is not None:
+        kept = stored.where(partitions.is_one_of(F.col("inserted_month"), months)).join(changed.select("order_item_id"), "order_item_id", "left_anti")
+        changed = kept.unionByName(changed.select(*stored.columns))
+    if months or stored is None:
+        partitions.replace_partitions(changed, "inserted_month", months, root)
+    if newest is not None:
+        append_table(spark.createDataFrame([(newest,)], "day date"), f"{root}/loaded_days")
+    return partitions.read_partitions(spark, root, "inserted_month", T.StructType.fromDDL(C.ORDER_FACT_SCHEMA)).drop("inserted_month", "run")
+
+
+def order_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line fact kept current by file arrival day: stored up to the cut-off, then resumed with all later days.
+
+    Each line tells which day's load added it and which last changed it.
+    """
+    root, histories = new_work_dir(spark, "order_fact"), new_work_dir(spark, "customer_history")
+    items, orders, customers = (accepted(spark, folder, e) for e in ("order_items", "orders", "customers"))
+    for seen in (lambda rows: _before(rows, SNAPSHOT_CUTOFF), lambda rows: rows):
+        versions = merge_history_run(spark, histories, seen(customers), "customer_id", C.CUSTOMER_TRACKED)
+        fact = order_fact_run(spark, root, seen(items), seen(orders), versions)
+    fact.createOrReplaceTempView("order_fact")
+    return fact
+
+
 def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded order lines whose order or product is unknown."""
     return C.orphan_order_items(accepted(spark, folder, "order_items"), accepted(spark, folder, "orders"),
@@ -165,6 +222,34 @@ def scd1_customers(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(dim, new_work_dir(spark, "dim_customer"), "dim_customer")
 
 
+def customers_watermark_run(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame | None:
+    """Merge newly arrived customer rows into the dimension below ``root``; None while no rows have come.
+
+    The greatest ``updated_at`` of the stored dimension decides what is new, so rows of days that
+    are already merged may be given again.
+    """
+    stored = history.current_rows(spark, root)
+    if stored is None and rows.isEmpty():
+        return None
+    merged = C.customers_by_watermark(stored, rows).withColumn(history.RUN, F.lit(history.new_run_id()))
+    append_table(merged, f"{root}/current", [history.RUN])
+    return history.current_rows(spark, root)
+
+
+def customers_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 1 customer dimension fed by daily runs that take only rows newer than the dimension's greatest ``updated_at``.
+
+    The days up to the cut-off are stored first; the later ones resume from the stored mark.
+    """
+    rows, root = accepted(spark, folder, "customers").where(F.col("customer_id").isNotNull()), new_work_dir(spark, "dim_customer")
+    customers_watermark_run(spark, root, _before(rows, SNAPSHOT_CUTOFF))
+    out = customers_watermark_run(spark, root, rows)
+    if out is None:  # no customer has come yet
+        out = C.customers_by_watermark(None, rows)
+    out.createOrReplaceTempView("dim_customer")
+    return out
+
+
 def customer_row_hashes(spark: SparkSession, folder: str) -> DataFrame:
     """Change hash and row key of every loaded customer row."""
     return C.customer_row_hashes(accepted(spark, folder, "customers"))
@@ -194,8 +279,8 @@ def merge_history_run(spark: SparkSession, root: str, rows: DataFrame, key: str,
     are, so the run costs the changed and current rows, not the whole history.
     """
     merged = C.type2_history(rows, key, tracked, existing=history.current_rows(spark, root))
-    run_id = history.write_run(merged, root)
-    return history.read_history(spark, root, run_id)
+    stored = history.read_history(spark, root, history.write_run(merged, root))
+    return merged if stored is None else stored  # nothing is stored before the first row
 
 
 def scd2_customers(spark: SparkSession, folder: str) -> DataFrame:

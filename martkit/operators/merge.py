@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import now_column
@@ -168,3 +168,28 @@ def scd1_dimension(target: DataFrame | None, source: DataFrame, keys: list[str],
     latest = latest_per_key(fresh.select(*keys, *[c for c in columns if c not in keys]), keys, [watermark])
     return scd1_merge(target, latest, keys, update_columns=[c for c in columns if c not in keys], now=now,
                       created_col="dw_created_at", updated_col="dw_updated_at")
+
+
+def watermark_runs(source: DataFrame, keys: list[str], day: Column, order: list[str], mark: dt.datetime | None = None,
+                   floor: dt.datetime = dt.datetime(1900, 1, 1)) -> DataFrame:
+    """What daily runs take that each read only rows newer than the dimension's mark, for many days at once.
+
+    ``order[0]`` is the watermark column and ``day`` the run that first sees a row. One row per key: its latest taken
+    version with all columns of ``source``, and in ``first_run`` and ``last_run`` the days that first and last
+    took it. ``mark`` is the greatest watermark stored before; without one the first day takes everything.
+
+    After each run the mark is the greatest watermark seen so far, so a row is taken on its own day or
+    never, and a table of one mark for each day replaces the runs. Rows without a watermark are taken
+    by the very first run only.
+    """
+    water = order[0]
+    rows = source.withColumn("_day", day)
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # one row for each day
+    start = F.lit(mark if mark is not None else floor).cast(source.schema[water].dataType)
+    marks = rows.groupBy("_day").agg(F.max(water).alias("_top")).select(
+        "_day", F.greatest(F.max("_top").over(before), start).alias("_mark"),
+        (F.row_number().over(Window.orderBy("_day")) == 1).alias("_first"))
+    taken = rows.join(marks, "_day").where((F.col(water) > F.col("_mark")) | (F.col("_first") & F.lit(mark is None)))
+    version = F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order)], F.struct(*source.columns).alias("row"))
+    return taken.groupBy(*keys).agg(F.max(version).alias("v"), F.min("_day").alias("first_run"), F.max("_day").alias("last_run")).select(
+        "v.row.*", "first_run", "last_run")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import parsing
 from martkit.functions.keys import change_hash, surrogate_key, timestamp_text
-from martkit.operators.merge import latest_per_key, scd1_merge
+from martkit.operators.merge import high_water_mark, latest_per_key, scd1_merge, watermark_runs
 from martkit.operators.scd import batch_versions, merged_until, scd2_history
 from martkit.plans.mart import CALENDAR_END, CALENDAR_START, calendar_key
 from martkit.sources.landed import ENTITIES
@@ -28,6 +28,10 @@ PRODUCT_FIELDS = [f.name for f in ENTITIES["products"]]
 CUSTOMER_TRACKED = ["first_name", "last_name", "email", "phone", "address", "city", "state", "zip_code", "country"]
 STORE_TRACKED = ["store_name", "store_type", "manager_name", "region", "district", "square_footage", "is_active"]
 PRODUCT_TRACKED = ["unit_price", "cost", "is_active"]
+# The stored order-line fact; lines lie by the month in which they were added.
+ORDER_FACT_SCHEMA = ("order_item_id string, order_id string, customer_id string, store_id string, product_id string, order_date date, "
+                     "date_key date, customer_valid_from timestamp_ntz, order_status string, quantity bigint, line_total decimal(18,2), "
+                     "inserted_on date, changed_on date, inserted_month date")
 # Order states that earn no revenue.
 VOID_STATUSES = ["cancelled", "returned"]
 # Store formats of the landed store records and the profile letter of each.
@@ -63,21 +67,34 @@ def order_month() -> Column:
     return F.trunc("order_date", "month").alias("order_month")
 
 
-def changed_orders(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Orders that new versions add or change, as they are afterwards.
+def changed_orders(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the latest versions of a run (``fresh``, one row per order) do to the stored orders.
 
-    ``old_month`` is the month that holds the order so far, and ``was_stored`` tells whether any
-    does. Versions that lose to the stored one, or equal it in all fields, change nothing.
+    First the orders that they add or change, as they are afterwards: ``old_month`` is the month that
+    holds the order so far, and ``was_stored`` tells whether any does. Then ``(order_id, updated_at, later_file)`` for
+    orders that a later file repeats unchanged: their rows stay, but the later file must win ties from now on.
+    The stored orders are first cut down to those in ``fresh``, so they aren't shuffled if that side is small.
     """
     def ranked(rows, name):
         return rows.select(F.col("order_id").alias(f"{name}_id"), F.struct("updated_at", "_file", F.struct(*ORDER_FIELDS).alias("row")).alias(name))
 
-    fresh = latest_versions(versions, "order_id", ORDER_FIELDS)
-    both = ranked(fresh, "new").join(ranked(stored, "old"), F.col("new_id") == F.col("old_id"), "left").withColumn(
+    touched = stored.join(fresh.select("order_id"), "order_id", "left_semi")
+    both = ranked(fresh, "new").join(ranked(touched, "old"), F.col("new_id") == F.col("old_id"), "left").withColumn(
         "last", F.greatest("new", "old"))
-    changed = both.where(F.col("old").isNull() | ~F.col("last.row").eqNullSafe(F.col("old.row")))
+    same = F.col("last.row").eqNullSafe(F.col("old.row"))
+    changed = both.where(F.col("old").isNull() | ~same)
+    repeated = both.where(F.col("old").isNotNull() & same & (F.col("new") > F.col("old")))
     return changed.select("last.row.*", "last._file", F.col("old").isNotNull().alias("was_stored"),
-                          F.trunc("old.row.order_date", "month").alias("old_month")).withColumn("order_month", order_month())
+                          F.trunc("old.row.order_date", "month").alias("old_month")).withColumn("order_month", order_month()), \
+        repeated.select(F.col("new_id").alias("order_id"), "new.updated_at", F.col("new._file").alias("later_file"))
+
+
+def with_later_files(stored: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Stored orders with the last file that delivered them: ``repeats`` lists files that changed nothing else."""
+    last = repeats.groupBy("order_id", "updated_at").agg(F.max("later_file").alias("later_file"))
+    joined = stored.join(last.withColumnsRenamed({"order_id": "_id", "updated_at": "_at"}),
+                         (F.col("order_id") == F.col("_id")) & F.col("updated_at").eqNullSafe(F.col("_at")), "left")
+    return joined.withColumn("_file", F.greatest("_file", "later_file")).select(*stored.columns)
 
 
 def _status() -> Column:
@@ -217,6 +234,63 @@ def build_order_fact(lines: DataFrame, orders: DataFrame, customer_history: Data
                     "order_status", "quantity", "line_total")
 
 
+def states_by_day(rows: DataFrame, key: str, order: list[str], fields: list[str]) -> DataFrame:
+    """The versions that were a key's latest at the end of some day: ``fields`` with the days ``since`` and ``until``.
+
+    A version arrives on the day of its file and stays the latest until one with a greater ``order``
+    arrives; ``until`` is that day, or NULL. Versions are thinned out to one for each day before the shuffle.
+    """
+    ranked = _with_key(rows, key).select(key, F.to_date("_arrived_at").alias("since"), F.struct(*order).alias("rank"), F.struct(*fields).alias("state"))
+    daily = ranked.groupBy(key, "since").agg(F.max(F.struct("rank", "state")).alias("v"))
+    by_day = Window.partitionBy(key).orderBy("since")
+    best = F.max("v.rank").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    latest = daily.withColumn("best", best).where(F.col("best").isNull() | (F.col("v.rank") > F.col("best")))
+    return latest.select(key, "v.state.*", "since", F.lead("since").over(by_day).alias("until"), F.col("best").isNull().alias("is_first"))
+
+
+def order_fact_by_day(items: DataFrame, orders: DataFrame, customer_history: DataFrame,
+                      start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """The order-line fact with the day that added each line (``inserted_on``) and the last that changed it (``changed_on``).
+
+    Equals building the fact after every day and comparing: each line's life is cut into spans in which
+    neither the line nor its order has a new version, and neighbouring spans are compared. Within a
+    span only the customer version can still change, for orders dated after their arrival.
+    """
+    lines = states_by_day(items, "order_item_id", ["_file"], ["order_id", "product_id", "quantity", "line_total"]).drop("is_first")
+    fields = ["customer_id", "store_id", "order_date", "order_timestamp", "order_status"]
+    heads = states_by_day(orders, "order_id", ["updated_at", "_file"], fields)
+    known = F.struct(*fields, "since", "until")
+    # an order's lines may come first: until its own first day they have no order
+    unknown = F.struct(*[F.lit(None).cast(heads.schema[f].dataType).alias(f) for f in fields],
+                       F.lit("0001-01-01").cast("date").alias("since"), F.col("since").alias("until"))
+    heads = heads.select(F.col("order_id").alias("head_id"), F.inline(F.when(F.col("is_first"), F.array(unknown, known)).otherwise(F.array(known)))) \
+        .withColumnsRenamed({"since": "head_since", "until": "head_until"})
+    never = F.lit(dt.date(9999, 12, 31))
+    spans = lines.join(heads, (F.col("order_id") == F.col("head_id")) & (F.col("head_since") < F.coalesce("until", never))
+                       & (F.col("since") < F.coalesce("head_until", never)), "left").withColumns({
+                           "since": F.greatest("since", "head_since"), "until": F.least("until", "head_until")})
+
+    def known_by(day):
+        """The order's time, or the end of the day if that comes first: later customer versions weren't there yet."""
+        last = F.date_add(day, 1).cast("timestamp_ntz") - F.expr("interval '0.000001' second")
+        return F.when(F.col("order_timestamp").isNotNull(), F.least("order_timestamp", last))
+
+    spans = spans.withColumns({"first_at": known_by(F.col("since")), "last_at": known_by(F.date_sub("until", 1))})
+    for at, name in (("first_at", "first_version"), ("last_at", "customer_valid_from")):
+        versions = customer_history.select("customer_id", "valid_from", "valid_to", F.col("valid_from").alias(name))
+        spans = valid_version(spans, "customer_id", at, versions, [name])
+    plain = ["order_id", "customer_id", "store_id", "product_id", "order_date", "order_status", "quantity", "line_total"]
+    before = F.lag(F.struct(*plain, "customer_valid_from")).over(Window.partitionBy("order_item_id").orderBy("since"))
+    moved = ~F.col("first_version").eqNullSafe(F.col("customer_valid_from"))
+    changed = F.when(moved, F.to_date("customer_valid_from")).when(
+        before.isNull() | ~before.eqNullSafe(F.struct(*plain, F.col("first_version").alias("customer_valid_from"))), F.col("since"))
+    last = spans.withColumn("changed", changed).groupBy("order_item_id").agg(
+        F.max(F.struct("since", *plain, "customer_valid_from")).alias("v"), F.min("since").alias("inserted_on"), F.max("changed").alias("changed_on"))
+    return last.select("order_item_id", "v.*", "inserted_on", "changed_on").select(
+        "order_item_id", "order_id", "customer_id", "store_id", "product_id", "order_date", calendar_key(F.col("order_date"), start, end).alias("date_key"),
+        "customer_valid_from", "order_status", "quantity", "line_total", "inserted_on", "changed_on")
+
+
 def orphan_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Loaded lines whose order or product is unknown (NULL ids are never missing)."""
     known_o = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("_o", F.lit(True))
@@ -291,6 +365,29 @@ def scd1_merge_dimension(target: DataFrame | None, source: DataFrame, key: str,
                       now=now, created_col="dw_created_at", updated_col="dw_updated_at")
 
 
+def customers_by_watermark(stored: DataFrame | None, rows: DataFrame, hour: int = 6) -> DataFrame:
+    """The Type 1 customer dimension after daily runs over ``rows``, each of which took only rows above the stored mark.
+
+    A run is dated by the day on which its files arrived and starts at ``hour``. A customer that is
+    taken again gets all fields of its latest taken version and keeps ``dw_created_at``.
+    """
+    mark = None if stored is None else high_water_mark(stored, "updated_at", dt.datetime(1900, 1, 1))
+    taken = watermark_runs(_with_key(rows, "customer_id").select(*CUSTOMER_FIELDS, "_file", "_arrived_at"), ["customer_id"],
+                           F.to_date("_arrived_at"), ["updated_at", "_file"], mark)
+
+    def started(day):
+        return F.col(day).cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hour))
+
+    fresh = taken.select(*CUSTOMER_FIELDS, started("first_run").alias("dw_created_at"), started("last_run").alias("dw_updated_at"),
+                         F.date_format("last_run", "yyyy-MM-dd").alias("run_id"))
+    if stored is None:
+        return fresh
+    written = F.struct("dw_updated_at", "run_id", F.struct(*CUSTOMER_FIELDS).alias("row"))
+    both = stored.select(*fresh.columns).unionByName(fresh).groupBy("customer_id").agg(
+        F.max(written).alias("v"), F.min("dw_created_at").alias("dw_created_at"))
+    return both.select("v.row.*", "dw_created_at", "v.dw_updated_at", "v.run_id")
+
+
 def store_profile_mismatches(profiles: DataFrame, stores: DataFrame) -> DataFrame:
     """Stores whose profile and current landed record disagree on format or size, or that one side lacks."""
     cur = latest_per_key(_with_key(stores, "store_id").select("store_id", "store_type", "square_footage",
