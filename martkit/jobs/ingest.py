@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.merge import update_where_in
-from martkit.operators.tables import write_table
+from martkit.operators.tables import append_table, write_table
 from martkit.session import configure, new_work_dir
+from martkit.sources import files, tables
 from martkit.sources import landed as L
-from martkit.sources import tables
 
 # Cut-off for the load status report: files arrived by then are loaded.
 STATUS_AS_OF = dt.datetime(2023, 7, 1)
@@ -35,6 +35,36 @@ def load_entity(spark: SparkSession, folder: str, entity: str, root: str | None
                         f"{root}/rejected_{entity}")
 
 
+def load_json_files(spark: SparkSession, root: str, entity: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load an entity's JSON files below ``root`` into tables below ``out``; returns accepted rows, rejected rows, refused files.
+
+    A file that breaks the format is refused whole and noted with its reason in
+    ``<out>/refused_<entity>``; all others load.
+    """
+    rows, refused = files.read_json_files(spark, root, entity)
+    append_table(refused, f"{out}/refused_{entity}")
+    loaded, rejected = L.write_load(rows, entity, f"{out}/raw_{entity}", f"{out}/rejected_{entity}")
+    return loaded, rejected, spark.read.schema("_file string, reason string").parquet(f"{out}/refused_{entity}")
+
+
+def load_json_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Load the JSON files of all six entities; one row per file with its reason of refusal or its row counts."""
+    configure(spark)
+    out, counts = new_work_dir(spark, "raw"), []
+    for entity in L.ENTITIES:
+        loaded, rejected, refused = load_json_files(spark, root, entity, out)
+        none = F.lit(None).cast("string")
+        counts += [loaded.select("_file", none.alias("reason"), F.lit(1).alias("ok"), F.lit(0).alias("bad")),
+                   rejected.select("_file", none.alias("reason"), F.lit(0).alias("ok"), F.lit(1).alias("bad")),
+                   refused.select("_file", "reason", F.lit(0).alias("ok"), F.lit(0).alias("bad"))]
+    per_file = reduce(DataFrame.unionByName, counts).groupBy(F.col("_file").alias("path")).agg(
+        F.max("reason").alias("reason"), F.sum("ok").alias("ok"), F.sum("bad").alias("bad"))
+    listed = files.list_files(spark, root, "*.json").select("path")  # a sound file may have no rows at all
+    return listed.join(per_file, "path", "left").select(
+        "path", F.split_part("path", F.lit("/"), F.lit(2)).alias("entity"), "reason",
+        F.coalesce("ok", F.lit(0)).cast("bigint").alias("rows_loaded"), F.coalesce("bad", F.lit(0)).cast("bigint").alias("rows_rejected"))
+
+
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-load landed customers into the typed raw table; rejected rows to quarantine."""
     return load_entity(spark, folder, "customers")[0]
@@ -81,10 +111,10 @@ def _all_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed file: entity, arrival time, data lines, whether it is a resend."""
-    files = _all_landed_files(spark, folder).groupBy("_file").agg(
+    found = _all_landed_files(spark, folder).groupBy("_file").agg(
         F.min("entity").alias("entity"), F.min("_arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("data_rows"))
-    return files.select(F.col("_file").alias("path"), "entity", "arrived_at", "data_rows",
+    return found.select(F.col("_file").alias("path"), "entity", "arrived_at", "data_rows",
                         F.col("_file").endswith("_resend.csv").alias("is_resend"))
 
 
@@ -101,9 +131,9 @@ def ingest_status(spark: SparkSession, folder: str, as_of: dt.datetime = STATUS_
         parts.append(conv.groupBy("_file").agg(
             F.min("_arrived_at").alias("arrived_at"), F.count_if(ok).alias("ok"),
             F.count_if(~ok).alias("bad")).withColumn("entity", F.lit(e)))
-    files = reduce(DataFrame.unionByName, parts)
+    found = reduce(DataFrame.unionByName, parts)
     loaded = F.col("arrived_at") <= F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    return files.select(
+    return found.select(
         F.col("_file").alias("path"), "entity", "arrived_at",
         F.when(loaded, "loaded").otherwise("pending").alias("status"),
         F.when(loaded, F.col("ok")).otherwise(0).cast("bigint").alias("rows_loaded"),

@@ -11,7 +11,7 @@ adds ``_file`` (the path relative to ``root``) and leaves conversion to
   would need ``multiLine``, which makes files unsplittable, so it is opt-in.
 * JSON: one array of objects per file. One task reads a file, of up
   to 2 GiB; a file with invalid UTF-8 or a duplicate key inside an object is
-  rejected whole and reported by ``read_json_files``.
+  refused whole and reported by ``read_json_files``.
 * Parquet: files with the fields as text columns.
 """
 
@@ -65,28 +65,33 @@ def read_csv_files(spark: SparkSession, root: str, entity: str, multi_line: bool
     return df.select("*", relative_path(F.col("_metadata.file_path"), root).alias("_file"))
 
 
-def _json_elements(files: DataFrame, entity: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of all array elements, and the files that are rejected whole.
+def _json_reason(text: Column, items: Column) -> Column:
+    """Why a JSON file is refused, or NULL: ``items`` are the elements of its array as text, NULL if it can't be read.
 
-    Elements are parsed one by one, because a parsed value has a size limit that a
-    whole file may exceed.
+    ``utf8``: bytes that aren't UTF-8. ``octal``: a number with a leading zero. ``syntax``: anything else that isn't an
+    array of JSON values. ``duplicate_key``: an object that names a field twice.
     """
-    text = F.col("content").cast("string")
-    items = files.select("_file", F.is_valid_utf8(text).alias("_utf8"), F.from_json(text, "array<string>").alias("_items"))
-    ok = F.col("_utf8") & F.col("_items").isNotNull() & F.forall(
-        "_items", lambda e: e.isNull() | F.try_parse_json(e).isNotNull())
-    judged = items.select("_file", F.coalesce(ok, F.lit(False)).alias("_ok"), "_items")
-    elems = judged.where("_ok").select("_file", F.explode("_items").alias("_e")).select("_file", F.try_parse_json("_e").alias("_e"))
-    fields = [F.try_variant_get("_e", f"$.{f.name}", "string").alias(f.name) for f in ENTITIES[entity]]
-    return elems.select(*fields, "_file"), judged.where("not _ok").select("_file")
+    lenient = F.from_json(text, "array<string>", {"allowNumericLeadingZeros": "true"})
+    sound = F.forall(items, lambda e: e.isNull() | F.try_parse_json(e).isNotNull())
+    return (F.when(~F.is_valid_utf8(text), "utf8").when(items.isNull(), F.when(lenient.isNotNull(), "octal").otherwise("syntax"))
+            .when(~sound, "duplicate_key"))
 
 
 def read_json_files(spark: SparkSession, root: str, entity: str) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected files): every element of every JSON array file of an entity."""
+    """(rows, refused files): every element of every JSON array file of an entity.
+
+    A refused file gives no rows, only its ``_file`` and the ``reason``. Elements are parsed one by
+    one, because a parsed value has a size limit that a whole file may exceed.
+    """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.json").load(entity_folder(root, entity))
              .select("content", relative_path(F.col("_metadata.file_path"), root).alias("_file")))
-    return _json_elements(files, entity, root)
+    text = files.select("_file", F.col("content").cast("string").alias("_text")).withColumn(
+        "_items", F.from_json("_text", "array<string>"))
+    judged = text.select("_file", "_items", _json_reason(F.col("_text"), F.col("_items")).alias("reason"))
+    elems = judged.where("reason is null").select("_file", F.explode("_items").alias("_e")).select("_file", F.try_parse_json("_e").alias("_e"))
+    fields = [F.try_variant_get("_e", f"$.{f.name}", "string").alias(f.name) for f in ENTITIES[entity]]
+    return elems.select(*fields, "_file"), judged.where("reason is not null").select("_file", "reason")
 
 
 def read_parquet_files(spark: SparkSession, root: str, entity: str) -> DataFrame:

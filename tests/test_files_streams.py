@@ -7,6 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from martkit.jobs import ingest as loads
 from martkit.sources import files
 from martkit.sources import landed as L
 from martkit.streaming import ingest
@@ -184,3 +185,19 @@ def test_landed_files_are_listed(spark, tmp_path):
     assert {(r["path"], r["length"]) for r in files.list_files(spark, str(root)).collect()} == {
         ("landing/orders/2023/01/01/x.csv", 5), ("landing/orders/y.txt", 4)}
     assert files.list_files(spark, str(root), "*.csv").count() == 1
+
+
+def test_json_files_are_refused_one_by_one(spark, tmp_path):
+    sound = '[{"customer_id": "C1", "created_at": "2023-01-01 10:00:00"}, {"customer_id": "C2", "created_at": "soon"}]'
+    # files damaged on purpose, each in one way
+    faults = {"syntax": sound[:-1], "octal": sound.replace('"C1"', "017"), "duplicate_key": sound.replace("{", '{"customer_id": "C0", ', 1), None: sound}
+    for reason, text in faults.items():
+        _write(str(tmp_path), f"landing/customers/2023/01/01/{reason}.json", text)
+    _write(str(tmp_path), "landing/orders/2023/01/01/none.json", "[]")
+    with open(tmp_path / "landing/customers/2023/01/01/utf8.json", "wb") as fh:
+        fh.write(sound.encode().replace(b"C1", b"\xff"))
+    for entity in ("products", "stores", "order_items", "suppliers"):
+        os.makedirs(tmp_path / "landing" / entity)
+    found = {r.path.split("/")[-1]: tuple(r)[1:] for r in loads.load_json_landing(spark, str(tmp_path)).collect()}
+    assert found == {f"{r}.json": ("customers", r, 0, 0) for r in ("syntax", "octal", "duplicate_key", "utf8")} | {
+        "None.json": ("customers", None, 1, 1), "none.json": ("orders", None, 0, 0)}
