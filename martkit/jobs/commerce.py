@@ -124,6 +124,13 @@ def category_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return C.category_revenue_by_month(lines, _latest_products(spark, folder))
 
 
+def gross_margin_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross margin per product category and month at the costs valid when each line was sold."""
+    lines, products = C.order_lines(accepted(spark, folder, "order_items")), accepted(spark, folder, "products")
+    costs = write_table(C.type2_history(products, "product_id", C.PRODUCT_TRACKED), new_work_dir(spark, "price_history"))
+    return C.gross_margin_by_month(lines, C.latest_versions(products, "product_id", C.PRODUCT_FIELDS), costs)
+
+
 def supplier_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Products, lines and revenue per supplier through order lines and products."""
     lines = C.order_lines(accepted(spark, folder, "order_items"))

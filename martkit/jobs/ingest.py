@@ -118,6 +118,24 @@ def list_landing_files(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("_file").endswith("_resend.csv").alias("is_resend"))
 
 
+def landed_date_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file and date field, whether dates with slashes put the month or the day first.
+
+    Every reading that doesn't fit all of a file's dates is ruled out; ``ambiguous`` files fit both.
+    """
+    parts = []
+    for entity, fields in L.ENTITIES.items():
+        dates = F.array(*[F.struct(F.lit(f.name).alias("field"), F.split_part(F.trim(f.name), F.lit(" "), F.lit(1)).alias("date"))
+                          for f in fields if f.kind in ("date", "timestamp")])
+        parts.append(_landed(spark, folder, entity).select("_file", F.lit(entity).alias("entity"), F.inline(dates)))
+    slashed = reduce(DataFrame.unionByName, parts).where(F.col("date").rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"))
+    counts = slashed.groupBy(F.col("_file").alias("path"), "entity", "field").agg(
+        F.count("*").alias("slashed"), *[F.count(F.try_to_timestamp("date", F.lit(form))).alias(name)
+                                         for name, form in (("month_first", "MM/dd/yyyy"), ("day_first", "dd/MM/yyyy"))])
+    month, day = F.col("month_first") == F.col("slashed"), F.col("day_first") == F.col("slashed")
+    return counts.withColumn("date_order", F.when(month & day, "ambiguous").when(month, "month_first").when(day, "day_first").otherwise("mixed"))
+
+
 def ingest_status(spark: SparkSession, folder: str, as_of: dt.datetime = STATUS_AS_OF) -> DataFrame:
     """Per landed file at a cut-off: loaded or pending, with accepted and rejected rows.
 

@@ -152,11 +152,16 @@ def load_sales_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace an incrementally loaded fact by a rebuild from all sales rows."""
+    """Replace an incrementally loaded fact by a rebuild from all sales rows, and delete the one it replaces."""
     s, _, i = _inputs(spark, folder)
-    old = load_sales_fact_incremental(spark, folder)
-    old.createOrReplaceTempView("sales_fact")
-    return mart.full_refresh_sales_fact(spark, s, i, new_work_dir(spark, "sales_fact"))
+    old = new_work_dir(spark, "sales_fact")
+    mart.load_sales_fact_incremental(spark, _loaded_before(s), i, old, T0)
+    mart.load_sales_fact_incremental(spark, s, i, old, T1).createOrReplaceTempView("sales_fact")
+    rebuilt = mart.full_refresh_sales_fact(spark, s, i, new_work_dir(spark, "sales_fact"))
+    # the old fact was written above and nothing reads it any more
+    path = spark._jvm.org.apache.hadoop.fs.Path(old)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return rebuilt
 
 
 def replay_sales_fact_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,3 +433,14 @@ def rolling_four_week_sales(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("store", "dept", "date", "weekly_sales",
                        F.sum("weekly_sales").over(w).cast("decimal(28,2)").alias("rolling_4wk_sales"),
                        F.count(F.lit(1)).over(w).alias("weeks_present"))
+
+
+def sales_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend, season and rest of each store department's latest weekly sales, with weeks that stand out."""
+    return reports.sales_decomposition(latest_sales_rows(_inputs(spark, folder)[0]))
+
+
+def markdown_effect_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """What markdowns add to a store's weekly sales, beyond what the store and the week explain."""
+    s, _, i = _inputs(spark, folder)
+    return reports.markdown_effect_estimate(spark, latest_sales_rows(s), i)

@@ -169,6 +169,24 @@ def category_revenue_by_month(lines: DataFrame, products: DataFrame) -> DataFram
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
 
 
+def gross_margin_by_month(lines: DataFrame, products: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per category and month, each line at the product cost valid when it was sold.
+
+    Lines without quantity, amount or known cost are counted but left out of the sums.
+    """
+    costs = price_history.select("product_id", "valid_from", "valid_to", F.col("cost").alias("unit_cost"))
+    costed = valid_version(lines.select("product_id", "created_at", "quantity", "line_total"), "product_id", "created_at", costs, ["unit_cost"])
+    full = F.col("quantity").isNotNull() & F.col("line_total").isNotNull() & F.col("unit_cost").isNotNull()
+    per_product = costed.groupBy(F.trunc("created_at", "month").alias("month"), "product_id").agg(
+        F.count("*").alias("lines"), F.count_if(full).alias("costed_lines"), F.sum(F.when(full, F.col("line_total"))).alias("revenue"),
+        F.sum(F.when(full, (F.col("quantity") * F.col("unit_cost")).cast("decimal(28,2)"))).alias("cost"))
+    total = per_product.join(products.select("product_id", "category"), "product_id", "left").groupBy("month", "category").agg(
+        F.sum("lines").alias("lines"), F.sum("costed_lines").alias("costed_lines"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.sum("cost").cast("decimal(38,2)").alias("cost"))
+    total = total.withColumn("margin", (F.col("revenue") - F.col("cost")).cast("decimal(38,2)"))
+    return total.withColumn("margin_pct", F.when(F.col("revenue") != 0, 100 * F.col("margin").cast("double") / F.col("revenue").cast("double")))
+
+
 def supplier_revenue(lines: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     per_product = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue"))

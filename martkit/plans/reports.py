@@ -330,3 +330,52 @@ def indicator_sales_regression(spark: SparkSession, sales: DataFrame, indicators
         r2 = float(1 - sse / sst) if sst > 0 else None
     return spark.createDataFrame([(t, c, n, r2) for t, c in zip(terms, coef)],
                                  "term string, coefficient double, rows bigint, r2 double")
+
+
+def sales_decomposition(latest: DataFrame, half_window: int = 182) -> DataFrame:
+    """Splits each store department's weekly sales into trend, season and rest, and flags weeks that stand out.
+
+    ``latest`` has one row per store, department and week. The trend is the mean over half a year before and after,
+    where the two outermost weeks count half; missing weeks are skipped. The season is the mean distance from the trend in the same
+    ISO week of all years. All windows lie within one series, so its few hundred weeks are shuffled once.
+    """
+    series, amount = ["store", "dept"], F.col("weekly_sales")
+    in_days = Window.partitionBy(*series).orderBy(F.unix_date("date"))
+    wide, inner = in_days.rangeBetween(-half_window, half_window), in_days.rangeBetween(1 - half_window, half_window - 1)
+    rows = latest.where(amount.isNotNull())
+    rows = rows.withColumn("trend", (F.sum(amount).over(wide) + F.sum(amount).over(inner)).cast("double")
+                           / (F.count(amount).over(wide) + F.count(amount).over(inner)))
+    rows = rows.withColumn("above", amount.cast("double") - F.col("trend"))
+    rows = rows.withColumn("season", F.avg("above").over(Window.partitionBy(*series, F.weekofyear("date"))))
+    rows = rows.withColumn("rest", F.col("above") - F.col("season"))
+    usual = F.stddev_pop("rest").over(Window.partitionBy(*series))
+    out = rows.withColumn("is_outlier", (F.abs("rest") > 0.01) & (F.abs("rest") > 3 * usual))
+    return out.select(*series, "date", "weekly_sales", *[F.round(c, 4).alias(c) for c in ("trend", "season", "rest")], "is_outlier")
+
+
+def markdown_effect_estimate(spark: SparkSession, latest: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The effect of markdowns on a store's weekly sales, net of lasting store differences and of each week's effect on all.
+
+    Least squares with a level per store, a level per week and the markdown. Store levels are taken out by
+    subtracting each store's means. What remains has one unknown per week, so Spark sums up a matrix of
+    weeks by weeks, and only that, a few hundred squared numbers, is solved outside of Spark.
+    """
+    marked = indicators.where(F.coalesce(*[f"markdown{i}" for i in range(1, 6)]).isNotNull()).select("store", "date").distinct()
+    weekly = latest.where("weekly_sales is not null").groupBy("store", "date").agg(F.sum("weekly_sales").cast("double").alias("y"))
+    rows = weekly.join(marked.withColumn("x", F.lit(1.0)), ["store", "date"], "left").fillna({"x": 0.0})
+    store = Window.partitionBy("store")
+    rows = rows.select("store", "date", "x", (F.col("y") - F.avg("y").over(store)).alias("dy"), (F.col("x") - F.avg("x").over(store)).alias("dx"))
+    weeks = rows.groupBy("date").agg(*[F.sum(c).alias(c) for c in ("dx", "dy", "x")], F.sum(F.col("dx") * F.col("dx")).alias("xx"),
+                                     F.sum(F.col("dx") * F.col("dy")).alias("xy"), F.count("*").alias("n")).toPandas().sort_values("date")
+    if weeks.empty or weeks["xx"].sum() == 0:
+        effect = None
+    else:
+        # two weeks are tied by the stores that have both, each with the inverse of its number of weeks
+        held = rows.groupBy("store").agg(F.collect_list("date").alias("dates"))
+        pairs = held.select(F.explode("dates").alias("a"), "dates").select("a", F.explode("dates").alias("b"), (1 / F.size("dates")).alias("share"))
+        ties = pairs.groupBy("a", "b").agg(F.sum("share").alias("share")).toPandas().pivot(index="a", columns="b", values="share")
+        matrix = np.diag(weeks["n"].to_numpy(float)) - ties.loc[weeks["date"], weeks["date"]].fillna(0).to_numpy()
+        by_x = np.linalg.lstsq(matrix, weeks["dx"].to_numpy(), rcond=1e-10)[0]
+        left = weeks["xx"].sum() - by_x @ weeks["dx"]
+        effect = float((weeks["xy"].sum() - by_x @ weeks["dy"]) / left) if left > 1e-9 * weeks["xx"].sum() else None
+    return spark.createDataFrame([(effect, int(weeks["n"].sum()), int(weeks["x"].sum()))], "effect double, store_weeks bigint, markdown_weeks bigint")
