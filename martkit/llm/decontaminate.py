@@ -25,7 +25,7 @@ bounded however many items there are.
 from __future__ import annotations
 
 import random
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -165,20 +165,72 @@ def edits_to_best_passage(item: str, text: str, most: int) -> tuple[int, int]:
     return best, end
 
 
+@lru_cache(maxsize=1 << 16)
 def _in_word(before: str, after: str) -> bool:
     """Whether two neighbouring characters belong to one word."""
     return before.isalnum() and after.isalnum() and not any(len(_unspaced(np.frombuffer(c.encode(), np.uint8))) for c in (before, after))
 
 
-class _ExactIndex:
-    """Short items by length and hash, found where they stand between word boundaries."""
+def edits_to_best_words(item: str, text: str, opens: bool, closes: bool) -> int:
+    """The fewest edits between the item and a passage of the text that starts and ends between words.
 
-    def __init__(self, texts: list[str], chosen: np.ndarray):
+    ``opens`` and ``closes`` tell whether the text's own ends are such places.
+    """
+    edge = [opens, *(not _in_word(a, b) for a, b in zip(text, text[1:])), closes] if text else [True]
+    row = [0 if edge[0] else len(item) + 1]
+    for free in edge[1:]:
+        row.append(0 if free else row[-1] + 1)
+    for c in item:
+        last, row = row, [row[0] + 1]
+        for j, other in enumerate(text, 1):
+            row.append(min(last[j - 1] + (c != other), last[j] + 1, row[-1] + 1))
+    return min((edits for edits, free in zip(row, edge) if free), default=len(item))
+
+
+class _ShortIndex:
+    """Short items, found where they stand between word boundaries, unchanged or with up to ``max_edits`` edits a character.
+
+    An item with at most ``k`` edits, cut into ``k + 1`` parts, has one part unchanged. Parts are looked up by
+    length and hash, and the text around each is compared with the whole item, so none is missed.
+    """
+
+    def __init__(self, texts: list[str], chosen: np.ndarray, max_edits: float):
         self.by_size: dict[int, dict[int, list[tuple[int, bytes]]]] = {}
-        for i in chosen.tolist():
+        self.parts: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        self.texts, self.most = texts, {i: int(len(texts[i]) * max_edits) for i in chosen.tolist()}
+        for i, most in self.most.items():
             if own := texts[i].encode():
                 sums = self._sums(np.frombuffer(own, np.uint8))[0]
                 self.by_size.setdefault(len(own), {}).setdefault(int(sums[-1]), []).append((i, own))
+            cuts = [len(texts[i]) * n // (most + 1) for n in range(most + 2)] if most else []
+            for a, b in zip(cuts, cuts[1:]):
+                part = texts[i][a:b].encode()
+                key = int(self._sums(np.frombuffer(part, np.uint8))[0][-1])
+                self.parts.setdefault(len(part), {}).setdefault(key, []).append((i, len(texts[i][:a].encode())))
+
+    def edited(self, data: np.ndarray, begins: np.ndarray) -> dict[tuple[int, int], int]:
+        """``(text number, item number)`` and the fewest edits for every short item that a text contains edited."""
+        out: dict[tuple[int, int], int] = {}
+        if not self.parts or not len(data):
+            return out
+        (sums, back), tried = self._sums(data), set()
+        for size, parts in self.parts.items():
+            at = np.arange(max(0, len(data) - size + 1))
+            hashes = (sums[at + size] - sums[at]) * back[at]
+            for place in np.flatnonzero(np.isin(hashes, np.array([*parts], np.uint64))).tolist():
+                doc = int(np.searchsorted(begins, place, "right")) - 1
+                for item, offset in parts[int(hashes[place])]:
+                    slack = 4 * self.most[item] + 4  # bytes: an edit may add a character of four
+                    a = max(int(begins[doc]), place - offset - slack)
+                    b = min(int(begins[doc + 1]), place - offset + len(self.texts[item].encode()) + slack)
+                    if (item, a, b) in tried or out.get((doc, item)) == 0:
+                        continue
+                    tried.add((item, a, b))
+                    text = data[a:b].tobytes().decode(errors="ignore")
+                    edits = edits_to_best_words(self.texts[item], text, a == begins[doc], b == begins[doc + 1])
+                    if edits <= self.most[item]:
+                        out[doc, item] = min(edits, out.get((doc, item), edits))
+        return out
 
     @staticmethod
     def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +277,7 @@ class ItemIndex:
         self.sizes = np.diff(begins)
         self._cut_pieces(data, begins)
         chars = np.array([len(t) for t in self.texts])
-        self.exact = _ExactIndex(self.texts, np.flatnonzero(chars < min_chars))
+        self.short = _ShortIndex(self.texts, np.flatnonzero(chars < min_chars), max_edits)
         # items whose lengths have equally many binary digits share a number of tables, measured on the shortest
         digits, needs = np.frexp(chars)[1], {}
         for d in np.unique(digits[chars >= min_chars]).tolist():
@@ -324,7 +376,8 @@ class ItemIndex:
             edits, _ = edits_to_best_passage(text, data[a:b].tobytes().decode(errors="ignore"), most)
             if edits <= most:
                 best[doc, item] = min(edits, best.get((doc, item), edits))
-        best |= {pair: 0 for pair in self.exact.found(data, begins)}
+        best |= self.short.edited(data, begins)
+        best |= {pair: 0 for pair in self.short.found(data, begins)}
         return [(*k, v, len(self.texts[k[1]])) for k, v in sorted(best.items())]
 
 
@@ -346,7 +399,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     An item is contained if some passage of the document is within ``max_edits`` edits per
     character of it; ``recall`` is the share of items with that many random edits that the
     search must find, those with fewer edits are found more often. Items shorter than
-    ``min_chars`` are contained if they occur unchanged between word boundaries. NULL and
+    ``min_chars`` are all found, but only where they stand between word boundaries. NULL and
     blank items are skipped. NULL and empty documents contain nothing; repeated documents and items
     repeat their results. Without items the result is empty.
     """

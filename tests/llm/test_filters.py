@@ -126,7 +126,7 @@ def test_short_items_are_found_between_word_boundaries(spark):
     texts = ["So: what is PI? Ask.", "what is pi", "«élan\tvital»", "élan vitalé", "concatenate, cats", "a cat", "cat", "", None, "ca", "t"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontaminate.benchmark_passages(docs, items).collect()
-    assert sorted(map(tuple, found)) == [(0, 1, 0, 11), (2, 2, 0, 10), (5, 3, 0, 3), (6, 3, 0, 3)]
+    assert sorted(map(tuple, found)) == [(0, 1, 0, 11), (1, 1, 1, 11), (2, 2, 0, 10), (3, 2, 1, 10), (5, 3, 0, 3), (6, 3, 0, 3)]
 
 
 @pytest.mark.parametrize("first, last", [(0x4E00, 0x9FFF), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x20000, 0x2A6DF)])
@@ -190,3 +190,21 @@ def test_mined_rules_match_as_subsets(spark):
     rows = [(["host:a", "path:x", "top:com"],), (["host:a"],), (["path:y"],), ([],)]
     frame = spark.createDataFrame(rows, "tokens array<string>")
     assert [r[0] for r in frame.select(url_rules.matched_rule(F.col("tokens"), rules)).collect()] == [rules[0], None, rules[1], None]
+
+
+def test_short_items_are_found_edited_as_well():
+    rng = random.Random(11)
+    words = ["".join(rng.choice("abcdefghijklmnoprstuvwz") for _ in range(rng.randint(2, 9))) for _ in range(400)]
+    items, texts = [], []
+    for size in range(8, 24):
+        for _ in range(6):
+            item = " ".join(rng.sample(words, 8))[:size].strip()
+            changed = decontaminate._edited(item, int(len(item) * 0.2), rng).strip() or item
+            items.append((len(items), item))
+            texts.append(" ".join(rng.sample(words, 30)) + f" {changed}. " + " ".join(rng.sample(words, 30)))
+    found = {(d, i): e for d, i, e, _ in decontaminate.ItemIndex(items, 0.2).matches(pa.array(texts))}
+    assert sum((i, i) in found for i, _ in items) >= 0.95 * len(items)
+    for d, text in enumerate(texts[::4]):
+        for i, item in items:
+            edits = decontaminate.edits_to_best_words(item, text, True, True)
+            assert found.get((4 * d, i)) == (edits if edits <= int(len(item) * 0.2) else None)
