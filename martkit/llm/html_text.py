@@ -1,10 +1,12 @@
 """Main text of web pages by tree scoring.
 
 Each block of text passes points for its length and its commas to its parent and, halved,
-to its grandparent; the share of the text that is link text discounts them. The
-container with the most points shows where the text is; what encloses it, an article,
-the main part or else the whole page, is kept in full, whatever sections it is split into. Menus, headers, footers, sidebars, notices, adverts, forms and reader
-comments are recognised by their tag, role, class or id and never count.
+to its grandparent; the share of the text that is link text discounts them. The container with
+the most points shows where the text is. If it stands in an article or in the main part of the page, that is
+kept in full, whatever sections it is split into. Otherwise the text grows upwards as long as the
+parent adds prose: parts of the same kind, or a good share of the points. Siblings stay
+if they score well themselves, or are paragraphs or headings with few links. Menus, headers, footers, sidebars,
+notices, adverts, forms and reader comments are recognised by their tag, role, class or id and never count.
 """
 
 from __future__ import annotations
@@ -35,17 +37,23 @@ ASIDE_NAME = re.compile(
     r"(?:[_-]+(?:area|articles?|bars?|blocks?|body|bottom|box|btns?|buttons?|container|content|form|icons?|inner|items?|left|links?|lists?|posts?"
     r"|primary|right|secondary|section|slot|text|thread|top|unit|wrap|wrapper|[^\W_]*\d[^\W_]*))*", re.I)
 ASIDE_ROLE = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search"}
+#: Articles may be reader comments, which their own class tells.
+COMMENT_NAME = re.compile(r"comment|repl(?:y|ies)", re.I)
 BONUS = {"article": 25.0, "main": 25.0}
-#: Kept when they stand beside an article, such as a headline above it.
+#: Share of the best points that makes a sibling, or what a parent adds, part of the text.
+PART = 0.2
+#: Characters from which a block other than a paragraph counts as prose when asides are told from layout.
+SENTENCE = 25
+#: Kept when they stand beside the text, such as a headline above it.
 PROSE = {"p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "depth", "dropped", "aside", "points", "size", "links")
+    __slots__ = ("tag", "kind", "parent", "depth", "dropped", "aside", "points", "prose", "size", "links")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool, aside: bool = False):
-        self.tag, self.parent, self.dropped, self.aside = tag, parent, dropped, aside
-        self.points, self.size, self.links = BONUS.get(tag, 0.0), 0, 0
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, aside: bool = False, name: str = ""):
+        self.tag, self.kind, self.parent, self.dropped, self.aside = tag, (tag, name), parent, dropped, aside
+        self.points, self.prose, self.size, self.links = BONUS.get(tag, 0.0), 0.0, 0, 0
         self.depth = parent.depth + 1 if parent else 0
 
 
@@ -55,7 +63,8 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("#page", None, False)
-        self.nodes, self.blocks, self.parts, self.link, self.linked = [self.root], [], [], 0, 0
+        self.nodes, self.blocks, self.parts, self.linked = [self.root], [], [], 0
+        self.link = None  # the element in which a link was opened
         self.open = Counter()  # how many elements of each kind are open
         self.feed(html)
         self.close()
@@ -63,23 +72,29 @@ class PageTree(HTMLParser):
         self.drop_asides()
 
     def drop_asides(self):
-        """Drop what its class or id calls an aside, unless it holds the main part, the longest article or, without these, most prose."""
-        prose = {id(n): 0 for n in self.nodes}
-        for node, text, linked in self.blocks:
-            prose[id(node)] += len(text) - linked
-        for n in reversed(self.nodes[1:]):
-            prose[id(n.parent)] += prose[id(n)]
-        shown = [n for n in self.nodes if not n.dropped and not n.aside]
-        main = [n for n in shown if n.tag == "main"]
-        main += sorted((n for n in shown if n.tag == "article"), key=lambda n: -prose[id(n)])[:1]
-        holding = set()
-        for n in main:
-            while n and id(n) not in holding:
-                holding.add(id(n))
-                n = n.parent
+        """Drop what its class or id calls an aside.
+
+        Some names belong to the layout around the text. If all prose, or all of it in articles and the main part, stands in
+        asides, the outermost one with most of it is taken for layout, until some prose is left.
+        """
+        main, outer = set(), {}
+        for n in self.nodes:
+            if id(n.parent) in main or n.tag in BONUS and not n.aside:
+                main.add(id(n))
+        prose = [(n, len(text) - linked) for n, text, linked in self.blocks if len(text) - linked >= (1 if n.tag == "p" else SENTENCE)]
+        prose = prose or [(n, len(text)) for n, text, _ in self.blocks]
+        prose = [x for x in prose if id(x[0]) in main] or prose
+        while prose:
+            for n in self.nodes:  # parents come before their children
+                outer[id(n)] = outer.get(id(n.parent)) or (n if n.aside else None)
+            held = Counter()
+            for n, size in prose:
+                held[outer[id(n)]] += size
+            if None in held:
+                break
+            max(held, key=lambda n: (held[n], -n.depth)).aside = False
         for n in self.nodes[1:]:
-            held = id(n) in holding if main else 2 * prose[id(n)] > prose[id(self.root)]
-            n.dropped = n.dropped or n.parent.dropped or n.aside and n.tag != "article" and not held
+            n.dropped = n.dropped or n.aside or n.parent.dropped
         self.blocks = [x for x in self.blocks if not x[0].dropped]
 
     def end_block(self):
@@ -91,7 +106,7 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag == "a":
-            self.link = 1
+            self.link = self.at if any(k == "href" for k, _ in attrs) else None
         elif tag == "br":
             self.parts.append(" ")
         if tag not in BLOCKS:
@@ -106,12 +121,15 @@ class PageTree(HTMLParser):
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
         off = (self.at.dropped or tag in DROPPED or "hidden" in named or named.get("aria-hidden") == "true"
                or named.get("role", "").lower() in ASIDE_ROLE)
-        aside = tag not in ("html", "body", "main") and any(ASIDE_NAME.fullmatch(x) for k in ("class", "id") for x in named.get(k, "").split())
-        self.at = Node(tag, self.at, off, aside)
+        names = [x for k in ("class", "id") for x in named.get(k, "").split() if ASIDE_NAME.fullmatch(x)]
+        aside = tag not in ("html", "body", "main") and any(tag != "article" or COMMENT_NAME.search(x) for x in names)
+        self.at = Node(tag, self.at, off, aside, named.get("class", ""))
         self.nodes.append(self.at)
         self.open[tag] += 1
 
     def leave(self):
+        if self.link is self.at:  # a link that was never closed ends with the block around it
+            self.link = None
         self.open[self.at.tag] -= 1
         self.at = self.at.parent
 
@@ -120,7 +138,7 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag == "a":
-            self.link = 0
+            self.link = None
         if tag not in BLOCKS:
             return
         self.end_block()
@@ -132,47 +150,72 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data):
         self.parts.append(data)
-        self.linked += self.link * len(data)
+        self.linked += len(data) if self.link else 0
 
 
-def main_text(html: str) -> str:
-    """The page's main text: its blocks in page order, joined by an empty line."""
-    page = PageTree(html)
+def score(page: PageTree):
+    """Pass the points of all blocks to the elements around them, and add up prose, text and links upwards."""
     for node, text, linked in page.blocks:
         up = node if node.tag in ("#page", "body", "article", "main", "section", "div", "td") else node.parent
-        prose = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        up.points += prose
+        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+        up.points += points
         if up.parent:
-            up.parent.points += prose / 2
-        node.size, node.links = node.size + len(text), node.links + linked
-    for node in reversed(page.nodes[1:]):  # children come after their parents
-        node.parent.size, node.parent.links = node.parent.size + node.size, node.parent.links + node.links
-    scored = [n for n in page.nodes if n.size and not n.dropped]
-    if not scored:
-        return ""
+            up.parent.points += points / 2
+        node.prose, node.size, node.links = node.prose + points, node.size + len(text), node.links + linked
+    for n in reversed(page.nodes[1:]):  # children come after their parents
+        n.parent.prose, n.parent.size, n.parent.links = n.parent.prose + n.prose, n.parent.size + n.size, n.parent.links + n.links
+
+
+def _value(n: Node) -> float:
+    return n.points * (1 - n.links / n.size)
 
-    def value(n):
-        return n.points * (1 - n.links / n.size)
 
-    best = max(scored, key=lambda n: (value(n), n.depth))
+def _top(best: Node, children: dict[int, list[Node]]) -> Node:
+    """The element that holds the whole text whose best container is ``best``."""
     way = [best]
     while way[-1].parent:
         way.append(way[-1].parent)
-    whole, partly = {id(best)}, {id(n) for n in way}  # of the latter, branches that are lists of links are left out
-    if any(n.tag in BONUS for n in way):
-        whole, partly = set(), set()
-        for n in page.nodes[1:]:
-            if not n.dropped and (n.tag in BONUS or id(n.parent) in whole):
-                whole.add(id(n))
-        around = {id(n.parent) for n in page.nodes[1:] if id(n) in whole and id(n.parent) not in whole}
-        whole |= {id(n) for n in scored if n.tag in PROSE and id(n.parent) in around and n.links < n.size / 4}
-    for n in page.nodes[1:]:
+    for tag in BONUS:
+        if around := [n for n in way if n.tag == tag]:
+            return around[-1]
+    top = best
+    for n, up in zip(way, way[1:]):
+        alike = any(c is not n and c.kind == n.kind and c.links <= c.size / 2 for c in children[id(up)])
+        if alike or up.prose - n.prose >= PART * n.prose:
+            top = up
+    return top
+
+
+def main_text(html: str) -> str:
+    """The page's main text: its blocks in page order, joined by an empty line."""
+    page = PageTree(html)
+    score(page)
+    scored = [n for n in page.nodes if n.size and not n.dropped]
+    if not scored:
+        return ""
+    children: dict[int, list[Node]] = {id(n): [] for n in page.nodes}
+    for n in scored:
+        if n.parent:
+            children[id(n.parent)].append(n)
+    best = max(scored, key=lambda n: (_value(n), n.depth))
+    top = _top(best, children)
+    whole = {id(top if top.tag in BONUS else best)} - {id(n) for n in scored if n.tag in ("#page", "html", "body")}
+    partly = {id(top)}  # branches of these that are lists of links are left out
+    n = top
+    while n.parent:
+        for c in children[id(n.parent)]:
+            few_links = c is not n and c.links < c.size / 4
+            if n is top and few_links and (c.tag in PROSE or c.kind == n.kind or _value(c) >= PART * _value(best) and n.tag not in BONUS):
+                whole.add(id(c))
+            elif c.tag == "h1" and few_links:
+                whole.add(id(c))
+        n = n.parent
+    for n in scored:  # parents come before their children
         if id(n.parent) in whole:
             whole.add(id(n))
         elif id(n.parent) in partly and (n.tag in PROSE or n.links <= n.size / 2):
             partly.add(id(n))
-    chosen = whole | partly
-    return "\n\n".join(text for node, text, _ in page.blocks if id(node) in chosen)
+    return "\n\n".join(text for node, text, _ in page.blocks if id(node) in whole or id(node) in partly)
 
 
 def extract(pages: DataFrame, key: str = "page_id", html: str = "html", *carried: str) -> DataFrame:

@@ -177,6 +177,33 @@ def test_layout_names_do_not_drop_the_text(name, tag):
     assert html_text.main_text(page) == "A longer text, with some words in it."
 
 
+# made-up sentences for the pages below
+LONG, SHORT = "Some longer words, one after another, that make up a whole sentence here. " * 4, "A short text, but the page's own."
+
+
+def test_an_open_anchor_or_link_does_not_swallow_the_text():
+    blocks = [LONG.strip(), "Second, with more words.", "Third, with more words."]
+    for anchor in ("<a name=top>", "<a href=/x>"):
+        page = f"<div class=a><p>{anchor}</p>" + "".join(f"<div><p>{b}</p></div>" for b in blocks) + "</div>"
+        assert html_text.main_text(page).split("\n\n") == blocks
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("name", ["comments", "comments-area", "sidebar"])
+def test_long_comments_beside_a_short_text_go(tag, name):
+    page = f"<body><{tag}><p>{SHORT}</p></{tag}><div class={name}><div><p>{LONG}</p><p>{LONG}</p></div></div></body>"
+    assert html_text.main_text(page) == SHORT
+
+
+@pytest.mark.parametrize("tag", ["article", "div class=text"])
+def test_the_points_decide_what_belongs_to_the_text(tag, monkeypatch):
+    end = tag.split()[0]
+    page = f"<body><div class=box><p>Win a prize</p></div><div><{tag}><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></{end}></div></body>"
+    assert html_text.main_text(page) == "\n\n".join([LONG.strip()] * 3)
+    monkeypatch.setattr(html_text, "_value", lambda n: float(n.kind == ("div", "box")))
+    assert html_text.main_text(page).startswith("Win a prize")
+
+
 def test_extraction_of_odd_pages(spark, odd_rows):
     found = html_text.extract(spark.createDataFrame(odd_rows, "page_id long, html string")).collect()
     assert len(found) == len(odd_rows) and all(r.n_chars == len(r.text) for r in found)
