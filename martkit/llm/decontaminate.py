@@ -25,6 +25,7 @@ bounded however many items there are.
 from __future__ import annotations
 
 import random
+import warnings
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -124,7 +125,8 @@ def _edited(text: str, edits: int, rng: random.Random) -> str:
 def tables_needed(texts: list[str], max_edits: float, recall: float) -> tuple[int, bool]:
     """How many tables find ``recall`` of the texts' copies with ``max_edits`` edits a character.
 
-    Also whether walks must start at every character for that, not only at words.
+    Also whether walks must start at every character for that, not only at words. A warning
+    tells if all tables together find fewer.
     """
     rng = random.Random(7)
     chosen = [texts[i % len(texts)] for i in range(COPIES)]
@@ -137,6 +139,8 @@ def tables_needed(texts: list[str], max_edits: float, recall: float) -> tuple[in
             found[[i for i, _ in met]] = True
             if found.mean() >= recall:
                 return table + 1, every
+    warnings.warn(f"Items of {min(map(len, texts))} to {max(map(len, texts))} characters are found in {found.mean():.1%} of cases with "
+                  f"{max_edits:.0%} edits, not {recall:.1%}.", stacklevel=2)
     return MOST_TABLES, True
 
 

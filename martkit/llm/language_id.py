@@ -20,15 +20,15 @@ from martkit.llm.text import column_texts, in_pieces, keep_rows, sample_per_clas
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-#: Which of the first 65,536 code points are letters; all later ones are taken for letters.
-LETTERS = np.array([*map(str.isalpha, map(chr, range(1 << 16))), True])
+#: Which code points are letters. Those after the first four planes, and the last one here, are none.
+LETTERS = np.array([*map(str.isalpha, map(chr, range(1 << 18)))])
 SCHEMA = "lang_pred string, score double"
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray] | None:
     """Buckets and counts of a text's n-grams, or None if it has no letter."""
     code = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = LETTERS[np.minimum(code, 1 << 16)]
+    letter = LETTERS[np.minimum(code, len(LETTERS) - 1)]
     if not letter.any():
         return None
     code = np.where(letter, code, np.uint32(32))

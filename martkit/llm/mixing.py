@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.text import HASH_STEPS
+from martkit.llm.text import HASH_STEPS, free_name
 from martkit.session import new_work_dir
 
 #: Plans of up to this many sources are sent to every task; larger ones are joined by shuffle.
@@ -97,9 +97,9 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
 def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
                     most_repeats: float = 3.0) -> DataFrame:
     """The documents of the mix with all their columns, each as often as the mix repeats it."""
-    plan = _send(mixing_plan(_sized(docs, key, source, text), most_repeats)).select(
-        F.col("source").alias("_source"), F.col("rate").alias("_rate"), F.col("seed").alias("_seed"))
-    copies = F.floor("_rate") + _extra(F.col(key), F.col("_seed"), F.col("_rate"))
-    found = docs.join(plan, docs[source].eqNullSafe(plan["_source"]))
-    repeated = found.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-    return repeated.drop("_source", "_rate", "_seed", "_copy")
+    plan = _send(mixing_plan(_sized(docs, key, source, text), most_repeats))
+    own, rate, seed, copy = (free_name(docs, name) for name in ("mix_source", "mix_rate", "mix_seed", "mix_copy"))
+    plan = plan.select(F.col("source").alias(own), F.col("rate").alias(rate), F.col("seed").alias(seed))
+    copies = F.floor(rate) + _extra(F.col(key), F.col(seed), F.col(rate))
+    found = docs.join(plan, docs[source].eqNullSafe(plan[own]))
+    return found.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop(own, rate, seed, copy)

@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.text import hashed_below, words
+from martkit.llm.text import words
 
+#: Up to this many trusted keys are sent to every task; more are joined by shuffle.
+SENT_KEYS = 1_000_000
 TOKEN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
 
 
@@ -28,17 +30,16 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, key: str, text: str, buckets: int, most_trusted: int,
-               smoothing: float = 1.0) -> DataFrame:
-    """One row with ``ratios``: for each bucket, the log of its trusted share over its share of all n-grams.
+def log_ratios(docs: DataFrame, trusted: DataFrame, key: str, text: str, buckets: int,
+               smoothing: float = 1.0) -> list[float]:
+    """For each bucket, the log of its trusted share over its share of all n-grams.
 
-    ``trusted`` has the keys of trusted documents. About ``most_trusted`` of them are used,
-    or all if there are fewer, so they can be sent to every task.
+    ``trusted`` has the keys of trusted documents, all of which count. The result's size depends on ``buckets`` alone.
     """
-    few = trusted.select(F.col(key).alias("_key")).where("_key is not null").distinct()
-    few = few.where(hashed_below(F.col("_key"), min(1.0, most_trusted / max(1, few.count())), "trusted"))
+    keys = trusted.select(F.col(key).alias("_key")).where("_key is not null").distinct()
+    good = keys.withColumn("_trusted", F.lit(1))
     marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(
-        F.broadcast(few.withColumn("_trusted", F.lit(1))), "_key", "left")
+        F.broadcast(good) if keys.count() <= SENT_KEYS else good, "_key", "left")
     grams = marked.select("_trusted", _tokens(F.col("_text")).alias("t")).select("_trusted", F.explode(_grams(F.col("t"), buckets)).alias("b"))
     counted = grams.groupBy("b").agg(F.count("*").alias("raw"), F.count("_trusted").alias("good"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("b")).join(counted, "b", "left").na.fill(0)
@@ -47,7 +48,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str, text: str, buckets
                       F.sum("good").alias("all_good"))
     more = smoothing * buckets
     return lists.select(F.transform("x", lambda x: F.log((x["good"] + smoothing) / (F.col("all_good") + more))
-                                    - F.log((x["raw"] + smoothing) / (F.col("all_raw") + more))).alias("ratios"))
+                                    - F.log((x["raw"] + smoothing) / (F.col("all_raw") + more))).alias("ratios")).first()[0]
 
 
 def _windows(found: Column) -> Column:
@@ -74,7 +75,7 @@ def _repeated_words(sorted_: Column) -> Column:
 
 
 def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", least_ratio: float = -0.2,
-          buckets: int = 1 << 17, most_trusted: int = 500_000) -> DataFrame:
+          buckets: int = 1 << 17) -> DataFrame:
     """``(key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, ratio)`` for every row.
 
     ``kept`` is false for texts under 50 words, for texts with over half of their words in
@@ -82,14 +83,15 @@ def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     NULL texts count as empty. Repeated rows repeat their results. Windows are compared by
     64-bit hashes. Without trusted keys all ratios compare with a uniform spread.
     """
-    model = log_ratios(docs, trusted, key, text, buckets, most_trusted).scalar()
+    # one text that the planner turns into a constant list, once, outside the rows
+    ratios = F.split(F.lit(",".join(map(repr, log_ratios(docs, trusted, key, text, buckets)))), ",").cast("array<double>")
     plain = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key), plain.alias("_text")).select(key, "_text", words(F.col("_text")).alias("_words"), _tokens(F.col("_text")).alias("_tokens"))
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     measured = rows.select(key, F.size("_words").cast("long").alias("n_words"), F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
                            F.length(F.regexp_replace("_text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-                           lines.alias("_lines"), _windows(F.col("_words")).alias("_windows"), _grams(F.col("_tokens"), buckets).alias("_grams")).withColumns({"_placed": _placed(F.col("_windows")), "_ratios": model})
-    total = F.aggregate("_grams", F.lit(0.0), lambda a, b: a + F.get(F.col("_ratios"), b))
+                           lines.alias("_lines"), _windows(F.col("_words")).alias("_windows"), _grams(F.col("_tokens"), buckets).alias("_grams")).withColumn("_placed", _placed(F.col("_windows")))
+    total = F.aggregate("_grams", F.lit(0.0), lambda a, b: a + F.get(ratios, b))
     judged = measured.select(key, "n_words", "word_chars", "n_symbols", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                              _repeated_words(F.col("_placed")).cast("long").alias("n_repeat_words"), (total / F.greatest(F.size("_grams"), F.lit(1))).alias("ratio"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_groups
-from martkit.llm.text import batch_words, in_pieces
+from martkit.llm.text import batch_words, free_name, in_pieces
 from martkit.session import new_work_dir
 
 FAN_OUT = 8
@@ -235,8 +235,9 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     """
     order = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("text_hash"))
     _, rooted = _grouped(docs, key, text, shingle_words, max_bits, order)
-    chosen = rooted.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.key").alias("_kept"), F.col("least.text_hash").alias("_kept_hash"))
-    hashed = docs.withColumn("_hash", F.xxhash64(text))
-    kept = hashed.join(chosen, hashed[key].eqNullSafe(chosen["_kept"]) & (hashed["_hash"] == chosen["_kept_hash"]), "left_semi")
+    chosen = rooted.groupBy("root").agg(F.min("least").alias("least")).select(F.col("least.key").alias("kept_key"), F.col("least.text_hash").alias("kept_hash"))
+    own = free_name(docs, "own_hash")
+    hashed = docs.withColumn(own, F.xxhash64(text))
+    kept = hashed.join(chosen, hashed[key].eqNullSafe(chosen["kept_key"]) & (hashed[own] == chosen["kept_hash"]), "left_semi")
     # equal texts under one key are left; they are thinned out before the shuffle
-    return kept.dropDuplicates([key, "_hash"]).drop("_hash")
+    return kept.dropDuplicates([key, own]).drop(own)

@@ -20,6 +20,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the same with underscores before it if ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def fold(key: Column, folds: int, held_out: int) -> Column:
     """Whether a row is held out of learning: CRC-32 of its key as text, modulo ``folds``.
 

@@ -10,6 +10,7 @@ characters, to the earlier one if they hold as many.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -22,10 +23,14 @@ from martkit.llm.text import column_texts, in_pieces
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Runs of white space this long are encoded without the pattern, which would exhaust the stack.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 class Encoder:
     """A byte-level BPE tokenizer that travels to tasks as its ranks and is built there once."""
 
-    built: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
+    built: dict[int, tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]] = {}
 
     def __init__(self, lines: Iterable[str], pattern: str = PATTERN):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
@@ -36,9 +41,15 @@ class Encoder:
         if self.id not in self.built:
             sizes = np.zeros(max(self.ranks.values(), default=0) + 1, np.int64)
             sizes[list(self.ranks.values())] = [len(t) for t in self.ranks]
-            self.built[self.id] = tiktoken.Encoding("ranks", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={}), sizes
-        encoding, sizes = self.built[self.id]
-        ends = np.cumsum(sizes[encoding.encode_ordinary(text)])
+            self.built[self.id] = *(tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+                                    for pattern in (self.pattern, r"[\s\S]+")), sizes
+        encoding, unsplit, sizes = self.built[self.id]
+        tokens, done = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))  # a run leaves its last character to the word after it
+            tokens += encoding.encode_ordinary(text[done:run.start()]) + unsplit.encode_ordinary(text[run.start():end])
+            done = end
+        ends = np.cumsum(sizes[tokens + encoding.encode_ordinary(text[done:])])
         data = np.frombuffer(text.encode(), np.uint8)
         if len(data) == len(text):
             return np.concatenate([[0], ends[:-1]])[:len(ends)], ends

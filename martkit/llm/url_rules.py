@@ -2,8 +2,9 @@
 
 A listed rule names a host and the beginning of a path; it covers the host's subdomains,
 and the longest fitting rule decides. Frequent-pattern growth then learns which
-combinations of URL tokens (host endings, path parts) come with blocked URLs, among those
-that a listed rule decides. Rules with little support or confidence are dropped, and so are
+combinations of URL tokens (host labels, path parts) come with blocked URLs, among those
+that a listed rule decides. Deep URLs are cut into overlapping windows of neighbouring tokens for that; support and
+confidence of what is found are then counted over whole URLs. Rules with little support or confidence are dropped, and so are
 those that would block more open URLs than the blocked ones they were learned from, such as a
 bare host ending, and those that a shorter rule already implies. What is left is looked up through an inverted index: each mined rule is filed under its
 rarest token, so a URL is compared only with rules that can match it.
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCKED = "label=block"
+#: Neighbouring tokens that may form a rule. It bounds how many combinations one URL has, however deep it is.
+WINDOW = 6
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -37,28 +40,38 @@ def listed_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Colu
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens: each label of the host, the last one marked, and the first parts of the path without digits."""
+    """Distinct tokens: each label of the host, the last one first and marked, and the parts of the path without digits."""
     labels = F.array_remove(F.split(host, r"\."), "")
     parts = F.filter(F.split(path, "/"), lambda p: p.rlike(r"^[^0-9]+$"))
     top = F.when(F.size(labels) > 0, F.array(F.concat(F.lit("top:"), F.element_at(labels, -1)))).otherwise(F.array().cast("array<string>"))
     names = F.transform(F.slice(labels, 1, F.greatest(F.size(labels) - 1, F.lit(0))), lambda x: F.concat(F.lit("host:"), x))
-    return F.array_distinct(F.concat(top, names, F.transform(F.slice(parts, 1, 3), lambda x: F.concat(F.lit("path:"), x))))
+    return F.array_distinct(F.concat(top, F.reverse(names), F.transform(parts, lambda x: F.concat(F.lit("path:"), x))))
 
 
-def mine_rules(urls: DataFrame, min_support: float, min_confidence: float, most_tokens: int) -> list[list[str]]:
+def _windows(tokens: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - WINDOW + 1, F.lit(1))), lambda at: F.slice(tokens, at, WINDOW))
+
+
+def mine_rules(urls: DataFrame, min_support: float, min_confidence: float) -> list[list[str]]:
     """Token combinations of ``urls(tokens, blocked)`` that come with blocked URLs, none implied by a shorter one.
 
     URLs whose ``blocked`` is NULL are open: they teach nothing, but no rule may match more of
-    them than of the blocked ones. Support bounds their number: URLs have few tokens, so few combinations can be in a
-    given share of all URLs.
+    them than of the blocked ones. Support bounds the number of rules: windows have few tokens, so few
+    combinations can be in a given share of them.
     """
-    items = urls.where("blocked is not null").select(F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    found = model.associationRules.where((F.element_at("consequent", 1) == BLOCKED) & (F.size("antecedent") <= most_tokens))
+    decided = urls.where("blocked is not null").select("blocked", _windows(F.col("tokens")).alias("windows"))
+    n, windows = decided.agg(F.count("*"), F.sum(F.size("windows"))).first()
+    if not n:
+        return []
+    label = F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
+    items = decided.select(F.explode("windows").alias("window"), "blocked").select(F.concat("window", label).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support * n / windows, minConfidence=min_confidence).fit(items)
+    found = model.associationRules.where(F.element_at("consequent", 1) == BLOCKED)
     rules = sorted((sorted(r.antecedent) for r in found.select("antecedent").collect()), key=lambda r: (len(r), r))
     matches = urls.select(F.explode(matched_rules(F.col("tokens"), rules)).alias("rule"), "blocked").groupBy("rule").agg(
-        F.count_if(F.col("blocked").isNull()).alias("open"), F.count_if("blocked").alias("known"))
-    narrow = {tuple(r.rule) for r in matches.where("open <= known").select("rule").collect()}
+        F.count_if(F.col("blocked").isNull()).alias("open"), F.count_if("blocked").alias("known"), F.count("blocked").alias("decided"))
+    good = (F.col("open") <= F.col("known")) & (F.col("known") >= min_support * n) & (F.col("known") >= min_confidence * F.col("decided"))
+    narrow = {tuple(r.rule) for r in matches.where(good).select("rule").collect()}
     kept: list[list[str]] = []
     for rule in (r for r in rules if tuple(r) in narrow):
         if not any(set(shorter) <= set(rule) for shorter in kept):
@@ -89,7 +102,7 @@ def matched_rule(tokens: Column, rules: list[list[str]]) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url", min_support: float = 0.002,
-               min_confidence: float = 0.9, most_tokens: int = 3) -> DataFrame:
+               min_confidence: float = 0.9) -> DataFrame:
     """``(key, host, path, rule, verdict, mined)`` for every row.
 
     ``rule`` is the listed rule that decides, else NULL. The verdicts of listed rules
@@ -102,6 +115,6 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], key: str = "page_id", ur
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     judged = parted.select("*", rule.alias("rule"), verdict.alias("listed"), url_tokens(F.col("host"), F.col("path")).alias("tokens"))
     learn = judged.select("tokens", (F.col("listed") == "block").alias("blocked"))
-    mined = matched_rule(F.col("tokens"), mine_rules(learn, min_support, min_confidence, most_tokens))
+    mined = matched_rule(F.col("tokens"), mine_rules(learn, min_support, min_confidence))
     return judged.select(key, "host", "path", "rule", "listed", mined.alias("mined")).select(
         key, "host", "path", "rule", F.coalesce("listed", F.when(F.col("mined").isNotNull(), "block").otherwise("allow")).alias("verdict"), "mined")

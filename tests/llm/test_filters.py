@@ -1,5 +1,6 @@
 """Language, quality, URL, decontamination and rule operators on small made-up rows."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -37,6 +38,11 @@ def test_language_of_odd_rows(spark, labelled, odd_rows):
     assert {r.lang_pred for r in language_id.identify(docs, unlearned).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("text, letter", [("\U0001f600\U0001f600 12", False), ("\U00020000", True), ("\U0010ffff \U000e0041", False), ("12 é", True)])
+def test_letters_beyond_the_first_plane(text, letter):
+    assert (language_id.ngram_counts(text) is not None) == letter
+
+
 def test_quality_follows_the_labels_and_handles_odd_rows(spark, odd_rows):
     rows = [(i, invented("en", i) if i % 2 else " ".join(w + "&&&" for w in invented("en", i).split())) for i in range(200)]
     docs = spark.createDataFrame(rows + [(1000 + i, t) for i, (_, t) in enumerate(odd_rows)], "doc_id long, text string")
@@ -175,6 +181,36 @@ def test_urls_by_listed_and_mined_rules(spark):
     assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
 
 
+def test_deep_parts_of_a_path_can_make_a_rule(spark):
+    rules = {"com/": "allow", "bad.com/": "block"}
+    deep = "/a/b/c/d/e/f/g/h"
+    urls = [f"http://h{i}.bad.com{deep}/casino/x" for i in range(30)] + [f"http://h{i}.com{deep}/news/x" for i in range(30)]
+    urls += [f"http://h.org{deep}/casino/x/{i}" for i in range(9)] + [f"http://h.org{deep}/news/x/{i}" for i in range(9)]
+    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, min_support=0.05).collect()
+    assert [r.verdict for r in sorted(found)[60:]] == ["block"] * 9 + ["allow"] * 9
+
+
+def test_every_trusted_document_counts(spark, monkeypatch):
+    # made-up words; the ratio is compared with a plain count
+    docs = [(i, " ".join(f"w{(i * k) % 7}" for k in range(60))) for i in range(12)]
+    frame, trusted = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i,) for i in range(5)], "doc_id long")
+    grams = {i: list(zip(t.split(), [None, *t.split()])) for i, t in docs}
+    every, good = Counter(g for x in grams.values() for g in x), Counter(g for i in range(5) for g in grams[i])
+    n = 1 << 12
+    def ratio(g):
+        return math.log((good[g] + 1) / (good.total() + n)) - math.log((every[g] + 1) / (every.total() + n))
+    for most in (0, 100):  # joined by shuffle, and sent
+        monkeypatch.setattr(ngram_ratio, "SENT_KEYS", most)
+        for r in ngram_ratio.judge(frame, trusted, buckets=n).collect():
+            expected = sum(map(ratio, grams[r.doc_id])) / 60
+            assert math.isclose(r.ratio, expected, rel_tol=1e-9) and r.kept == (not r.base_failed and expected >= -0.2)
+
+
+def test_a_missed_recall_is_reported():
+    with pytest.warns(UserWarning, match="are found in"):
+        decontaminate.tables_needed(["some short words, made up"], 0.6, 0.999)
+
+
 def test_open_urls_do_not_speak_against_a_rule_but_bound_it(spark):
     rules = {"com/": "allow", "com/casino/": "block", "net/es/": "block"}
     urls = [f"http://h{i}.com/casino/{i}" for i in range(40)] + [f"http://h{i}.com/news/{i}" for i in range(40)]

@@ -113,6 +113,13 @@ def test_mixing_targets_and_repeats(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_columns_named_like_helpers_stay(spark):
+    rows = [(i, "ab"[i % 2], invented("en", i, 20 + i), i, i, i, i) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, mix_rate int, mix_seed int, Mix_source int, own_hash int")
+    for kept in (mixing.mixed_documents(docs), simhash.keep_one_of_each(docs)):
+        assert kept.columns == docs.columns and set(map(tuple, kept.collect())) <= set(rows)
+
+
 def test_likelihood_is_exact_and_base_scores_are_smoothed_counts(spark, odd_rows):
     rows = [(i, invented(lang, i, 20), i % 10 == 0) for i, lang in enumerate(["en", "de"] * 40)] + [(1000 + i, t, True) for i, (_, t) in enumerate(odd_rows)]
     found = {r.doc_id: r for r in hidden_markov.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), states=3).collect()}
@@ -228,6 +235,16 @@ def test_section_tokens_add_up_to_the_whole(spark, encoder, odd_rows):
         assert len(own) == whole.count("\n") + 1 and all(0 <= r.n_shared <= r.n_tokens for r in own)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \t"])
+def test_very_long_blanks_are_encoded_like_short_ones(encoder, blank, monkeypatch):
+    whole = [f"Some words{blank * 600}and more, {blank * 700}", f"{blank * 500}one", blank * 501]
+    expected = [encoder.spans(text) for text in whole]
+    monkeypatch.setattr(token_counts, "LONG_BLANK", re.compile(r"\s{400,}"))
+    assert all(np.array_equal(a, b) for text, spans in zip(whole, expected) for a, b in zip(encoder.spans(text), spans))
+    monkeypatch.undo()
+    assert encoder.spans(blank * 1_000_000 + "x")[1][-1] == len(blank) * 1_000_000 + 1
+
+
 def test_crossing_tokens_go_where_most_of_them_lies():
     tokens, shared = token_counts.share_out(np.array([0, 2, 6]), np.array([2, 6, 8]), np.array([0, 3, 5, 5, 8]))
     assert tokens.tolist() == [1, 1, 0, 1] and shared.tolist() == [0, 1, 0, 0]
