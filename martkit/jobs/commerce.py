@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from martkit.functions.dates import ts_literal
 from martkit.jobs.ingest import load_entity
-from martkit.operators import history, partitions, quality
+from martkit.operators import history, merge, partitions, quality
 from martkit.operators.tables import append_table, read_if_exists, write_table
 from martkit.plans import commerce as C
 from martkit.session import configure, new_work_dir
@@ -124,6 +124,11 @@ def category_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return C.category_revenue_by_month(lines, _latest_products(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products are ordered together, how often, and how much more often than by chance."""
+    return C.products_bought_together(C.order_lines(accepted(spark, folder, "order_items")))
+
+
 def gross_margin_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Gross margin per product category and month at the costs valid when each line was sold."""
     lines, products = C.order_lines(accepted(spark, folder, "order_items")), accepted(spark, folder, "products")
@@ -361,6 +366,18 @@ TABLE_PARENTS = [("orders", "customer_id", "customer_history"), ("orders", "stor
                  ("raw_products", "supplier_id", "raw_suppliers")]
 
 
+#: Entity, key and tracked fields of each stored history.
+HISTORIES = {"customer_history": ("customers", "customer_id", C.CUSTOMER_TRACKED), "store_history": ("stores", "store_id", C.STORE_TRACKED),
+             "product_history": ("products", "product_id", C.PRODUCT_TRACKED)}
+
+
+def _key_report(made: dict[str, DataFrame]) -> DataFrame:
+    """Rows, missing, repeated and parentless ids of the tables of the order side."""
+    report = [quality.key_counts(made[t], t, key, F.col("is_current") if t.endswith("_history") else None) for t, key in TABLE_IDS.items()]
+    report += [quality.orphan_count(made[t], t, key, made[parent]) for t, key, parent in TABLE_PARENTS]
+    return reduce(DataFrame.unionByName, report)
+
+
 def order_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole order side on empty targets; returns the report on its tables' keys.
 
@@ -376,6 +393,63 @@ def order_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     made["order_fact"] = write_table(C.build_order_fact(lines, made["orders"], made["customer_history"]), new_work_dir(spark, "order_fact"))
     for name, rows in made.items():
         rows.createOrReplaceTempView(name)
-    report = [quality.key_counts(made[t], t, key, F.col("is_current") if t.endswith("_history") else None) for t, key in TABLE_IDS.items()]
-    report += [quality.orphan_count(made[t], t, key, made[parent]) for t, key, parent in TABLE_PARENTS]
-    return write_table(reduce(DataFrame.unionByName, report), new_work_dir(spark, "key_report"), "order_mart_report")
+    return write_table(_key_report(made), new_work_dir(spark, "key_report"), "order_mart_report")
+
+
+def _load_new_files(spark: SparkSession, root: str, entity: str, landed: DataFrame, load: str) -> DataFrame:
+    """Append the files of ``landed`` that no earlier run loaded; returns all loaded rows with ``_arrived_at`` and ``load``.
+
+    The list of loaded files is written last: rows of a load that it doesn't name were left by a stopped run and don't count.
+    """
+    listed = f"{root}/files_{entity}"
+    done = read_if_exists(spark, listed)
+    fresh = landed if done is None else landed.join(done.select("_file"), "_file", "left_anti")
+    found = write_table(fresh.groupBy("_file").agg(F.min("_arrived_at").alias("_arrived_at")).withColumn("load", F.lit(load)),
+                        new_work_dir(spark, "new_files"))
+    if done is None or not found.isEmpty():
+        L.write_load(fresh, entity, f"{root}/raw_{entity}/load={load}", f"{root}/rejected_{entity}/load={load}")
+        append_table(found, listed)
+    return spark.read.parquet(f"{root}/raw_{entity}").join(spark.read.parquet(listed), ["_file", "load"])
+
+
+def order_mart_update(spark: SparkSession, root: str, run_id: str, landed: dict[str, DataFrame]) -> DataFrame:
+    """One run of the stored order side below ``root``; returns its report.
+
+    ``landed`` has all rows that have arrived so far, by entity. Only files that aren't loaded yet are converted; they go to the
+    raw tables, and from there into histories, orders and order-line fact. Runs follow whole days of arrival.
+    The report tells each table's rows, how many the run inserted and updated, and its failed key checks.
+    """
+    load = history.new_run_id()
+    raw = {e: _load_new_files(spark, root, e, rows, load) for e, rows in landed.items()}
+    made = {f"raw_{e}": rows for e, rows in raw.items()}
+    for name, (entity, key, tracked) in HISTORIES.items():
+        made[name] = merge_history_run(spark, f"{root}/{name}", raw[entity].drop("load"), key, tracked)
+    made["orders"] = merge_orders_run(spark, f"{root}/orders", raw["orders"].where(F.col("load") == load)).select(*C.ORDER_FIELDS)
+    made["order_fact"] = order_fact_run(spark, f"{root}/order_fact", raw["order_items"], raw["orders"], made["customer_history"]).drop(
+        "inserted_on", "changed_on")
+    runs = read_if_exists(spark, f"{root}/runs")
+    last = None if runs is None else runs.agg(F.max("load")).first()[0]
+    counts = []
+    for name, key in TABLE_IDS.items():
+        if name.startswith("raw_"):  # raw tables only grow
+            count = made[name].agg(F.count("*").alias("total"), F.count_if(F.col("load") == load).alias("inserted"), F.lit(0).cast("bigint").alias("updated"))
+        else:
+            keys = [key, "valid_from"] if name in HISTORIES else [key]
+            now = write_table(merge.row_digests(made[name], keys), f"{root}/digests/{load}/{name}")
+            count = merge.count_changes(last and spark.read.parquet(f"{root}/digests/{last}/{name}"), now, keys)
+        counts.append(count.select(F.lit(name).alias("table_name"), "*"))
+    failed = _key_report(made).where("measure <> 'total'").groupBy("table_name").agg(F.sum("rows").alias("failures"))
+    report = reduce(DataFrame.unionByName, counts).join(failed, "table_name").unpivot(
+        ["table_name"], ["total", "inserted", "updated", "failures"], "measure", "rows")
+    out = write_table(report.select(F.lit(run_id).alias("run_id"), "*"), f"{root}/reports/{load}")
+    append_table(spark.createDataFrame([(load,)], "load string"), f"{root}/runs")
+    return out
+
+
+def order_mart_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """The order side on two days: built from the early files, then brought up to date with all later ones."""
+    configure(spark)
+    root = new_work_dir(spark, "order_mart")
+    landed = {e: tables.landed(spark, folder, e) for e in L.ENTITIES}
+    early = {e: _before(rows, SNAPSHOT_CUTOFF) for e, rows in landed.items()}
+    return order_mart_update(spark, root, "run-1", early).unionByName(order_mart_update(spark, root, "run-2", landed))

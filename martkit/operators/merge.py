@@ -9,6 +9,7 @@ source row is inserted, a NULL-keyed target row stays.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,6 +105,25 @@ def scd1_merge(target: DataFrame | None, source: DataFrame, keys: list[str],
     return j.select(*out)
 
 
+def row_digests(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``content``: a hash of all other columns that tells a NULL from every value and from its place."""
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.select(*keys, F.xxhash64(*rest, *[F.col(c).isNull() for c in rest]).alias("content"))
+
+
+def count_changes(before: DataFrame | None, after: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: ``total`` rows of ``after``, how many were ``inserted`` and ``updated`` since ``before``.
+
+    Both sides are ``row_digests``, so only keys and hashes are shuffled, never whole rows.
+    """
+    if before is None:
+        return after.agg(F.count("*").alias("total"), F.count("*").alias("inserted"), F.lit(0).cast("bigint").alias("updated"))
+    old = before.select(*[F.col(k).alias(f"old_{k}") for k in keys], F.col("content").alias("old_content"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys])
+    return after.join(old, same, "left").agg(F.count("*").alias("total"), F.count_if(F.col("old_content").isNull()).alias("inserted"),
+                                             F.count_if(F.col("content") != F.col("old_content")).alias("updated"))
+
+
 def high_water_mark(target: DataFrame | None, column: str, floor):
     """Greatest non-NULL value of ``column`` in the target, or ``floor`` when empty or absent.
 

@@ -169,6 +169,25 @@ def category_revenue_by_month(lines: DataFrame, products: DataFrame) -> DataFram
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
 
 
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: how many orders hold both and each, and how much more than by chance.
+
+    Pairs arise inside an order, one product at a time, so no two orders and no two tables of products
+    meet. What an order holds is bounded by what one customer buys at once.
+    """
+    sold = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    baskets = sold.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+    firsts = baskets.where(F.size("basket") > 1).select("basket", F.posexplode("basket").alias("at", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("product_b"))
+    together = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    each = sold.groupBy("product_id").agg(F.count("*").alias("orders"))
+    n = baskets.agg(F.count("*").alias("n")).scalar()
+    for side in "ab":
+        together = together.join(each.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("orders_together") * n.cast("double") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def gross_margin_by_month(lines: DataFrame, products: DataFrame, price_history: DataFrame) -> DataFrame:
     """Revenue, cost and margin per category and month, each line at the product cost valid when it was sold.
 

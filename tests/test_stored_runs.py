@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martkit.jobs import commerce, mart
 from martkit.plans import commerce as C
 from martkit.session import new_work_dir
+from martkit.sources import landed as L, tables
 from tests.compare import assert_same_rows, sql_rows
 
 WEEKS_SQL = """
@@ -78,6 +79,20 @@ def test_order_run_reports_the_keys_of_its_tables(spark, data_dir):
         assert report[table, key, "orphans"] == sum(r[0] not in known for r in spark.table(table).select(key).collect())
 
 
+def test_order_side_brought_up_to_date_equals_one_build(spark, sf0001):
+    landed = {e: tables.landed(spark, sf0001, e) for e in L.ENTITIES}
+    root, ids = new_work_dir(spark, "order_mart"), commerce.TABLE_IDS
+    early = {e: rows.where("_arrived_at < timestamp_ntz '2023-07-01'") for e, rows in landed.items()}
+    runs = [{tuple(r[1:3]): r[3] for r in commerce.order_mart_update(spark, root, name, rows).collect()}
+            for name, rows in (("first", early), ("second", landed), ("third", landed))]
+    once = commerce.order_mart_run(spark, sf0001).groupBy("table_name").agg(
+        F.sum(F.when(F.col("measure") == "total", F.col("rows"))), F.sum(F.when(F.col("measure") != "total", F.col("rows")))).collect()
+    assert {(t, runs[1][t, "total"], runs[1][t, "failures"]) for t in ids} == set(map(tuple, once))
+    for t in ids:
+        assert runs[0][t, "total"] == runs[0][t, "inserted"] and runs[1][t, "total"] == runs[0][t, "total"] + runs[1][t, "inserted"]
+        assert (runs[2][t, "total"], runs[2][t, "inserted"], runs[2][t, "updated"]) == (runs[1][t, "total"], 0, 0)
+
+
 def test_a_hot_customer_is_split_and_rows_without_one_are_spread(spark):
     # made-up lines: a third without a customer, a third of one customer, the rest of many
     n = 60_000
