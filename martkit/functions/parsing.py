@@ -35,9 +35,8 @@ def clean(c: Column) -> Column:
 
 def to_timestamp(t: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS[.ffffff]' (space or 'T') or 'MM/DD/YYYY HH:MM:SS'."""
-    iso = F.regexp_replace(t, "T", " ")
     us = F.regexp_replace(t, _US_TS, "$3-$1-$2 $4")
-    return (F.when(t.rlike(_ISO_TS), iso.try_cast("timestamp_ntz"))
+    return (F.when(t.rlike(_ISO_TS), t.try_cast("timestamp_ntz"))
             .when(t.rlike(_US_TS), us.try_cast("timestamp_ntz")))
 
 

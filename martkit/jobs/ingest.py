@@ -8,6 +8,7 @@ to the entity's raw table and writes the rejected rows to a quarantine table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,9 @@ def load_json_landing(spark: SparkSession, root: str) -> DataFrame:
     """Load the JSON files of all six entities; one row per file with its reason of refusal or its row counts."""
     configure(spark)
     out, counts = new_work_dir(spark, "raw"), []
-    for entity in L.ENTITIES:
-        loaded, rejected, refused = load_json_files(spark, root, entity, out)
+    with ThreadPoolExecutor(max_workers=len(L.ENTITIES)) as pool:
+        loads = list(pool.map(lambda e: load_json_files(spark, root, e, out), L.ENTITIES))
+    for loaded, rejected, refused in loads:
         none = F.lit(None).cast("string")
         counts += [loaded.select("_file", none.alias("reason"), F.lit(1).alias("ok"), F.lit(0).alias("bad")),
                    rejected.select("_file", none.alias("reason"), F.lit(0).alias("ok"), F.lit(1).alias("bad")),

@@ -22,6 +22,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.tables import write_table
+from martkit.session import new_work_dir
 from martkit.sources.landed import ENTITIES, text_schema
 
 
@@ -66,32 +68,36 @@ def read_csv_files(spark: SparkSession, root: str, entity: str, multi_line: bool
 
 
 def _json_reason(text: Column, items: Column) -> Column:
-    """Why a JSON file is refused, or NULL: ``items`` are the elements of its array as text, NULL if it can't be read.
+    """Why a JSON file can't be read as an array, or NULL: ``items`` are the array's elements as text, NULL if it can't be read.
 
     ``utf8``: bytes that aren't UTF-8. ``octal``: a number with a leading zero. ``syntax``: anything else that isn't an
-    array of JSON values. ``duplicate_key``: an object that names a field twice.
+    array of JSON values.
     """
     lenient = F.from_json(text, "array<string>", {"allowNumericLeadingZeros": "true"})
-    sound = F.forall(items, lambda e: e.isNull() | F.try_parse_json(e).isNotNull())
-    return (F.when(~F.is_valid_utf8(text), "utf8").when(items.isNull(), F.when(lenient.isNotNull(), "octal").otherwise("syntax"))
-            .when(~sound, "duplicate_key"))
+    return F.when(~F.is_valid_utf8(text), "utf8").when(items.isNull(), F.when(lenient.isNotNull(), "octal").otherwise("syntax"))
 
 
 def read_json_files(spark: SparkSession, root: str, entity: str) -> tuple[DataFrame, DataFrame]:
     """(rows, refused files): every element of every JSON array file of an entity.
 
-    A refused file gives no rows, only its ``_file`` and the ``reason``. Elements are parsed one by
-    one, because a parsed value has a size limit that a whole file may exceed.
+    A refused file gives no rows, only its ``_file`` and the ``reason``; ``duplicate_key`` is an object that names a
+    field twice. One task splits a file into its elements; these are spread over all tasks and parsed
+    there, once, into a work table that both results read.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.json").load(entity_folder(root, entity))
              .select("content", relative_path(F.col("_metadata.file_path"), root).alias("_file")))
     text = files.select("_file", F.col("content").cast("string").alias("_text")).withColumn(
         "_items", F.from_json("_text", "array<string>"))
-    judged = text.select("_file", "_items", _json_reason(F.col("_text"), F.col("_items")).alias("reason"))
-    elems = judged.where("reason is null").select("_file", F.explode("_items").alias("_e")).select("_file", F.try_parse_json("_e").alias("_e"))
+    judged = text.select("_file", "_items", _json_reason(F.col("_text"), F.col("_items")).alias("_refusal"))
+    elems = judged.select("_file", "_refusal", F.posexplode(F.when(F.col("_refusal").isNull(), F.col("_items")).otherwise(
+        F.array(F.lit(None).cast("string")))).alias("_at", "_text")).repartition("_file", "_at")
+    parsed = elems.withColumn("_e", F.try_parse_json("_text"))
     fields = [F.try_variant_get("_e", f"$.{f.name}", "string").alias(f.name) for f in ENTITIES[entity]]
-    return elems.select(*fields, "_file"), judged.where("reason is not null").select("_file", "reason")
+    twice = F.when(F.col("_text").isNotNull() & F.col("_e").isNull(), "duplicate_key")
+    read = write_table(parsed.select(*fields, "_file", F.coalesce("_refusal", twice).alias("reason")), new_work_dir(spark, f"json_{entity}"))
+    refused = read.where("reason is not null").select("_file", "reason").distinct()
+    return read.drop("reason").join(refused, "_file", "left_anti").select(*[f.name for f in ENTITIES[entity]], "_file"), refused
 
 
 def read_parquet_files(spark: SparkSession, root: str, entity: str) -> DataFrame:

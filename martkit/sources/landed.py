@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,15 +164,16 @@ def load(landed: DataFrame, entity: str, now=None, keep: tuple[str, ...] = ()) -
 
 
 def write_load(landed: DataFrame, entity: str, raw_path: str, quarantine_path: str,
-               now=None) -> tuple[DataFrame, DataFrame]:
+               now=None, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Append accepted rows to the raw table and rejected rows to the quarantine.
 
-    Two passes over the input: the conversion runs inside generated code and the
-    Parquet scan is columnar, so reading the input twice costs less than writing it to a
-    staging table and copying it, and each output is written exactly once.
+    Fields are converted once: both writes read the converted rows from the executors' disks.
     """
     spark = landed.sparkSession
-    loaded, refused = load(landed, entity, now)
-    loaded.write.mode("append").parquet(raw_path)
-    refused.write.mode("append").parquet(quarantine_path)
+    converted = convert(landed, entity, keep).persist(StorageLevel.DISK_ONLY)
+    try:
+        accepted(converted, entity, now, keep).write.mode("append").parquet(raw_path)
+        rejected(converted, entity).write.mode("append").parquet(quarantine_path)
+    finally:
+        converted.unpersist()
     return spark.read.parquet(raw_path), spark.read.schema(REJECTED_SCHEMA).parquet(quarantine_path)
