@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.functions.dates import ts_literal
-from martkit.jobs.ingest import load_entity
 from martkit.operators import history, merge, partitions, quality
 from martkit.operators.tables import append_table, read_if_exists, write_table
 from martkit.plans import commerce as C
@@ -208,7 +209,8 @@ def order_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
     Each line tells which day's load added it and which last changed it.
     """
     root, histories = new_work_dir(spark, "order_fact"), new_work_dir(spark, "customer_history")
-    items, orders, customers = (accepted(spark, folder, e) for e in ("order_items", "orders", "customers"))
+    # both runs read the rows several times, so they are converted once and stored
+    items, orders, customers = (write_table(accepted(spark, folder, e), new_work_dir(spark, e)) for e in ("order_items", "orders", "customers"))
     for seen in (lambda rows: _before(rows, SNAPSHOT_CUTOFF), lambda rows: rows):
         versions = merge_history_run(spark, histories, seen(customers), "customer_id", C.CUSTOMER_TRACKED)
         fact = order_fact_run(spark, root, seen(items), seen(orders), versions)
@@ -378,6 +380,19 @@ def _key_report(made: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, report)
 
 
+def _side_by_side(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run jobs that don't need each other at the same time, so that the last tasks of one leave no core idle."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return dict(zip(jobs, pool.map(lambda job: job(), jobs.values())))
+
+
+def _histories_and_orders(spark: SparkSession, root: str, raw: dict[str, DataFrame], versions: DataFrame) -> dict[str, DataFrame]:
+    """Merge the rows of ``raw`` into the three histories below ``root``, and order ``versions`` into the orders."""
+    jobs = {name: lambda name=name, e=e, key=key, tracked=tracked: merge_history_run(spark, f"{root}/{name}", raw[e], key, tracked)
+            for name, (e, key, tracked) in HISTORIES.items()}
+    return _side_by_side(jobs | {"orders": lambda: merge_orders_run(spark, f"{root}/orders", versions).select(*C.ORDER_FIELDS)})
+
+
 def order_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole order side on empty targets; returns the report on its tables' keys.
 
@@ -385,10 +400,12 @@ def order_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     the orders and the order-line fact, then counts rows, missing and repeated ids, and ids
     without a parent. Failed checks are reported, not raised.
     """
-    raw = new_work_dir(spark, "raw")
-    made = {f"raw_{e}": load_entity(spark, folder, e, raw)[0] for e in L.ENTITIES}
-    made |= {"customer_history": scd2_customers(spark, folder), "store_history": scd2_stores(spark, folder),
-             "product_history": product_price_history(spark, folder), "orders": upsert_orders(spark, folder)}
+    configure(spark)
+    raw, landed = new_work_dir(spark, "raw"), {e: tables.landed(spark, folder, e) for e in L.ENTITIES}
+    # histories and orders need the arrival times: the raw tables keep them, so that no row is converted twice
+    rows = _side_by_side({e: lambda e=e: L.write_load(landed[e], e, f"{raw}/raw_{e}", f"{raw}/rejected_{e}", keep=("_arrived_at",))[0]
+                          for e in L.ENTITIES})
+    made = {f"raw_{e}": r.drop("_arrived_at") for e, r in rows.items()} | _histories_and_orders(spark, new_work_dir(spark, "order_mart"), rows, rows["orders"])
     lines = C.order_lines(made["raw_order_items"], require_time=False)
     made["order_fact"] = write_table(C.build_order_fact(lines, made["orders"], made["customer_history"]), new_work_dir(spark, "order_fact"))
     for name, rows in made.items():
@@ -420,24 +437,24 @@ def order_mart_update(spark: SparkSession, root: str, run_id: str, landed: dict[
     The report tells each table's rows, how many the run inserted and updated, and its failed key checks.
     """
     load = history.new_run_id()
-    raw = {e: _load_new_files(spark, root, e, rows, load) for e, rows in landed.items()}
+    raw = _side_by_side({e: lambda e=e, rows=rows: _load_new_files(spark, root, e, rows, load) for e, rows in landed.items()})
     made = {f"raw_{e}": rows for e, rows in raw.items()}
-    for name, (entity, key, tracked) in HISTORIES.items():
-        made[name] = merge_history_run(spark, f"{root}/{name}", raw[entity].drop("load"), key, tracked)
-    made["orders"] = merge_orders_run(spark, f"{root}/orders", raw["orders"].where(F.col("load") == load)).select(*C.ORDER_FIELDS)
+    made |= _histories_and_orders(spark, root, {e: rows.drop("load") for e, rows in raw.items()}, raw["orders"].where(F.col("load") == load))
     made["order_fact"] = order_fact_run(spark, f"{root}/order_fact", raw["order_items"], raw["orders"], made["customer_history"]).drop(
         "inserted_on", "changed_on")
     runs = read_if_exists(spark, f"{root}/runs")
     last = None if runs is None else runs.agg(F.max("load")).first()[0]
-    counts = []
-    for name, key in TABLE_IDS.items():
+
+    def changes(name: str, key: str) -> DataFrame:
         if name.startswith("raw_"):  # raw tables only grow
             count = made[name].agg(F.count("*").alias("total"), F.count_if(F.col("load") == load).alias("inserted"), F.lit(0).cast("bigint").alias("updated"))
         else:
             keys = [key, "valid_from"] if name in HISTORIES else [key]
             now = write_table(merge.row_digests(made[name], keys), f"{root}/digests/{load}/{name}")
             count = merge.count_changes(last and spark.read.parquet(f"{root}/digests/{last}/{name}"), now, keys)
-        counts.append(count.select(F.lit(name).alias("table_name"), "*"))
+        return count.select(F.lit(name).alias("table_name"), "*")
+
+    counts = _side_by_side({name: lambda name=name, key=key: changes(name, key) for name, key in TABLE_IDS.items()}).values()
     failed = _key_report(made).where("measure <> 'total'").groupBy("table_name").agg(F.sum("rows").alias("failures"))
     report = reduce(DataFrame.unionByName, counts).join(failed, "table_name").unpivot(
         ["table_name"], ["total", "inserted", "updated", "failures"], "measure", "rows")
