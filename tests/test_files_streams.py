@@ -201,3 +201,10 @@ def test_json_files_are_refused_one_by_one(spark, tmp_path):
     found = {r.path.split("/")[-1]: tuple(r)[1:] for r in loads.load_json_landing(spark, str(tmp_path)).collect()}
     assert found == {f"{r}.json": ("customers", r, 0, 0) for r in ("syntax", "octal", "duplicate_key", "utf8")} | {
         "None.json": ("customers", None, 1, 1), "none.json": ("orders", None, 0, 0)}
+
+
+def test_json_files_are_parsed_once_for_all_results(spark, tmp_path):
+    _write(str(tmp_path), "landing/stores/2023/01/01/a.json", '[{"store_id": "1"}, null]')
+    for part in files.read_json_files(spark, str(tmp_path), "stores"):
+        assert not any(f.endswith(".json") for f in part.inputFiles())
+    assert {r.store_id for r in files.read_json_files(spark, str(tmp_path), "stores")[0].collect()} == {"1", None}
