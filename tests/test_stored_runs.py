@@ -2,6 +2,7 @@
 
 import glob
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,8 @@ def test_a_hot_customer_is_split_and_rows_without_one_are_spread(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert len(rows) == n and all(r["version"] == r["customer_id"] for r in rows)
     assert "skew=true" in plan
+
+
+def test_independent_builds_run_at_the_same_time():
+    both = threading.Barrier(2, timeout=20)  # passes only if two jobs wait at once
+    assert sorted(commerce._side_by_side({name: both.wait for name in ("orders", "history")}).values()) == [0, 1]
