@@ -60,9 +60,8 @@ def merge_orders_run(spark: SparkSession, root: str, versions: DataFrame) -> Dat
     schema = T.StructType([*L.typed_schema("orders").fields, T.StructField("_file", T.StringType()),
                            T.StructField("order_month", T.DateType())])
     if read_if_exists(spark, f"{root}/replaced") is None:
-        rows = write_table(C.upsert_orders(None, versions).withColumn("order_month", C.order_month()), new_work_dir(spark, "orders"))
-        months = [r[0] for r in rows.select("order_month").distinct().collect()]
-        partitions.replace_partitions(rows, "order_month", months, root)
+        rows = C.upsert_orders(None, versions).withColumn("order_month", C.order_month())
+        partitions.replace_partitions(rows, "order_month", None, root)
         run = None
     else:
         stored = partitions.read_partitions(spark, root, "order_month", schema).drop("run")

@@ -22,14 +22,18 @@ def is_one_of(column: Column, values: list) -> Column:
     return found | column.isNull() if None in values else found
 
 
-def replace_partitions(rows: DataFrame, column: str, values: list, root: str) -> str:
+def replace_partitions(rows: DataFrame, column: str, values: list | None, root: str) -> str:
     """Make ``rows`` the new contents of the partitions ``values`` of ``column``; returns the run's id.
 
-    A listed partition without rows becomes empty. The values travel through the driver, so choose
+    A listed partition without rows becomes empty; None stands for the partitions that have rows, which are read
+    off the written folders, so ``rows`` is worked out once. The values travel through the driver, so choose
     a column with few of them, such as a month or a week.
     """
     run, spark = new_run_id(), rows.sparkSession
     rows.withColumn(RUN, F.lit(run)).hint("rebalance", column).write.mode("append").partitionBy(column, RUN).parquet(f"{root}/rows")
+    if values is None:
+        written = spark.read.schema(StructType([*rows.schema.fields, StructField(RUN, StringType())])).parquet(f"{root}/rows")
+        values = [r[0] for r in written.where(F.col(RUN) == F.lit(run)).select(column).distinct().collect()]
     listed = spark.createDataFrame([("" if v is None else str(v), run) for v in values], f"name string, {RUN} string")
     listed.coalesce(1).write.mode("append").parquet(f"{root}/replaced")
     return run

@@ -9,6 +9,8 @@ needs a few settings so that results are stable and plans scale:
   coalescing, so joins of the large sales table with indicator rows survive a
   hot store, and small joins turn into broadcasts only when runtime statistics
   prove the side is small.
+* no generated method beyond 8,000 bytes: the JVM never compiles longer ones, so
+  steps that convert many fields would run interpreted, at half the speed.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.jobs import commerce, mart
+from martkit.operators import partitions
 from martkit.plans import commerce as C
-from martkit.session import new_work_dir
+from martkit.session import configure, new_work_dir
 from martkit.sources import landed as L, tables
 from tests.compare import assert_same_rows, sql_rows
 
@@ -124,3 +125,21 @@ def test_a_hot_customer_is_split_and_rows_without_one_are_spread(spark):
 def test_independent_builds_run_at_the_same_time():
     both = threading.Barrier(2, timeout=20)  # passes only if two jobs wait at once
     assert sorted(commerce._side_by_side({name: both.wait for name in ("orders", "history")}).values()) == [0, 1]
+
+
+def test_partitions_of_a_first_run_are_read_off_the_written_folders(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, DATE '2024-01-01'), (2, DATE '2024-02-01'), (3, NULL) AS t(id, month)")
+    root, seen = new_work_dir(spark, "months"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    partitions.replace_partitions(rows.mapInPandas(count, rows.schema), "month", None, root)
+    assert sorted(r["id"] for r in partitions.read_partitions(spark, root, "month", rows.schema).collect()) == [1, 2, 3]
+    assert seen.value == 3  # no row was worked out twice
+
+
+def test_no_step_runs_in_methods_too_long_to_compile(spark):
+    assert int(configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
