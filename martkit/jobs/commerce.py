@@ -188,15 +188,14 @@ def order_fact_run(spark: SparkSession, root: str, items: DataFrame, orders: Dat
                             new_work_dir(spark, "touched_items"))
         orders = orders.join(items.select("order_id"), "order_id", "left_semi")
     rows = C.order_fact_by_day(items, orders, customer_history).withColumn("inserted_month", F.trunc("inserted_on", "month"))
-    if done is not None:
-        rows = rows.where(F.col("changed_on") > F.lit(done))
-    changed = write_table(rows, new_work_dir(spark, "changed_lines"))
-    months = [r[0] for r in changed.select("inserted_month").distinct().collect()]
-    if stored is not None:
+    if stored is None:
+        partitions.replace_partitions(rows, "inserted_month", None, root)
+    else:
+        changed = write_table(rows.where(F.col("changed_on") > F.lit(done)), new_work_dir(spark, "changed_lines"))
+        months = [r[0] for r in changed.select("inserted_month").distinct().collect()]
         kept = stored.where(partitions.is_one_of(F.col("inserted_month"), months)).join(changed.select("order_item_id"), "order_item_id", "left_anti")
-        changed = kept.unionByName(changed.select(*stored.columns))
-    if months or stored is None:
-        partitions.replace_partitions(changed, "inserted_month", months, root)
+        if months:
+            partitions.replace_partitions(kept.unionByName(changed.select(*stored.columns)), "inserted_month", months, root)
     if newest is not None:
         append_table(spark.createDataFrame([(newest,)], "day date"), f"{root}/loaded_days")
     return partitions.read_partitions(spark, root, "inserted_month", T.StructType.fromDDL(C.ORDER_FACT_SCHEMA)).drop("inserted_month", "run")
@@ -209,7 +208,8 @@ def order_fact_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """
     root, histories = new_work_dir(spark, "order_fact"), new_work_dir(spark, "customer_history")
     # both runs read the rows several times, so they are converted once and stored
-    items, orders, customers = (write_table(accepted(spark, folder, e), new_work_dir(spark, e)) for e in ("order_items", "orders", "customers"))
+    items, orders, customers = _side_by_side({e: lambda e=e: write_table(accepted(spark, folder, e), new_work_dir(spark, e))
+                                              for e in ("order_items", "orders", "customers")}).values()
     for seen in (lambda rows: _before(rows, SNAPSHOT_CUTOFF), lambda rows: rows):
         versions = merge_history_run(spark, histories, seen(customers), "customer_id", C.CUSTOMER_TRACKED)
         fact = order_fact_run(spark, root, seen(items), seen(orders), versions)
