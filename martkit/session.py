@@ -11,6 +11,8 @@ needs a few settings so that results are stable and plans scale:
   prove the side is small.
 * no generated method beyond 8,000 bytes: the JVM never compiles longer ones, so
   steps that convert many fields would run interpreted, at half the speed.
+* at most 32 tasks to list the files of many folders, not one for each folder: streams
+  list theirs again for every micro-batch, which would take longer than small loads.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

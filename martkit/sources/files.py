@@ -38,7 +38,7 @@ def relative_path(uri: Column, root: str) -> Column:
     ``root`` fails the job.
     """
     base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "", root.rstrip("/"))
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     start = F.instr(path, f"{base}/")
     return F.when(start > 0, F.substring(path, start + len(base) + 1, F.length(path))).otherwise(
         F.raise_error(F.concat(F.lit(f"not below {base}: "), path)))

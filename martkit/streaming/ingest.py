@@ -7,7 +7,7 @@ again, while a re-delivered file under a new name (``*_resend.csv``) is.
 Files are taken oldest first (modification time), ``max_files`` per
 micro-batch.
 
-Every micro-batch is converted once (persisted), then its accepted rows are
+Every micro-batch is converted once (kept on the executors' disks), then its accepted rows are
 appended to the raw table and its rejected rows to the quarantine, each as
 partition ``_batch=<id>`` with a folder for every attempt. An attempt counts once Spark
 has marked it as complete. A micro-batch replayed after a failure is skipped if an
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,7 +81,7 @@ def start_ingest(stream: DataFrame, entity: str, raw_path: str, quarantine_path:
     """Start loading a file stream into the raw table and the quarantine."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        conv = L.convert(batch, entity).withColumn("_batch", F.lit(batch_id)).persist()
+        conv = L.convert(batch, entity).withColumn("_batch", F.lit(batch_id)).persist(StorageLevel.DISK_ONLY)
         try:
             write_batch_once(L.accepted(conv, entity, keep=("_batch",)), raw_path, batch_id)
             write_batch_once(L.rejected(conv, entity).withColumn("_batch", F.lit(batch_id)), quarantine_path,

@@ -208,3 +208,17 @@ def test_json_files_are_parsed_once_for_all_results(spark, tmp_path):
     for part in files.read_json_files(spark, str(tmp_path), "stores"):
         assert not any(f.endswith(".json") for f in part.inputFiles())
     assert {r.store_id for r in files.read_json_files(spark, str(tmp_path), "stores")[0].collect()} == {"1", None}
+
+
+def test_many_files_are_listed_by_few_tasks(spark, tmp_path):
+    paths = [_write(str(tmp_path), f"{i}/a.txt", "x\n") for i in range(40)]
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    try:
+        read = spark.read.text(paths)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 32 for s in stages)
+    assert read.count() == 40
